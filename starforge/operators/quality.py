@@ -70,7 +70,7 @@ def type_violations(tables: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -
     """
     parts = []
     for name, (df, spec) in tables.items():
-        aggs = [F.count_if(_misfit(F.col(c), t)).alias(c) for c, t in spec.items()]
+        aggs = [F.count_if(misfit(F.col(c), t)).alias(c) for c, t in spec.items()]
         row = df.agg(*aggs)
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("violations"))
                           for c in spec])
@@ -79,7 +79,8 @@ def type_violations(tables: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -
     return _union(parts)
 
 
-def _misfit(c, declared: str):
+def misfit(c, declared: str):
+    """True where a non-NULL value does not fit the declared SQL type."""
     t = declared.strip().upper()
     if t.startswith("VARCHAR"):
         n = int(t[t.index("(") + 1:t.index(")")])

@@ -21,13 +21,21 @@ from starforge.sources.raw import RawTables
 
 
 class ShopBuild:
-    def __init__(self, raw: RawTables):
+    def __init__(self, raw: RawTables | None):
         self.raw = raw
 
     @classmethod
     def read(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> "ShopBuild":
         return cls(RawTables.read(spark, raw_dir, fmt))
 
+    @classmethod
+    def from_trusted(cls, trusted: dict[str, DataFrame]) -> "ShopBuild":
+        """A build whose trusted layer is already written (keys fixed); only refined tables are built."""
+        b = cls(None)
+        for name in ("customers", "orders", "payments", "reviews", "products", "items"):
+            b.__dict__[f"trusted_{name}"] = trusted[name]
+        return b
+
     @property
     def spark(self) -> SparkSession:
         return self.raw.orders.sparkSession
@@ -115,8 +123,9 @@ class ShopBuild:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self.persons.select("customer_key", F.col("customer_zip_code_prefix").alias("zip_prefix"),
-                                   F.col("customer_city").alias("city"), F.col("customer_state").alias("state"))
+        return self.trusted_customers.select(
+            "customer_key", F.col("customer_zip_code_prefix").alias("zip_prefix"),
+            F.col("customer_city").alias("city"), F.col("customer_state").alias("state"))
 
     @cached_property
     def dim_payment_type(self) -> DataFrame:
