@@ -214,3 +214,11 @@ def build_star(spark: SparkSession, raw_dir: str, work_root: str, mode: str = "e
 def star_build_end_to_end(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The end-to-end build into a fresh work folder; row counts per layer and table."""
     return build_star(spark, raw_dir, scratch_dir(spark, "star"))
+
+
+def layer_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Export the trusted layer as headed CSV and verify the files read back identically."""
+    from starforge.plans.ingest import export_layer_csv
+    trusted_root = scratch_dir(spark, "trusted")
+    write_trusted_layer(spark, raw_dir, trusted_root)
+    return export_layer_csv(spark, read_layer(spark, trusted_root), scratch_dir(spark, "csv-export"))

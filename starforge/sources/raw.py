@@ -10,38 +10,42 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (DecimalType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
-RAW_SCHEMAS: dict[str, str] = {
+_S, _I, _L, _D = StringType(), IntegerType(), LongType(), DoubleType()
+_TS, _MONEY = TimestampNTZType(), DecimalType(18, 2)
+
+# Declared columns of each raw extract, in extract order.
+RAW_COLUMNS: dict[str, tuple[tuple[str, object], ...]] = {
     "shop_orders": (
-        "order_id string, customer_id string, order_status string, "
-        "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
-        "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
-        "order_estimated_delivery_date timestamp_ntz, line_no bigint"),
+        ("order_id", _S), ("customer_id", _S), ("order_status", _S), ("order_purchase_timestamp", _TS),
+        ("order_approved_at", _TS), ("order_delivered_carrier_date", _TS), ("order_delivered_customer_date", _TS),
+        ("order_estimated_delivery_date", _TS), ("line_no", _L)),
     "shop_customers": (
-        "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
-        "customer_city string, customer_state string, line_no bigint"),
+        ("customer_id", _S), ("customer_unique_id", _S), ("customer_zip_code_prefix", _S), ("customer_city", _S),
+        ("customer_state", _S), ("line_no", _L)),
     "shop_payments": (
-        "order_id string, payment_sequential int, payment_type string, payment_installments int, "
-        "payment_value decimal(18,2), line_no bigint"),
+        ("order_id", _S), ("payment_sequential", _I), ("payment_type", _S), ("payment_installments", _I),
+        ("payment_value", _MONEY), ("line_no", _L)),
     "shop_reviews": (
-        "review_id string, order_id string, review_score int, review_comment_title string, "
-        "review_comment_message string, review_creation_date timestamp_ntz, "
-        "review_answer_timestamp timestamp_ntz, line_no bigint"),
+        ("review_id", _S), ("order_id", _S), ("review_score", _I), ("review_comment_title", _S),
+        ("review_comment_message", _S), ("review_creation_date", _TS), ("review_answer_timestamp", _TS),
+        ("line_no", _L)),
     "shop_products": (
-        "product_id string, product_category_name string, product_name_lenght double, "
-        "product_description_lenght double, product_photos_qty double, product_weight_g double, "
-        "product_length_cm double, product_height_cm double, product_width_cm double, line_no bigint"),
+        ("product_id", _S), ("product_category_name", _S), ("product_name_lenght", _D),
+        ("product_description_lenght", _D), ("product_photos_qty", _D), ("product_weight_g", _D),
+        ("product_length_cm", _D), ("product_height_cm", _D), ("product_width_cm", _D), ("line_no", _L)),
     "shop_order_items": (
-        "order_id string, order_item_id int, product_id string, seller_id string, "
-        "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2), line_no bigint"),
+        ("order_id", _S), ("order_item_id", _I), ("product_id", _S), ("seller_id", _S),
+        ("shipping_limit_date", _TS), ("price", _MONEY), ("freight_value", _MONEY), ("line_no", _L)),
 }
 
-RAW_TABLES = tuple(RAW_SCHEMAS)
+RAW_TABLES = tuple(RAW_COLUMNS)
 
 
 def raw_schema(table: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS[table])
+    return StructType([StructField(n, t, True) for n, t in RAW_COLUMNS[table]])
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
