@@ -87,10 +87,9 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows") ->
     A window would put a hot key into one task; the aggregate combines on the
     map side and the join back is a null-safe equi-join.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    cond = [df[k].eqNullSafe(counts[k]) for k in keys]
-    joined = df.join(counts, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], counts[name])
+    counts = df.groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(name))
+    cond = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in keys]
+    return df.join(counts, cond, "left").drop(*[f"__g_{k}" for k in keys])
 
 
 def head_tail(df: DataFrame, n: int, order_by, end: str = "head") -> DataFrame:
