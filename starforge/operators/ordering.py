@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starforge.session import checkpoint_root
@@ -29,26 +30,35 @@ def sequence_key(df: DataFrame, order_by, name: str, start: int = 1) -> DataFram
     rows are range-partitioned on the full ordering (so even one hot leading
     value is split by the later columns), sorted within each partition and
     written once as a reliable checkpoint, which fixes the partitions for
-    good. A small job then counts rows per partition; each row's key is the
-    running count of the partitions before its own plus its position inside
-    it. Rows that tie on every ordering column get consecutive keys in an
-    unspecified order, so callers order by columns that make such rows
-    identical.
+    good and cuts the lineage. A small job then counts rows per partition;
+    each row's key is the running count of the partitions before its own
+    plus its position inside it. Rows that tie on every ordering column get
+    consecutive keys in an unspecified order, so callers order by columns
+    that make such rows identical.
     """
     order = _cols(order_by)
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
-    n_parts = ranged.rdd.getNumPartitions()
-    sizes = dict(ranged.groupBy(F.spark_partition_id().alias("p")).count().collect())
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # keep the sorted partitions in memory while the checkpoint is written,
+    # so the write reads them instead of sorting a second time
+    ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pinned = ranged.checkpoint(eager=True)
+    finally:
+        ranged.unpersist()
+    n_parts = pinned.rdd.getNumPartitions()
+    sizes = dict(pinned.groupBy(F.spark_partition_id().alias("p")).count().collect()) if n_parts > 1 else {}
     offsets, running = [], start
     for p in range(n_parts):
         offsets.append(running)
         running += sizes.get(p, 0)
     pid = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _PARTITION_BITS)
-    base = F.array(*[F.lit(o).cast("long") for o in offsets]) if offsets else F.array().cast("array<bigint>")
-    key = (F.get(base, pid) + position).cast("long")
-    return ranged.select(key.alias(name), *[F.col(c) for c in ranged.columns])
+    if n_parts <= 1:
+        key = (position + F.lit(start)).cast("long")
+    else:
+        key = (F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), pid) + position).cast("long")
+    return pinned.select(key.alias(name), *[F.col(c) for c in pinned.columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by) -> DataFrame:

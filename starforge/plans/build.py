@@ -34,6 +34,8 @@ class ShopBuild:
         b = cls(None)
         for name in ("customers", "orders", "payments", "reviews", "products", "items"):
             b.__dict__[f"trusted_{name}"] = trusted[name]
+        b.__dict__["payments_by_order"] = trusted["payments"]
+        b.__dict__["first_reviews"] = trusted["reviews"]
         return b
 
     @property
@@ -64,13 +66,21 @@ class ShopBuild:
     def order_lookup(self) -> DataFrame:
         return T.order_lookup(self.trusted_orders)
 
+    @cached_property
+    def payments_by_order(self) -> DataFrame:
+        return T.payments_by_order(self.raw.payments, self.order_lookup)
+
     @cached_property
     def trusted_payments(self) -> DataFrame:
-        return T.trusted_payments_table(self.raw.payments, self.order_lookup)
+        return T.trusted_payments_table(self.payments_by_order)
+
+    @cached_property
+    def first_reviews(self) -> DataFrame:
+        return T.first_reviews(self.raw.reviews, self.order_lookup)
 
     @cached_property
     def trusted_reviews(self) -> DataFrame:
-        return T.trusted_reviews_table(self.raw.reviews, self.order_lookup)
+        return T.trusted_reviews_table(self.first_reviews)
 
     @cached_property
     def products_keyed(self) -> DataFrame:
@@ -97,11 +107,11 @@ class ShopBuild:
 
     @cached_property
     def dim_date_full(self) -> DataFrame:
-        return R.dim_date_members(self.repaired_orders, self.trusted_reviews, self.trusted_items)
+        return R.dim_date_members(self.repaired_orders, self.first_reviews, self.trusted_items)
 
     @cached_property
     def dim_time_full(self) -> DataFrame:
-        dim = R.dim_time_members(self.repaired_orders, self.trusted_reviews, self.trusted_items)
+        dim = R.dim_time_members(self.repaired_orders, self.first_reviews, self.trusted_items)
         # at most 86,401 rows: cheap to pin so that every lookup reads it, not its lineage
         return dim.checkpoint(eager=True)
 
@@ -129,7 +139,7 @@ class ShopBuild:
 
     @cached_property
     def dim_payment_type(self) -> DataFrame:
-        return R.first_seen_dimension(self.trusted_payments, ["payment_type"], "payment_type_key")
+        return R.first_seen_dimension(self.payments_by_order, ["payment_type"], "payment_type_key")
 
     @cached_property
     def dim_order_status(self) -> DataFrame:
@@ -151,7 +161,7 @@ class ShopBuild:
 
     @cached_property
     def dim_review(self) -> DataFrame:
-        return R.first_seen_dimension(self.trusted_reviews, ["review_comment_title", "review_comment_message"],
+        return R.first_seen_dimension(self.first_reviews, ["review_comment_title", "review_comment_message"],
                                       "review_key", ["title", "message"])
 
     @cached_property
@@ -171,9 +181,15 @@ class ShopBuild:
     def keyed_reviews(self) -> DataFrame:
         return R.keyed_reviews_table(self.trusted_reviews, self.dim_review, self.lookup_dates, self.lookup_times)
 
+    @cached_property
+    def reviews_for_fact(self) -> DataFrame:
+        """Keyed reviews without renumbering: the fact joins them on ``order_key`` only."""
+        return R.keyed_reviews_table(self.first_reviews.withColumn("review_id", F.col("line_no")), self.dim_review,
+                                     self.lookup_dates, self.lookup_times)
+
     @cached_property
     def fact_grain(self) -> DataFrame:
-        return R.fact_grain(self.keyed_orders, self.keyed_payments, self.keyed_items, self.trusted_reviews)
+        return R.fact_grain(self.keyed_orders, self.keyed_payments, self.keyed_items, self.first_reviews)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -181,8 +197,8 @@ class ShopBuild:
 
     @cached_property
     def fact_orders_wide(self) -> DataFrame:
-        grain = R.fact_grain(self.keyed_orders, self.keyed_payments, self.keyed_items, self.trusted_reviews,
-                             self.keyed_reviews)
+        grain = R.fact_grain(self.keyed_orders, self.keyed_payments, self.keyed_items, self.first_reviews,
+                             self.reviews_for_fact)
         return R.fact_orders_table(grain, wide=True)
 
     def core_star(self) -> dict[str, DataFrame]:

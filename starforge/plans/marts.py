@@ -42,7 +42,7 @@ def monthly_orders_frame(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 def monthly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
     b = ShopBuild.read(spark, raw_dir)
-    return monthly_orders_frame(b.trusted_orders, b.trusted_payments)
+    return monthly_orders_frame(b.trusted_orders, b.payments_by_order)
 
 
 def _delivered_with_state(b: ShopBuild, delivered_only: bool) -> DataFrame:
@@ -78,7 +78,7 @@ def review_score_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
     o = b.trusted_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
         "order_key", F.date_diff(F.to_date("order_delivered_customer_date"),
                                  F.to_date("order_estimated_delivery_date")).alias("d"))
-    r = b.trusted_reviews.where(F.col("order_key").isNotNull()).select("order_key", "review_score")
+    r = b.first_reviews.where(F.col("order_key").isNotNull()).select("order_key", "review_score")
     j = o.join(r, "order_key", "inner")
     days_late = F.greatest(F.lit(-30), F.least(F.lit(30), F.col("d"))).cast("int")
     return (j.groupBy(days_late.alias("days_late"))
@@ -126,7 +126,7 @@ def repeat_customer_rate(spark: SparkSession, raw_dir: str, cap: int = 10) -> Da
 
 def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hours from survey to answer per review score."""
-    r = ShopBuild.read(spark, raw_dir).trusted_reviews
+    r = ShopBuild.read(spark, raw_dir).first_reviews
     h = hours_between("review_answer_timestamp", "review_creation_date")
     return r.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.avg(h).alias("avg_hours"),
                                          F.max(h).alias("max_hours"),
@@ -166,7 +166,7 @@ def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     b = ShopBuild.read(spark, raw_dir)
     fact = b.fact_grain.groupBy("order_key").agg(F.count(F.lit(1)).alias("fact_rows"),
                                                  F.sum("payment_value").cast(MONEY).alias("fact_payment_sum"))
-    paid = (b.trusted_payments.where(F.col("order_key").isNotNull()).groupBy("order_key")
+    paid = (b.payments_by_order.where(F.col("order_key").isNotNull()).groupBy("order_key")
             .agg(F.sum("payment_value").cast(MONEY).alias("paid_total")))
     items = (b.keyed_items.where(F.col("order_key").isNotNull()).groupBy("order_key")
              .agg(F.sum(F.col("unit_price") * F.col("quantity")).cast(MONEY).alias("item_value")))

@@ -26,7 +26,7 @@ SPLIT_DATE = dt.datetime(2018, 4, 1)   # train before, score from this purchase
 def _order_facts(b: ShopBuild, sellers: DataFrame) -> DataFrame:
     """Purchase-time and logistics facts per order (no review columns)."""
     o = b.trusted_orders
-    pay = (b.trusted_payments.where(F.col("order_key").isNotNull()).groupBy("order_key")
+    pay = (b.payments_by_order.where(F.col("order_key").isNotNull()).groupBy("order_key")
            .agg(F.count(F.lit(1)).alias("n_payments"), F.max("payment_installments").alias("max_installments"),
                 F.sum("payment_value").cast("double").alias("paid"),
                 F.max(F.when(F.col("payment_type") == "voucher", 1.0).otherwise(0.0)).alias("uses_voucher"),
@@ -85,7 +85,7 @@ def low_review_frame(b: ShopBuild, raw_items: DataFrame, seed: int = 7) -> DataF
         F.coalesce(days_between(delivered, F.col("purchase")) - F.col("promised_days"), F.lit(0.0)).alias("days_late"),
         F.when(F.col("order_status") == "delivered", 0.0).otherwise(1.0).alias("not_delivered_status"),
     )
-    reviews = b.trusted_reviews.where(F.col("order_key").isNotNull()).select(
+    reviews = b.first_reviews.where(F.col("order_key").isNotNull()).select(
         "order_key", F.when(F.col("review_score").isin(1, 2), 1.0).otherwise(0.0).alias("label"))
     data = facts.join(reviews, "order_key", "inner")
     features = list(PURCHASE_FEATURES) + ["undelivered", "delivery_days", "days_late", "not_delivered_status",

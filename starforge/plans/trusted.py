@@ -71,26 +71,38 @@ def order_lookup(trusted_orders: DataFrame) -> DataFrame:
     return trusted_orders.select("order_id", "order_key")
 
 
-def trusted_payments_table(payments: DataFrame, orders_look: DataFrame) -> DataFrame:
-    """Every payment row (copies included) numbered in extract order, re-keyed to orders."""
+def payments_by_order(payments: DataFrame, orders_look: DataFrame) -> DataFrame:
+    """Every payment row (copies included) re-keyed to orders, before numbering.
+
+    Steps that only need extract order (the fact, the type dimension) use
+    ``line_no`` and skip the numbering.
+    """
     staged = remap_key(payments.withColumn("payment_type", null_if_token("payment_type")), orders_look,
                        [("order_id", "order_id")], ["order_key"], null_safe=False)
-    staged = staged.select("order_key", "payment_sequential", "payment_type", "payment_installments",
-                           "payment_value", "line_no")
-    return sequence_key(staged, ["line_no"], "payment_id")
+    return staged.select("order_key", "payment_sequential", "payment_type", "payment_installments",
+                         "payment_value", "line_no")
+
 
+def trusted_payments_table(by_order: DataFrame) -> DataFrame:
+    """Payments numbered 1..n in extract order; copies sharing a line_no take consecutive ids."""
+    return sequence_key(by_order, ["line_no"], "payment_id")
 
-def trusted_reviews_table(reviews: DataFrame, orders_look: DataFrame) -> DataFrame:
-    """First review per order with default texts, renumbered and re-keyed to orders."""
+
+def first_reviews(reviews: DataFrame, orders_look: DataFrame) -> DataFrame:
+    """First review per order with default texts, re-keyed to orders, before numbering."""
     filled = reviews.withColumns({
         "review_comment_title": missing_or("review_comment_title", TITLE_DEFAULT),
         "review_comment_message": missing_or("review_comment_message", MESSAGE_DEFAULT),
     })
     first = keep_first(filled, ["order_id"], "line_no")
     keyed = remap_key(first, orders_look, [("order_id", "order_id")], ["order_key"], null_safe=False)
-    staged = keyed.select("order_key", "review_score", "review_comment_title", "review_comment_message",
-                          "review_creation_date", "review_answer_timestamp", "line_no")
-    return sequence_key(staged, ["line_no"], "review_id")
+    return keyed.select("order_key", "review_score", "review_comment_title", "review_comment_message",
+                        "review_creation_date", "review_answer_timestamp", "line_no")
+
+
+def trusted_reviews_table(first: DataFrame) -> DataFrame:
+    """Kept reviews renumbered 1..n in extract order."""
+    return sequence_key(first, ["line_no"], "review_id")
 
 
 def measured_products(products: DataFrame) -> DataFrame:

@@ -76,11 +76,15 @@ class RawTables:
 
     @classmethod
     def read(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> "RawTables":
-        return cls.from_frames({t: read_raw_table(spark, raw_dir, t, fmt) for t in RAW_TABLES})
+        return cls._of({t: read_raw_table(spark, raw_dir, t, fmt) for t in RAW_TABLES})
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame]) -> "RawTables":
-        t = {name: conform(frames[name], name) for name in RAW_TABLES}
+        """Raw tables from DataFrames of any column order or types, bound by name to the declared schema."""
+        return cls._of({name: conform(frames[name], name) for name in RAW_TABLES})
+
+    @classmethod
+    def _of(cls, t: dict[str, DataFrame]) -> "RawTables":
         return cls(orders=t["shop_orders"], customers=t["shop_customers"], payments=t["shop_payments"],
                    reviews=t["shop_reviews"], products=t["shop_products"], items=t["shop_order_items"])
 
