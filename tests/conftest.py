@@ -24,7 +24,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.driver.memory": "8g"}
+    scratch_root = tempfile.mkdtemp(prefix="starforge-test-session-")
+    conf = {"spark.driver.memory": "8g", "spark.sql.warehouse.dir": f"{scratch_root}/warehouse",
+            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch_root}/derby.log"}
     session = build_session("local[4]", shuffle_partitions=8, conf=conf)
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starforge-test-ckpt-"))
