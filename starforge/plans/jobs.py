@@ -144,16 +144,22 @@ def warehouse_table_create(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Each table is created empty with its declared column types, then the
     core star built from ``raw_dir`` is loaded by column name (dimensions
-    first). Returns each created column with its declared and Spark types
-    and the row count of its table after the load.
+    first). A table whose values do not fit its declared types is left
+    empty and marked ``rejected``. Returns each created column with its
+    declared and Spark types, and its table's row count after the load.
     """
     database = f"warehouse_{uuid.uuid4().hex[:12]}"
     columns = W.create_catalog_tables(spark, scratch_dir(spark, "tables"), database=database)
     star = core_star_of(spark, raw_dir)
+    rejected = set()
     for spec in W.CORE_STAR:
-        W.load_table(spark, star[spec.name], f"{database}.{spec.name}", spec)
+        try:
+            W.load_table(spark, star[spec.name], f"{database}.{spec.name}", spec)
+        except W.LoadRejected:
+            rejected.add(spec.name)
     counts = spark.createDataFrame(
-        [(s.name, spark.table(f"{database}.{s.name}").count()) for s in W.CORE_STAR], "table_name string, rows bigint")
+        [(s.name, spark.table(f"{database}.{s.name}").count(), s.name in rejected) for s in W.CORE_STAR],
+        "table_name string, rows bigint, rejected boolean")
     return columns.join(counts, "table_name", "left")
 
 
