@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from starforge.functions.text import strip_quotes
 from starforge.functions.temporal import days_between, hours_between
 from starforge.operators.keys import broadcast_if_small
-from starforge.operators.ordering import sequence_key
+from starforge.operators.ordering import keep_first, sequence_key
 from starforge.plans import refined as R
 from starforge.plans.build import ShopBuild
 from starforge.sources.raw import read_raw_table
@@ -255,3 +255,26 @@ def approx_hot_products(spark: SparkSession, raw_dir: str, min_share: float = 0.
               .groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("approx_rows")))
     return (counts.where(F.col("approx_rows") >= F.lit(min_share * total))
             .select("product_id", "approx_rows", (F.col("approx_rows") / F.lit(float(total))).alias("share")))
+
+
+def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per seller: units sold, orders, revenue, units handed to the carrier after the deadline, review score.
+
+    Units are item rows with copies removed (one per order and item number).
+    The seller-order grain is aggregated first, so a seller with a large
+    share of the items is combined on the map side; the review score is the
+    mean over the seller's orders that have a kept review.
+    """
+    b = ShopBuild.read(spark, raw_dir)
+    items = keep_first(read_raw_table(spark, raw_dir, "shop_order_items"), ["order_id", "order_item_id"], "line_no")
+    orders = b.trusted_orders.select("order_id", "order_key", "order_delivered_carrier_date")
+    reviews = b.first_reviews.where(F.col("order_key").isNotNull()).select("order_key", "review_score")
+    j = items.join(orders, "order_id", "left").join(reviews, "order_key", "left")
+    late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
+    per_order = j.groupBy("seller_id", "order_id").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"), F.count_if(late).alias("late"),
+        F.max("review_score").alias("score"))
+    return per_order.groupBy("seller_id").agg(
+        F.sum("units").cast("bigint").alias("units"), F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("late").cast("bigint").alias("late_units"),
+        F.count("score").alias("reviewed_orders"), F.avg("score").cast("double").alias("avg_review_score"))

@@ -130,3 +130,22 @@ SELECT order_status, order_approved_at IS NULL AS approved_missing,
        count(*) FILTER (WHERE a IS NULL OR order_approved_at IS NULL OR order_delivered_carrier_date IS NULL
                         OR order_delivered_customer_date IS NULL) AS repaired
 FROM a GROUP BY 1, 2, 3, 4"""
+
+SELLER_PERFORMANCE_SQL = "WITH " + TRUSTED_CTES + """,
+units AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY line_no) AS rn
+                 FROM shop_order_items) WHERE rn = 1
+),
+per_order AS (
+  SELECT u.seller_id, u.order_id, count(*) AS units, sum(u.price) AS revenue,
+         count(*) FILTER (WHERE o.order_delivered_carrier_date > u.shipping_limit_date) AS late,
+         max(r.review_score) AS score
+  FROM units u
+  LEFT JOIN t_orders o ON o.order_id = u.order_id
+  LEFT JOIN t_reviews r ON r.order_key = o.order_key AND r.order_key IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT seller_id, CAST(sum(units) AS BIGINT) AS units, count(*) AS orders,
+       CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(late) AS BIGINT) AS late_units,
+       count(score) AS reviewed_orders, avg(score) AS avg_review_score
+FROM per_order GROUP BY 1"""
