@@ -102,17 +102,21 @@ def first_seen_dimension(df: DataFrame, value_cols: Sequence[str], key: str,
 
 
 def date_key_of(df: DataFrame, dim_date: DataFrame, ts: str, alias: str) -> DataFrame:
-    """Attach the date key of a timestamp column (NULL finds the NULL member)."""
-    d = dim_date.select(F.col("date").alias(f"__d_{alias}"), F.col("date_key").alias(alias))
-    cond = F.to_date(F.col(ts)).eqNullSafe(F.col(f"__d_{alias}"))
-    return df.join(d, cond, "left").drop(f"__d_{alias}")
+    """Attach the date key of a timestamp column (NULL finds the NULL member).
+
+    The lookup side is the same projection for every role, so Spark builds
+    one broadcast of the dimension and reuses it for all roles of a table.
+    """
+    d = dim_date.select("date", "date_key").alias("lookup")
+    joined = df.join(d, F.to_date(df[ts]).eqNullSafe(F.col("lookup.date")), "left")
+    return joined.select(*[df[c] for c in df.columns], F.col("lookup.date_key").alias(alias))
 
 
 def time_key_of(df: DataFrame, dim_time: DataFrame, ts: str, alias: str) -> DataFrame:
-    """Attach the time-of-day key of a timestamp column (NULL finds the NULL member)."""
-    t = dim_time.select(F.col("sod").alias(f"__t_{alias}"), F.col("time_key").alias(alias))
-    cond = second_of_day(F.col(ts)).eqNullSafe(F.col(f"__t_{alias}"))
-    return df.join(t, cond, "left").drop(f"__t_{alias}")
+    """Attach the time-of-day key of a timestamp column (NULL finds the NULL member); see ``date_key_of``."""
+    t = dim_time.select("sod", "time_key").alias("lookup")
+    joined = df.join(t, second_of_day(df[ts]).eqNullSafe(F.col("lookup.sod")), "left")
+    return joined.select(*[df[c] for c in df.columns], F.col("lookup.time_key").alias(alias))
 
 
 def lookup_date_dim(dim_date: DataFrame) -> DataFrame:
