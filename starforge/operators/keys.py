@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType
 
-# Largest dimension that is shipped whole to every task. Dimensions are
-# counted before the hint is given; a larger one falls back to a shuffle join.
+# Largest dimension that is shipped whole to every task, in rows and in
+# bytes. Both are measured before the hint is given; a larger dimension
+# falls back to a shuffle join.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
 def checked_lookup(df: DataFrame, keys: Sequence[str], values: Sequence[str], what: str) -> DataFrame:
@@ -39,13 +42,23 @@ def remap_key(df: DataFrame, lookup: DataFrame, on: Sequence[tuple[str, str]], t
     return joined.select(*[df[c] for c in df.columns], *[lookup[t] for t in take])
 
 
-def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting the rows; otherwise leave it to AQE.
+def broadcast_if_small(df: DataFrame, limit_rows: int = BROADCAST_ROW_LIMIT,
+                       limit_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast only after measuring rows and bytes; otherwise leave it to a shuffle join.
 
-    Call it on materialized (checkpointed or written) dimensions, where the
-    count is a cheap scan.
+    One aggregation counts the rows and adds up the UTF-8 length of every
+    text column plus eight bytes per other column, so a dimension of long
+    texts is not broadcast just because it has few rows. Call it on
+    materialized (checkpointed or written) dimensions, where the pass is a
+    cheap scan.
     """
-    return F.broadcast(df) if df.count() <= limit_rows else df
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    fixed = 8 * (len(df.columns) - len(text))
+    row_bytes = F.lit(fixed)
+    for c in text:
+        row_bytes = row_bytes + F.coalesce(F.octet_length(F.col(c)), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(row_bytes), F.lit(0))).first()
+    return F.broadcast(df) if rows <= limit_rows and size <= limit_bytes else df
 
 
 def dimension_lookup(df: DataFrame, dim: DataFrame, pairs: Sequence[tuple[str, str]], key: str,

@@ -86,3 +86,15 @@ def test_stack_columns_orders_by_column_then_row(spark):
     out = stack_columns([(a, ["c1", "c2"], "line_no"), (b, ["c3"], "line_no")])
     got = sorted((r["stack_pos"]["column_index"], r["stack_pos"]["row_order"], r["value"]) for r in out.collect())
     assert got == [(0, 1, "x"), (0, 2, None), (1, 1, "y"), (1, 2, "z"), (2, 7, "w")]
+
+
+def test_broadcast_check_measures_bytes(spark):
+    from starforge.operators.keys import broadcast_if_small
+    # made-up long texts: few rows, many bytes
+    df = spark.createDataFrame([(i, "x" * 10_000) for i in range(50)], "k long, t string")
+    big = broadcast_if_small(df, limit_rows=1000, limit_bytes=100_000)
+    small = broadcast_if_small(df, limit_rows=1000, limit_bytes=10_000_000)
+    joined_big = spark.range(10).join(big, F.col("id") == F.col("k"))
+    joined_small = spark.range(10).join(small, F.col("id") == F.col("k"))
+    assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
