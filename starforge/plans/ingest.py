@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pyspark.sql.types import StructType
+
 from starforge.sources.csv import read_csv_exact, read_csv_table, write_csv_table
+from starforge.sources.layers import commit_manifest, new_version, read_manifest
 from starforge.sources.raw import RAW_TABLES, RawTables, raw_schema
 
 
@@ -26,18 +30,34 @@ def null_cell_counts(raw: RawTables) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def export_layer_csv(spark: SparkSession, tables: dict[str, DataFrame], export_dir: str) -> DataFrame:
-    """Write each table as headed CSV under ``export_dir`` and check that it reads back identically.
+def export_layer_csv(spark: SparkSession, tables: dict[str, DataFrame], export_root: str) -> DataFrame:
+    """Export each table as headed CSV and check that it reads back identically.
 
-    Returns ``table_name, row_count, mismatched_rows``; mismatches are rows
-    present on one side only (duplicates counted), found by two
-    ``exceptAll`` passes over the written and the original table.
+    Each export goes to a new version folder under ``export_root`` and is
+    committed with a manifest once every table is written and checked, so
+    it replaces the earlier export for every reader at once (see
+    ``current_csv_export``) without deleting it. Returns ``table_name,
+    row_count, mismatched_rows``; mismatches are rows present on one side
+    only (duplicates counted), found by two ``exceptAll`` passes.
     """
+    version, base = new_version(export_root)
     rows = []
     for name, df in tables.items():
-        path = f"{export_dir.rstrip('/')}/{name}"
-        write_csv_table(df, path)
+        path = f"{base}/{name}"
+        write_csv_table(df, path, mode="errorifexists")
         back = read_csv_exact(spark, path, df.schema)
         mismatched = df.exceptAll(back).count() + back.exceptAll(df).count()
         rows.append((name, back.count(), mismatched))
+    commit_manifest(spark, export_root, {"version": version, "tables": list(tables),
+                                         "schemas": {n: df.schema.json() for n, df in tables.items()},
+                                         "rows": {r[0]: r[1] for r in rows}})
     return spark.createDataFrame(rows, "table_name string, row_count bigint, mismatched_rows bigint")
+
+
+def current_csv_export(spark: SparkSession, export_root: str) -> dict[str, DataFrame]:
+    """The tables of the latest committed CSV export, read with their recorded schemas."""
+    m = read_manifest(spark, export_root)
+    if m is None:
+        raise FileNotFoundError(f"no committed export under {export_root}")
+    return {t: read_csv_exact(spark, f"{export_root.rstrip('/')}/{m['version']}/{t}",
+                              StructType.fromJson(json.loads(m["schemas"][t]))) for t in m["tables"]}

@@ -61,6 +61,6 @@ def read_csv_exact(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return bind_schema(read_csv_text(spark, path), schema, tokens=())
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a headed CSV table whose text reads back byte for byte."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)

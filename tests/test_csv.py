@@ -8,7 +8,7 @@ import decimal
 import pytest
 from pyspark.sql.types import StructType
 
-from starforge.plans.ingest import export_layer_csv, null_cell_counts, read_raw_csv
+from starforge.plans.ingest import current_csv_export, export_layer_csv, null_cell_counts, read_raw_csv
 from starforge.sources.csv import read_csv_exact, read_csv_table, write_csv_table
 from starforge.sources.raw import RAW_TABLES, read_raw_table
 
@@ -65,7 +65,12 @@ def test_raw_extracts_ingest_with_null_counts(spark, scratch):
 def test_layer_export_reads_back_identically(spark, scratch):
     from starforge.plans.build import ShopBuild
     layer = ShopBuild.read(spark, data_dir("odd")).trusted_layer()
+    chosen = {k: layer[k] for k in ("reviews", "customers")}
     result = {r["table_name"]: (r["row_count"], r["mismatched_rows"]) for r in
-              export_layer_csv(spark, {k: layer[k] for k in ("reviews", "customers")}, scratch).collect()}
+              export_layer_csv(spark, chosen, scratch).collect()}
     assert result["reviews"][1] == 0 and result["customers"][1] == 0
     assert result["reviews"][0] == layer["reviews"].count()
+    export_layer_csv(spark, {"customers": layer["customers"]}, scratch)  # a later export replaces it
+    current = current_csv_export(spark, scratch)
+    assert list(current) == ["customers"]
+    assert current["customers"].exceptAll(layer["customers"]).count() == 0
