@@ -278,3 +278,23 @@ def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.sum("units").cast("bigint").alias("units"), F.count(F.lit(1)).alias("orders"),
         F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("late").cast("bigint").alias("late_units"),
         F.count("score").alias("reviewed_orders"), F.avg("score").cast("double").alias("avg_review_score"))
+
+
+def customer_order_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per person: first and last purchase, orders, amount paid and months with a purchase.
+
+    Payments are summed per order before they meet orders, and the person
+    grain is an aggregation that combines on the map side, so a reseller
+    account with a large share of the orders stays spread over tasks until
+    its partial results meet.
+    """
+    b = ShopBuild.read(spark, raw_dir)
+    paid = (b.payments_by_order.where(F.col("order_key").isNotNull())
+            .groupBy("order_key").agg(F.sum("payment_value").alias("paid")))
+    o = b.trusted_orders.where(F.col("customer_key").isNotNull()).join(paid, "order_key", "left")
+    ts = F.col("order_purchase_timestamp")
+    month = F.year(ts) * 12 + F.month(ts)
+    return o.groupBy("customer_key").agg(
+        F.min(ts).alias("first_purchase"), F.max(ts).alias("last_purchase"), F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("paid"),
+        F.countDistinct(month).alias("active_months"))

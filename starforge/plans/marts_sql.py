@@ -149,3 +149,14 @@ SELECT seller_id, CAST(sum(units) AS BIGINT) AS units, count(*) AS orders,
        CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, CAST(sum(late) AS BIGINT) AS late_units,
        count(score) AS reviewed_orders, avg(score) AS avg_review_score
 FROM per_order GROUP BY 1"""
+
+CUSTOMER_ORDER_HISTORY_SQL = _with(TRUSTED_CTES, """
+SELECT o.customer_key, min(o.order_purchase_timestamp) AS first_purchase,
+       max(o.order_purchase_timestamp) AS last_purchase, count(*) AS orders,
+       CAST(coalesce(sum(p.paid), 0) AS DECIMAL(38,2)) AS paid,
+       count(DISTINCT year(o.order_purchase_timestamp) * 12 + month(o.order_purchase_timestamp)) AS active_months
+FROM t_orders o
+LEFT JOIN (SELECT order_key, sum(payment_value) AS paid FROM t_payments
+           WHERE order_key IS NOT NULL GROUP BY 1) p ON p.order_key = o.order_key
+WHERE o.customer_key IS NOT NULL
+GROUP BY 1""")

@@ -21,7 +21,8 @@ STAR = ["trusted_customers", "customer_crosswalk", "trusted_orders", "trusted_pa
 
 MARTS = ["monthly_orders", "delivery_delay_by_state", "review_score_by_lateness", "category_revenue",
          "top_products_by_units", "repeat_customer_rate", "review_response_time", "paid_by_type_and_status",
-         "fanout_audit", "publish_text_cleanup", "orphan_items", "order_items_lookup", "milestone_null_patterns", "seller_performance"]
+         "fanout_audit", "publish_text_cleanup", "orphan_items", "order_items_lookup", "milestone_null_patterns", "seller_performance",
+         "customer_order_history"]
 
 AUDITS = ["raw_null_counts", "raw_column_summary", "raw_table_shapes", "raw_value_counts", "raw_duplicate_summary",
           "payment_duplicate_surplus", "orders_head_tail", "narrow_numeric_types"]
