@@ -57,7 +57,9 @@ def sequence_key(df: DataFrame, order_by, name: str, start: int = 1) -> DataFram
     if n_parts <= 1:
         key = (position + F.lit(start)).cast("long")
     else:
-        key = (F.get(F.array(*[F.lit(o).cast("long") for o in offsets]), pid) + position).cast("long")
+        # one text literal, folded to a constant array once, however many partitions there are
+        base = F.split(F.lit(",".join(str(o) for o in offsets)), ",").cast("array<bigint>")
+        key = (F.get(base, pid) + position).cast("long")
     return pinned.select(key.alias(name), *[F.col(c) for c in pinned.columns])
 
 
