@@ -46,3 +46,18 @@ def test_scans_prune_columns(spark):
     df = marts.approx_distinct_buyers_by_state(spark, data_dir("sf0.001"))
     plan = _plan(df)
     assert "customer_city" not in plan and "customer_zip_code_prefix" not in plan
+
+
+def test_keep_first_is_a_partial_top1_before_the_shuffle(spark):
+    from starforge.operators.ordering import keep_first
+    from starforge.sources.raw import read_raw_table
+    c = read_raw_table(spark, data_dir("sf0.001"), "shop_customers")
+    plan = _plan(keep_first(c, ["customer_unique_id"], "line_no"))
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in plan[exchange:] and "Partial" in plan[exchange:]
+
+
+def test_item_grouping_combines_before_the_shuffle(build):
+    plan = _plan(build.trusted_items)
+    exchange = plan.index("Exchange hashpartitioning")
+    assert "partial_count" in plan[exchange:] and "partial_min" in plan[exchange:]
