@@ -136,21 +136,18 @@ def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
 def paid_by_type_and_status_frame(b: ShopBuild) -> DataFrame:
     """Total paid per payment type and order status, at payment grain.
 
-    Payments join orders one-to-one on ``order_key``; the grouping runs on
-    the keys and the small dimensions add their labels afterwards.
+    Payments join orders one-to-one on ``order_key`` (payments of unknown
+    orders drop out). The type and status dimensions hold exactly the
+    distinct cleaned labels, NULL as a member of its own, so grouping on the
+    cleaned labels gives the dimension labels without numbering them first.
     """
-    pay = b.keyed_payments.where(F.col("order_key").isNotNull()).select(
-        "order_key", "payment_type_key", "payment_value")
-    orders = b.trusted_orders.select("order_key", "order_status")
-    grouped = (pay.join(orders, "order_key", "inner")
-               .groupBy("payment_type_key", "order_status")
-               .agg(F.count(F.lit(1)).alias("payments"), F.countDistinct("order_key").alias("orders"),
-                    F.sum("payment_value").cast(MONEY).alias("total_paid")))
-    types = broadcast_if_small(b.dim_payment_type)
-    status = broadcast_if_small(b.dim_order_status)
-    labelled = (grouped.join(types, "payment_type_key", "left")
-                .join(status, grouped["order_status"].eqNullSafe(status["status"]), "left"))
-    return labelled.select("payment_type", "status", "payments", "orders", "total_paid")
+    pay = b.payments_by_order.where(F.col("order_key").isNotNull()).select(
+        "order_key", "payment_type", "payment_value")
+    orders = b.trusted_orders.select("order_key", F.col("order_status").alias("status"))
+    return (pay.join(orders, "order_key", "inner")
+            .groupBy("payment_type", "status")
+            .agg(F.count(F.lit(1)).alias("payments"), F.countDistinct("order_key").alias("orders"),
+                 F.sum("payment_value").cast(MONEY).alias("total_paid")))
 
 
 def paid_by_type_and_status(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -160,21 +157,25 @@ def paid_by_type_and_status(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per fact order: fact rows and summed payments against the true payment total.
 
-    All three inputs are reduced to one row per order before they meet, so
-    the audit joins three order-grain tables on ``order_key``.
+    The fact holds every (payment, item) pair of a qualifying order, so per
+    order it has ``payments x items`` rows and its payment sum is the paid
+    total times the item count. Both follow from one-row-per-order
+    aggregates of payments and items, so the audit never materializes the
+    pairs; orders without a payment or an item are absent, as in the fact.
     """
     b = ShopBuild.read(spark, raw_dir)
-    fact = b.fact_grain.groupBy("order_key").agg(F.count(F.lit(1)).alias("fact_rows"),
-                                                 F.sum("payment_value").cast(MONEY).alias("fact_payment_sum"))
-    paid = (b.payments_by_order.where(F.col("order_key").isNotNull()).groupBy("order_key")
-            .agg(F.sum("payment_value").cast(MONEY).alias("paid_total")))
-    items = (b.keyed_items.where(F.col("order_key").isNotNull()).groupBy("order_key")
-             .agg(F.sum(F.col("unit_price") * F.col("quantity")).cast(MONEY).alias("item_value")))
-    j = fact.join(paid, "order_key", "left").join(items, "order_key", "left")
+    orders = R.qualifying_orders(b.trusted_orders.select("order_key", "customer_key"), b.first_reviews)
+    pay = (b.payments_by_order.where(F.col("order_key").isNotNull()).groupBy("order_key")
+           .agg(F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").cast(MONEY).alias("paid_total")))
+    items = (b.trusted_items.where(F.col("order_key").isNotNull()).groupBy("order_key")
+             .agg(F.count(F.lit(1)).alias("n_items"),
+                  F.sum(F.col("price") * F.col("quantity")).cast(MONEY).alias("item_value")))
+    j = orders.select("order_key").join(pay, "order_key", "inner").join(items, "order_key", "inner")
+    fact_sum = (F.col("paid_total") * F.col("n_items")).cast(MONEY)
     inflation = F.when(F.col("paid_total") == 0, F.lit(None).cast("double")).otherwise(
-        F.col("fact_payment_sum").cast("double") / F.col("paid_total").cast("double"))
-    return j.select("order_key", "fact_rows", "fact_payment_sum", "paid_total", "item_value",
-                    inflation.alias("inflation"))
+        fact_sum.cast("double") / F.col("paid_total").cast("double"))
+    return j.select("order_key", (F.col("n_pay") * F.col("n_items")).alias("fact_rows"),
+                    fact_sum.alias("fact_payment_sum"), "paid_total", "item_value", inflation.alias("inflation"))
 
 
 def publish_text_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
