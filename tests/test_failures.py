@@ -36,6 +36,8 @@ def test_repeated_customer_id_fails(spark):
                                         {"customer_unique_id": F.lit("someone-else")})
     with pytest.raises(ConstraintViolation):
         ShopBuild(_raw_with(spark, shop_customers=customers)).trusted_orders
+    with pytest.raises(ConstraintViolation):
+        ShopBuild(_raw_with(spark, shop_customers=customers)).trusted_customers
 
 
 def test_repeated_surviving_product_fails_but_removed_copy_does_not(spark):
