@@ -38,7 +38,7 @@ def export_layer_csv(spark: SparkSession, tables: dict[str, DataFrame], export_r
     it replaces the earlier export for every reader at once (see
     ``current_csv_export``) without deleting it. Returns ``table_name,
     row_count, mismatched_rows``; mismatches are rows present on one side
-    only (duplicates counted), found by two ``exceptAll`` passes.
+    only (duplicates counted).
     """
     version, base = new_version(export_root)
     rows = []
@@ -46,14 +46,27 @@ def export_layer_csv(spark: SparkSession, tables: dict[str, DataFrame], export_r
         path = f"{base}/{name}"
         write_csv_table(df, path, mode="errorifexists")
         back = read_csv_exact(spark, path, df.schema)
-        mismatched = df.exceptAll(back).count() + back.exceptAll(df).count()
-        rows.append((name, back.count(), mismatched))
+        rows.append((name, *mismatch_counts(df, back)))
     commit_manifest(spark, export_root, {"version": version, "tables": list(tables),
                                          "schemas": {n: df.schema.json() for n, df in tables.items()},
                                          "rows": {r[0]: r[1] for r in rows}})
     return spark.createDataFrame(rows, "table_name string, row_count bigint, mismatched_rows bigint")
 
 
+def mismatch_counts(original: DataFrame, back: DataFrame) -> tuple[int, int]:
+    """Rows read back, and rows present on one side only (duplicates counted), in one grouped pass.
+
+    Both sides are tagged +1 / -1 and grouped on every column (NULLs group
+    together); a group's absolute sum is how many of its rows lack a twin.
+    """
+    cols = original.columns
+    signed = (original.select(*cols, F.lit(1).alias("__side"))
+              .unionByName(back.select(*cols, F.lit(-1).alias("__side"))))
+    diff = signed.groupBy(*cols).agg(F.sum("__side").alias("__d"), F.count_if(F.col("__side") < 0).alias("__b"))
+    r = diff.agg(F.coalesce(F.sum("__b"), F.lit(0)), F.coalesce(F.sum(F.abs("__d")), F.lit(0))).first()
+    return int(r[0]), int(r[1])
+
+
 def current_csv_export(spark: SparkSession, export_root: str) -> dict[str, DataFrame]:
     """The tables of the latest committed CSV export, read with their recorded schemas."""
     m = read_manifest(spark, export_root)

@@ -74,3 +74,11 @@ def test_layer_export_reads_back_identically(spark, scratch):
     current = current_csv_export(spark, scratch)
     assert list(current) == ["customers"]
     assert current["customers"].exceptAll(layer["customers"]).count() == 0
+
+
+def test_mismatch_counts_multisets(spark):
+    from starforge.plans.ingest import mismatch_counts
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "y")], "k long, t string")
+    b = spark.createDataFrame([(1, "x"), (2, None), (3, "z")], "k long, t string")
+    assert mismatch_counts(a, b) == (3, 3)
+    assert mismatch_counts(a, a) == (4, 0)
