@@ -23,7 +23,7 @@ def _cols(cols: str | Column | Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def sequence_key(df: DataFrame, order_by, name: str, start: int = 1) -> DataFrame:
+def sequence_key(df: DataFrame, order_by, name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ``order_by`` order.
 
     A global ``row_number`` would pull every row into one task. Instead the
@@ -35,10 +35,16 @@ def sequence_key(df: DataFrame, order_by, name: str, start: int = 1) -> DataFram
     plus its position inside it. Rows that tie on every ordering column get
     consecutive keys in an unspecified order, so callers order by columns
     that make such rows identical.
+
+    Sampling balances the range partitions, and adaptive execution may merge
+    small ones but never splits a large one, so ``partitions`` (default:
+    ``spark.sql.shuffle.partitions``) should be about the input size over
+    the wanted partition size, e.g. 1 TB / 256 MB = 4,000.
     """
     order = _cols(order_by)
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
+    ranged = ranged.sortWithinPartitions(*order)
     # keep the sorted partitions in memory while the checkpoint is written,
     # so the write reads them instead of sorting a second time
     ranged.persist(StorageLevel.MEMORY_AND_DISK)

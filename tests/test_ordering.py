@@ -98,3 +98,10 @@ def test_broadcast_check_measures_bytes(spark):
     joined_small = spark.range(10).join(small, F.col("id") == F.col("k"))
     assert "broadcast" not in joined_big._jdf.queryExecution().analyzed().toString().lower()
     assert "broadcast" in joined_small._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_sequence_key_with_explicit_partitions(spark):
+    rows = _rows(300, seed=9)
+    got = sequence_key(_frame(spark, rows, 5), ["line_no"], "key", partitions=11).select("key", "line_no").collect()
+    assert sorted(r["key"] for r in got) == list(range(1, len(rows) + 1))
+    assert [r["line_no"] for r in sorted(got, key=lambda r: r["key"])] == sorted(r[1] for r in rows)
