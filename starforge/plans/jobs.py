@@ -18,11 +18,8 @@ from starforge.session import scratch_dir
 from starforge.sources import warehouse as W
 from starforge.sources.layers import fingerprint, read_layer, read_manifest, write_layer
 
-TRUSTED_TABLES = ("customers", "orders", "payments", "reviews", "products", "items")
 CORE_TABLES = ("dim_date", "dim_time", "dim_customer", "dim_order_status", "dim_product", "dim_payment_type",
                "fact_orders")
-WIDE_TABLES = ("dim_date", "dim_time", "dim_customer", "dim_order_status", "dim_payment_type", "dim_product_wide",
-               "dim_review", "fact_orders_wide")
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 

@@ -19,7 +19,8 @@ from starforge.operators.ordering import first_seen, sequence_key, stack_columns
 ORDER_TIMES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                "order_delivered_customer_date", "order_estimated_delivery_date")
 
-# dim_time's upper bound: one member per second of the day plus the NULL member.
+# dim_time's upper bound: one member per second of the day plus the NULL
+# member, which is why the time dimension is always broadcast.
 TIME_MEMBERS_MAX = 86_401
 
 
