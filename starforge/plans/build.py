@@ -105,13 +105,18 @@ class ShopBuild:
     def repaired_orders(self) -> DataFrame:
         return R.repair_milestones(self.trusted_orders)
 
+    @cached_property
+    def numbered_timestamps(self) -> DataFrame:
+        firsts = R.timestamp_first_positions(self.repaired_orders, self.first_reviews, self.trusted_items)
+        return R.numbered_timestamps(firsts)
+
     @cached_property
     def dim_date_full(self) -> DataFrame:
-        return R.dim_date_members(self.repaired_orders, self.first_reviews, self.trusted_items)
+        return R.dim_date_members(self.numbered_timestamps)
 
     @cached_property
     def dim_time_full(self) -> DataFrame:
-        dim = R.dim_time_members(self.repaired_orders, self.first_reviews, self.trusted_items)
+        dim = R.dim_time_members(self.numbered_timestamps)
         # at most 86,401 rows: cheap to pin so that every lookup reads it, not its lineage
         return dim.checkpoint(eager=True)
 

@@ -48,6 +48,7 @@ def repair_milestones(orders: DataFrame) -> DataFrame:
 
 
 def _date_stack(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """The eight timestamp columns stacked in the date dimension's order."""
     return stack_columns([
         (orders, list(ORDER_TIMES), "line_no"),
         (reviews, ["review_creation_date", "review_answer_timestamp"], "line_no"),
@@ -55,38 +56,53 @@ def _date_stack(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> Data
     ], value_name="ts", position_name="pos")
 
 
-def _time_stack(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
-    return stack_columns([
-        (orders, list(ORDER_TIMES), "line_no"),
-        (reviews, ["review_answer_timestamp", "review_creation_date"], "line_no"),
-        (items, ["shipping_limit_date"], "line_no"),
-    ], value_name="ts", position_name="pos")
+# The time dimension stacks the same columns, with the two review columns
+# swapped: answer (date position 6) before creation (date position 5).
+_TIME_ORDER_SWAP = {5: 6, 6: 5}
+
+
+def timestamp_first_positions(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
+    """Each distinct full timestamp (NULL is one) with its first position in both stack orders.
+
+    One pass over the three tables serves both time dimensions; the
+    aggregation combines on the map side, so a timestamp repeated on many
+    rows (the repair sentinel, midnight estimates) shrinks before the shuffle.
+    """
+    stack = _date_stack(orders, reviews, items)
+    ci = F.col("pos.column_index")
+    time_ci = ci
+    for a, b in _TIME_ORDER_SWAP.items():
+        time_ci = F.when(ci == a, F.lit(b)).otherwise(time_ci)
+    time_pos = F.struct(time_ci.alias("column_index"), F.col("pos.row_order").alias("row_order"))
+    return stack.groupBy("ts").agg(F.min("pos").alias("date_pos"), F.min(time_pos).alias("time_pos"))
+
+
+def numbered_timestamps(firsts: DataFrame) -> DataFrame:
+    """Distinct timestamps numbered 0.. in time-stack order (checkpointed by ``sequence_key``)."""
+    return sequence_key(firsts, ["time_pos"], "n", start=0)
 
 
-def dim_date_members(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
+def dim_date_members(numbered: DataFrame) -> DataFrame:
     """Distinct calendar dates of the eight stacked columns, keyed 0.. by first position.
 
-    Keeps a ``date`` column for lookups. The stack is reduced to distinct
-    dates by a map-side-combined aggregation before anything is numbered.
+    A date's first position is the smallest first position of its
+    timestamps, so the date dimension is derived from the (already
+    materialized) distinct timestamps. Keeps a ``date`` column for lookups.
     """
-    stack = _date_stack(orders, reviews, items).select(F.to_date("ts").alias("date"), "pos")
-    dates = first_seen(stack, ["date"], "pos", "first_pos")
+    dates = numbered.groupBy(F.to_date("ts").alias("date")).agg(F.min("date_pos").alias("first_pos"))
     keyed = sequence_key(dates, ["first_pos"], "date_key", start=0)
     return keyed.select("date_key", F.dayofmonth("date").alias("day"), F.month("date").alias("month"),
                         F.year("date").alias("year"), "date")
 
 
-def dim_time_members(orders: DataFrame, reviews: DataFrame, items: DataFrame) -> DataFrame:
+def dim_time_members(numbered: DataFrame) -> DataFrame:
     """Times of day keyed by the number of their first full timestamp.
 
     Distinct full timestamps (NULL is one) are numbered 0.. in order of
-    first position in the stack; a time of day takes the smallest number
-    among its timestamps, so keys have gaps. Keeps ``sod`` (second of day)
-    for lookups.
+    first position in the time stack; a time of day takes the smallest
+    number among its timestamps, so keys have gaps. Keeps ``sod`` (second of
+    day) for lookups.
     """
-    stack = _time_stack(orders, reviews, items)
-    stamps = first_seen(stack, ["ts"], "pos", "first_pos")
-    numbered = sequence_key(stamps, ["first_pos"], "n", start=0)
     per_time = numbered.groupBy(second_of_day("ts").alias("sod")).agg(F.min("n").alias("time_key"))
     return per_time.select("time_key", (F.col("sod") / 3600).cast("int").alias("hour"),
                            ((F.col("sod") % 3600) / 60).cast("int").alias("minute"),
