@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from starforge.operators.quality import assert_unique
 from starforge.plans import refined as R
 from starforge.plans import trusted as T
+from starforge.session import pin
 from starforge.sources.raw import RawTables
 
 
@@ -76,7 +77,8 @@ class ShopBuild:
 
     @cached_property
     def first_reviews(self) -> DataFrame:
-        return T.first_reviews(self.raw.reviews, self.order_lookup)
+        # read by the time dimensions, the fact and the review dimension
+        return pin(T.first_reviews(self.raw.reviews, self.order_lookup))
 
     @cached_property
     def trusted_reviews(self) -> DataFrame:
@@ -92,7 +94,8 @@ class ShopBuild:
 
     @cached_property
     def trusted_items(self) -> DataFrame:
-        return T.trusted_items_table(self.raw.items, self.products_keyed, self.order_lookup)
+        # the largest table's aggregate, read by the time dimensions and the fact
+        return pin(T.trusted_items_table(self.raw.items, self.products_keyed, self.order_lookup))
 
     def trusted_layer(self) -> dict[str, DataFrame]:
         return {"customers": self.trusted_customers, "orders": self.trusted_orders,
@@ -144,7 +147,7 @@ class ShopBuild:
 
     @cached_property
     def dim_payment_type(self) -> DataFrame:
-        return R.first_seen_dimension(self.payments_by_order, ["payment_type"], "payment_type_key")
+        return R.first_seen_dimension(self.trusted_payments, ["payment_type"], "payment_type_key")
 
     @cached_property
     def dim_order_status(self) -> DataFrame:

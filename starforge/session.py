@@ -70,3 +70,14 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run's written tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/starforge-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def pin(df):
+    """Write a DataFrame once as a reliable checkpoint and return a DataFrame that reads it.
+
+    For intermediate tables that several later steps read: they are
+    computed once, and their lineage is cut, so a lost executor never sends
+    the job back through the steps that produced them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

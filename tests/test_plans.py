@@ -58,6 +58,7 @@ def test_keep_first_is_a_partial_top1_before_the_shuffle(spark):
 
 
 def test_item_grouping_combines_before_the_shuffle(build):
-    plan = _plan(build.trusted_items)
+    from starforge.plans.trusted import trusted_items_table
+    plan = _plan(trusted_items_table(build.raw.items, build.products_keyed, build.order_lookup))
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_count" in plan[exchange:] and "partial_min" in plan[exchange:]
