@@ -41,19 +41,19 @@ def foreign_key_violations(fact: DataFrame, references: Sequence[tuple[str, Data
     """Non-NULL fact keys without a dimension member.
 
     ``references`` holds ``(fact_column, dimension, dimension_key)``. The
-    fact is aggregated to distinct key values with counts first, so the
-    anti join sees one row per value, not one per fact row. Returns
-    ``column_name, key_value, rows``.
+    fact is read once: its key columns are unpivoted to
+    ``(column_name, key_value)`` pairs and aggregated to distinct values
+    with counts (combined on the map side), then one anti join against the
+    dimension keys, tagged with the fact column they serve, leaves the
+    missing ones. Returns ``column_name, key_value, rows``.
     """
-    parts = []
-    for col, dim, dim_key in references:
-        values = (fact.where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).cast("bigint").alias("key_value"))
-                  .agg(F.count(F.lit(1)).alias("rows")))
-        members = dim.select(F.col(dim_key).cast("bigint").alias("key_value"))
-        missing = values.join(members, "key_value", "left_anti")
-        parts.append(missing.select(F.lit(col).alias("column_name"), "key_value", "rows"))
-    return _union(parts)
+    cells = F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("key_value"))
+                      for col, _, _ in references])
+    values = (fact.select(F.inline(cells)).where(F.col("key_value").isNotNull())
+              .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("rows")))
+    members = _union([dim.select(F.lit(col).alias("column_name"), F.col(key).cast("bigint").alias("key_value"))
+                      for col, dim, key in references])
+    return values.join(members, ["column_name", "key_value"], "left_anti").select("column_name", "key_value", "rows")
 
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
