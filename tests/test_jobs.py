@@ -45,3 +45,19 @@ def test_rerun_reuses_committed_layers(spark, scratch):
     again = {layer: read_manifest(spark, f"{scratch}/{layer}")["version"]
              for layer in ("trusted", "refined", "warehouse")}
     assert again == versions
+
+
+def test_layer_jobs_report_the_tables_they_wrote(spark):
+    from pyspark.sql import functions as F
+
+    from starforge.plans.build import ShopBuild
+    raw = data_dir("odd")
+    b = ShopBuild.read(spark, raw)
+    trusted = {r["table_name"]: r["row_count"] for r in jobs.raw_to_trusted(spark, raw).collect()}
+    assert trusted == {n: df.count() for n, df in b.trusted_layer().items()}
+    refined = {r["table_name"]: r["row_count"] for r in jobs.trusted_to_refined(spark, raw).collect()}
+    assert refined == {n: df.count() for n, df in b.core_star().items()}
+    types = {(r["table_name"], r["column_name"]): r["violations"] for r in jobs.check_column_types(spark, raw).collect()}
+    long_states = b.dim_customer.where(F.char_length(F.translate("state", "'\"", "")) > 2).count()
+    assert types.get(("dim_customer", "state"), 0) == long_states
+    assert jobs.check_primary_keys(spark, raw).count() == 0
