@@ -41,7 +41,7 @@ class ShopBuild:
 
     @property
     def spark(self) -> SparkSession:
-        return self.raw.orders.sparkSession
+        return (self.raw.orders if self.raw is not None else self.trusted_orders).sparkSession
 
     # trusted layer
 
@@ -121,7 +121,7 @@ class ShopBuild:
     def dim_time_full(self) -> DataFrame:
         dim = R.dim_time_members(self.numbered_timestamps)
         # at most 86,401 rows: cheap to pin so that every lookup reads it, not its lineage
-        return dim.checkpoint(eager=True)
+        return pin(dim)
 
     @cached_property
     def lookup_dates(self) -> DataFrame:
