@@ -18,6 +18,7 @@ from starforge.operators.quality import assert_unique
 from starforge.plans import refined as R
 from starforge.plans import trusted as T
 from starforge.session import pin
+from starforge.sources.layers import read_layer, read_manifest
 from starforge.sources.raw import RawTables
 
 
@@ -29,6 +30,17 @@ class ShopBuild:
     def read(cls, spark: SparkSession, raw_dir: str, fmt: str = "parquet") -> "ShopBuild":
         return cls(RawTables.read(spark, raw_dir, fmt))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "ShopBuild":
+        """A build over ``path``: a committed trusted layer if one is there, else raw extracts.
+
+        Reports and models run on either; on a committed layer they reuse its
+        keys instead of numbering the raw rows again.
+        """
+        if read_manifest(spark, path) is not None:
+            return cls.from_trusted(read_layer(spark, path))
+        return cls.read(spark, path)
+
     @classmethod
     def from_trusted(cls, trusted: dict[str, DataFrame]) -> "ShopBuild":
         """A build whose trusted layer is already written (keys fixed); only refined tables are built."""

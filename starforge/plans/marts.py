@@ -1,5 +1,10 @@
 """Analytical questions the star is built to answer, plus audits of the build.
 
+Reports built only from trusted and refined tables open their input with
+``ShopBuild.open``: the path may hold the raw extracts or a committed trusted
+layer, whose keys are then reused. Reports that look at raw columns (sellers,
+orphan items, raw milestones, raw customer rows) read the raw extracts.
+
 Every aggregate is reduced on the map side before it is shuffled, joins to
 small dimensions happen after aggregation where the grain allows, and no
 query moves a whole group or table into one task.
@@ -41,7 +46,7 @@ def monthly_orders_frame(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def monthly_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     return monthly_orders_frame(b.trusted_orders, b.payments_by_order)
 
 
@@ -56,7 +61,7 @@ def _delivered_with_state(b: ShopBuild, delivered_only: bool) -> DataFrame:
 
 def delivery_delay_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Average delivery days and share of deliveries after the promised day, per customer state."""
-    o = _delivered_with_state(ShopBuild.read(spark, raw_dir), delivered_only=True)
+    o = _delivered_with_state(ShopBuild.open(spark, raw_dir), delivered_only=True)
     days = days_between("order_delivered_customer_date", "order_purchase_timestamp")
     late = F.col("order_delivered_customer_date") >= F.col("order_estimated_delivery_date") + F.expr("INTERVAL 1 DAY")
     return o.groupBy("state").agg(F.count(F.lit(1)).alias("orders"), F.avg(days).alias("avg_days"),
@@ -65,7 +70,7 @@ def delivery_delay_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_delivery_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery days per state (GK sketch, 1/10,000 rank error)."""
-    o = _delivered_with_state(ShopBuild.read(spark, raw_dir), delivered_only=False)
+    o = _delivered_with_state(ShopBuild.open(spark, raw_dir), delivered_only=False)
     days = days_between("order_delivered_customer_date", "order_purchase_timestamp")
     q = F.percentile_approx(days, [0.5, 0.9], 10000)
     return (o.groupBy("state").agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
@@ -74,7 +79,7 @@ def approx_delivery_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def review_score_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Mean review score by whole days between delivery and the promised date, clamped to +-30."""
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     o = b.trusted_orders.where(F.col("order_delivered_customer_date").isNotNull()).select(
         "order_key", F.date_diff(F.to_date("order_delivered_customer_date"),
                                  F.to_date("order_estimated_delivery_date")).alias("d"))
@@ -88,7 +93,7 @@ def review_score_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Units, item revenue and freight per category at item grain (no payment fan-out)."""
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     items = b.trusted_items.where(F.col("order_key").isNotNull())
     j = items.join(broadcast_if_small(b.dim_product), "product_key", "inner")
     return j.groupBy("category").agg(
@@ -100,7 +105,7 @@ def category_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top_products_by_units(spark: SparkSession, raw_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` products sold in the most units (ties to the smaller key), with category."""
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     items = b.trusted_items.where(F.col("order_key").isNotNull())
     per = items.groupBy("product_key").agg(F.sum("quantity").cast("bigint").alias("units"),
                                            F.countDistinct("order_key").alias("orders"))
@@ -113,7 +118,7 @@ def top_products_by_units(spark: SparkSession, raw_dir: str, n: int = 20) -> Dat
 
 def repeat_customer_rate(spark: SparkSession, raw_dir: str, cap: int = 10) -> DataFrame:
     """Persons by number of orders (above ``cap`` reported as ``cap``) and their share of orders."""
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     per = (b.trusted_orders.where(F.col("customer_key").isNotNull())
            .groupBy("customer_key").agg(F.count(F.lit(1)).alias("n")))
     k = F.least(F.col("n"), F.lit(cap)).cast("int")
@@ -126,7 +131,7 @@ def repeat_customer_rate(spark: SparkSession, raw_dir: str, cap: int = 10) -> Da
 
 def review_response_time(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Hours from survey to answer per review score."""
-    r = ShopBuild.read(spark, raw_dir).first_reviews
+    r = ShopBuild.open(spark, raw_dir).first_reviews
     h = hours_between("review_answer_timestamp", "review_creation_date")
     return r.groupBy("review_score").agg(F.count(F.lit(1)).alias("reviews"), F.avg(h).alias("avg_hours"),
                                          F.max(h).alias("max_hours"),
@@ -151,7 +156,7 @@ def paid_by_type_and_status_frame(b: ShopBuild) -> DataFrame:
 
 
 def paid_by_type_and_status(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return paid_by_type_and_status_frame(ShopBuild.read(spark, raw_dir))
+    return paid_by_type_and_status_frame(ShopBuild.open(spark, raw_dir))
 
 
 def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -163,7 +168,7 @@ def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
     aggregates of payments and items, so the audit never materializes the
     pairs; orders without a payment or an item are absent, as in the fact.
     """
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     orders = R.qualifying_orders(b.trusted_orders.select("order_key", "customer_key"), b.first_reviews)
     pay = (b.payments_by_order.where(F.col("order_key").isNotNull()).groupBy("order_key")
            .agg(F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").cast(MONEY).alias("paid_total")))
@@ -180,7 +185,7 @@ def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def publish_text_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customer dimension with every single and double quote deleted from its text."""
-    d = ShopBuild.read(spark, raw_dir).dim_customer
+    d = ShopBuild.open(spark, raw_dir).dim_customer
     return d.select("customer_key", *[strip_quotes(c).alias(c) for c in ("zip_prefix", "city", "state")])
 
 
@@ -289,7 +294,7 @@ def customer_order_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     account with a large share of the orders stays spread over tasks until
     its partial results meet.
     """
-    b = ShopBuild.read(spark, raw_dir)
+    b = ShopBuild.open(spark, raw_dir)
     paid = (b.payments_by_order.where(F.col("order_key").isNotNull())
             .groupBy("order_key").agg(F.sum("payment_value").alias("paid")))
     o = b.trusted_orders.where(F.col("customer_key").isNotNull()).join(paid, "order_key", "left")

@@ -61,3 +61,13 @@ def test_layer_jobs_report_the_tables_they_wrote(spark):
     long_states = b.dim_customer.where(F.char_length(F.translate("state", "'\"", "")) > 2).count()
     assert types.get(("dim_customer", "state"), 0) == long_states
     assert jobs.check_primary_keys(spark, raw).count() == 0
+
+
+def test_reports_run_on_a_committed_trusted_layer(spark, scratch):
+    from starforge.plans import marts
+    raw = data_dir("odd")
+    jobs.write_trusted_layer(spark, raw, scratch)
+    for report in (marts.monthly_orders, marts.paid_by_type_and_status, marts.category_revenue,
+                   marts.fanout_audit, marts.customer_order_history):
+        a, b = report(spark, raw), report(spark, scratch)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, report.__name__
