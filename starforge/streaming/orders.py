@@ -79,6 +79,11 @@ def start_daily_order_counts(spark: SparkSession, source_dir: str, out_dir: str,
     days late still updates its day; state for older days is dropped. A
     re-delivered order inside the watermark is counted once. Each
     micro-batch appends the updated days to a log.
+
+    The de-duplication state holds the order ids of the last 90 days; at
+    large volume run it on the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk
+    rather than on the executor heap.
     """
     stream = order_stream(spark, source_dir, max_files_per_trigger)
     ts = stream.withColumn("event_time", event_time("order_purchase_timestamp"))
