@@ -55,56 +55,70 @@ def repair_milestones(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Dates seen in eight timestamp columns, keyed 0.. by first appearance (not chronological)."""
     return ShopBuild.read(spark, raw_dir).dim_date
 
 
 def dim_time(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Times of day keyed by the number of their first full timestamp; keys have gaps."""
     return ShopBuild.read(spark, raw_dir).dim_time
 
 
 def dim_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """One address per person key."""
     return ShopBuild.read(spark, raw_dir).dim_customer
 
 
 def dim_payment_type(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payment types numbered 1.. by first appearance; NULL is a member."""
     return ShopBuild.read(spark, raw_dir).dim_payment_type
 
 
 def dim_order_status(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Exact order statuses numbered 1.. by first appearance; NULL is a member."""
     return ShopBuild.read(spark, raw_dir).dim_order_status
 
 
 def dim_product(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product key and category."""
     return ShopBuild.read(spark, raw_dir).dim_product
 
 
 def dim_product_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product key, category, photo count, weight and package sizes."""
     return ShopBuild.read(spark, raw_dir).dim_product_wide
 
 
 def dim_review(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct (title, message) pairs numbered 1.. by first appearance."""
     return ShopBuild.read(spark, raw_dir).dim_review
 
 
 def keyed_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Payments with the type key and measures named for the fact."""
     return ShopBuild.read(spark, raw_dir).keyed_payments
 
 
 def keyed_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Orders with date and time keys of four milestones, the estimate's date key and the status key."""
     return ShopBuild.read(spark, raw_dir).keyed_orders
 
 
 def keyed_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trusted items with the shipping deadline's date and time keys."""
     return ShopBuild.read(spark, raw_dir).keyed_items
 
 
 def keyed_reviews(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trusted reviews with the text key, creation date and time keys and the answer's time key."""
     return ShopBuild.read(spark, raw_dir).keyed_reviews
 
 
 def fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 15-column order fact: payments x items of each reviewed order with a known customer."""
     return ShopBuild.read(spark, raw_dir).fact_orders
 
 
 def fact_orders_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The same fact rows with logistics and review keys (27 columns)."""
     return ShopBuild.read(spark, raw_dir).fact_orders_wide
