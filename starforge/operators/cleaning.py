@@ -48,7 +48,8 @@ def whole_number_columns(df: DataFrame, cols: Sequence[str] | None = None) -> Da
     for c in cols:
         x = F.col(c)
         # bool_and over no rows is NULL: an all-NULL column counts as whole
-        aggs.append(F.coalesce(F.bool_and(F.when(x.isNotNull(), (x % F.lit(1.0)) == F.lit(0.0))), F.lit(True)).alias(f"w_{c}"))
+        whole = F.bool_and(F.when(x.isNotNull(), (x % F.lit(1.0)) == F.lit(0.0)))
+        aggs.append(F.coalesce(whole, F.lit(True)).alias(f"w_{c}"))
         aggs.append(F.count(x).alias(f"n_{c}"))
     row = df.agg(*aggs)
     stacked = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"w_{c}").alias("all_whole"),
