@@ -78,3 +78,16 @@ def test_jdbc_publish_to_private_in_memory_database(spark, star):
     assert dict(back.dtypes)["customer_key"] == "int"
     with pytest.raises(Exception):
         W.publish_jdbc(spark, star, url, props)
+
+
+def test_jdbc_publish_with_a_violation_writes_nothing(spark, star):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    # a made-up four-letter state breaks VARCHAR(2)
+    bad = dict(star, dim_customer=star["dim_customer"].withColumn(
+        "state", F.when(F.col("customer_key") == 1, F.lit("ABCD")).otherwise(F.col("state"))))
+    result = {r["table_name"]: (r["violations"], r["published_rows"]) for r in
+              W.publish_jdbc(spark, bad, url, props).collect()}
+    assert result["dim_customer"] == (1, 0) and all(p == 0 for _, p in result.values())
+    with pytest.raises(Exception):
+        spark.read.jdbc(url, "dim_date", properties=props).count()
