@@ -32,3 +32,12 @@ def test_dimension_lookup_null_member(spark):
                                                                                alias="attr_key").collect())
     assert got == [("", 2), ("x", 1), ("y", 3)]
     assert dimension_lookup(rows, dim, [("attr", "attr")], "k").where(F.col("k").isNull()).count() == 0
+
+
+def test_remap_on_a_composite_key(spark):
+    facts = spark.createDataFrame([(2018, 1, 2, "a"), (2018, 1, 3, "b"), (None, None, None, "c")],
+                                  "y int, m int, d int, tag string")
+    days = spark.createDataFrame([(2018, 1, 2, 0), (None, None, None, 7)], "y int, m int, d int, day_key long")
+    got = {r["tag"]: r["day_key"] for r in
+           remap_key(facts, days, [("y", "y"), ("m", "m"), ("d", "d")], ["day_key"]).collect()}
+    assert got == {"a": 0, "b": None, "c": 7}
