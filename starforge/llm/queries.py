@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, contamination, shards
+from starforge.llm import bpe, contamination, outliers, shards
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +33,11 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = shards.assign_shards(_table(spark, folder, "documents"), 16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of every document and whether the robust outlier rules keep it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    return outliers.judge_documents(docs).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "distance")
