@@ -33,7 +33,7 @@ STEPS = 4
 #: groups with fewer usable rows take the estimate of all rows together
 LEAST_ROWS = 50
 #: squared distance beyond which a document is rejected, for the five features below
-MAX_DISTANCE = 30.0
+MAX_DISTANCE = 50.0
 #: spread that every feature has at least, so that one on which a source is constant can't decide alone
 LEAST_SPREAD = np.array([0.5, 0.1, 0.05, 0.2, 0.2])
 #: median of the chi-squared distribution with five degrees of freedom

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, contamination, outliers, shards
+from starforge.llm import bpe, contamination, outliers, pagetext, quality, shards, toxicity, training
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,27 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.judge_documents(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "distance")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return pagetext.extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a quarter of the labels is held out for measuring it."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = training.fold("doc_id", 4) == 2
+    model = quality.train(docs, labels.where(~held_out))
+    return quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fifth of the labels is held out for measuring it."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = training.fold("doc_id", 5) == 0
+    model = toxicity.train(docs, labels.where(~held_out))
+    return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
