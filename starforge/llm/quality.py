@@ -20,7 +20,7 @@ from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash
 
 PASSAGE_WORDS = 128
 #: labelled documents that the model is fitted on, at most
-SAMPLE_ROWS = 6_000
+SAMPLE_ROWS = 4_000
 HIDDEN, ATTENTION, EPOCHS = 16, 8, 300
 
 #: byte groups: each printable ASCII sign alone, letters and digits by kind, and other bytes

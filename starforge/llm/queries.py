@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, contamination, outliers, pagetext, quality, shards, toxicity, training
+from starforge.llm import bpe, contamination, outliers, pagetext, quality, repeats, shards, toxicity, training
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +65,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of 400-byte strings that occur again."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs)
+    return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
+                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

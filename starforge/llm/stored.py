@@ -1,0 +1,18 @@
+"""Intermediate tables in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from starforge.session import scratch_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table as Parquet to shared storage and return it as read back.
+
+    Like a checkpoint, this cuts the lineage: what was computed survives lost
+    executors. Parquet needs a fraction of a checkpoint's space.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

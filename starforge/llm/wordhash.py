@@ -63,9 +63,10 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     """The column's UTF-8 bytes and the n + 1 offsets of its texts; NULL is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string())
+    kind = pa.large_binary() if pa.types.is_binary(column.type) else pa.large_string()
+    column = column.cast(kind)
     if column.null_count:
-        column = pc.fill_null(column, "")
+        column = pc.fill_null(column, pa.scalar(b"", kind) if kind == pa.large_binary() else "")
     if len(column) == 0:
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
