@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, contamination, outliers, pagetext, quality, repeats, shards, toxicity, training
+from starforge.llm import bpe, contamination, jaccard, outliers, pagetext, quality, repeats, shards, toxicity, training
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.remove_repeats(docs)
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
                       "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return jaccard.similarity_classes(_table(spark, folder, "documents").select("doc_id", "text"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.llm.arrow import changed_schema, map_batches, replace_columns
+from starforge.llm.keyfilter import KeyFilter
 from starforge.llm.stored import stored
 from starforge.llm.wordhash import Block, blocks, mix, span_hash, text_bytes
 
@@ -37,8 +38,6 @@ CORE = 128
 STEPS = (16, 1)
 #: bytes hashed at a time, chosen to stay in the processor's cache
 _BLOCK = 250_000
-#: 64-bit words of a filter that is sent to every executor; its size never changes
-FILTER_WORDS = 1 << 19
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -95,25 +94,6 @@ def _rank_groups(length: int):
     return run
 
 
-class Filter:
-    """A fixed-size set of fingerprints that may hold too many, never too few."""
-
-    def __init__(self, keys: DataFrame, column: str):
-        word = F.pmod(F.col(column), F.lit(FILTER_WORDS))
-        bit = F.expr(f"shiftleft(1L, cast(pmod(shiftright({column}, 32), 64) as int))")
-        rows = keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-        self.words = np.zeros(FILTER_WORDS, np.int64)
-        self.words[rows.column("word").to_numpy()] = rows.column("bits").to_numpy()
-
-    def __contains__(self, key) -> bool:
-        return bool(self.among(np.array([key]))[0])
-
-    def among(self, keys: np.ndarray) -> np.ndarray:
-        keys = keys.view(np.int64)
-        bits = self.words[np.mod(keys, FILTER_WORDS)].view(np.uint64)
-        return (bits >> np.mod(keys >> 32, 64).astype(np.uint64)) & np.uint64(1) == 1
-
-
 def _find_groups(length: int, shared):
     """Window groups that may be repeated, with their bytes if their windows may have to be told apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +168,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     pairs = stored(_counted(map_batches(texts, _rank_groups(length), f"{_PAIR}, doc long, first int"), "doc", "first"),
                    "repeat-pairs")
     apart = stored(_apart(pairs), "repeat-cores")
-    shared = sc.broadcast((Filter(pairs.where("n > 1"), "hull"), Filter(apart, "core")))
+    shared = sc.broadcast((KeyFilter(pairs.where("n > 1"), "hull"), KeyFilter(apart, "core")))
     found = stored(map_batches(texts, _find_groups(length, shared),
                                f"{_PAIR}, doc long, first int, last int, anchor int, bytes binary"), "repeat-groups")
     span = ["doc", F.col("low"), (F.col("high") + length).alias("high")]
