@@ -6,7 +6,7 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 1. Each set is dealt into a few more parts than two similar sets can differ in
    shingles, so similar sets have at least one part in common. Only sets that
    share a part with a different set go on; equal sets count as one.
-2. Each of these is compared with the leader of every part it shares. Linked
+2. Each of these is compared with two leaders of every part it shares. Linked
    sets form the first groups, so a large family of near copies becomes one
    group without comparing its members with each other.
 3. The token-group matrix holds the union of the shingles of each group. It
@@ -35,7 +35,7 @@ from starforge.session import pin
 #: least similarity in percent, and ratio between the set sizes that bound a size class
 PERCENT, CLASS_RATIO = 90, 1.5
 #: columns of the token-group matrix, a power of two
-COLUMNS = 1 << 16
+COLUMNS = 1 << 14
 _BLOCK = 500_000
 
 
@@ -140,7 +140,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = []
         for x, y in zip(batch.column("x_shingles"), batch.column("y_shingles")):
             x, y = _unpack(x.as_py()), _unpack(y.as_py())
-            common = len(np.intersect1d(x, y))
+            common = len(np.intersect1d(x, y, assume_unique=True))
             keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
         yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
@@ -186,17 +186,27 @@ def _union_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(bits.view(np.int64))], names=["label", "word", "bits"])
 
 
+def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of the matrix for each group, a byte for every eight columns."""
+    for batch in batches:
+        rows = []
+        for cells in batch.column("cells"):
+            row = np.zeros(COLUMNS >> 6, "<i8")
+            row[cells.values.field("word").to_numpy()] = cells.values.field("bits").to_numpy()
+            rows.append(row.tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], names=["label", "union"])
+
+
 def _qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Queries that may share enough shingles with a member of the group."""
     for batch in batches:
         keep = []
         for packed, union in zip(batch.column("shingles"), batch.column("union")):
-            row = np.zeros(COLUMNS >> 6, np.uint64)
-            for cell in union.as_py():
-                row[cell["word"]] = np.int64(cell["bits"]).view(np.uint64)
-            column = _unpack(packed.as_py()) % np.uint64(COLUMNS)
-            shared = ((row[column >> np.uint64(6)] >> (column & np.uint64(63))) & np.uint64(1)).sum()
-            keep.append(100 * int(shared) >= PERCENT * len(column))  # a similar set shares that much of either
+            row, shingles = np.frombuffer(union.as_buffer(), np.uint8), np.frombuffer(packed.as_buffer(), np.uint8)
+            low, high = shingles[4::5], shingles[3::5].astype(np.int64)  # the last two bytes name the column
+            column = (high << 8 | low) & (COLUMNS - 1)
+            shared = int(((row[column >> 3] >> (column & 7).astype(np.uint8)) & 1).sum())
+            keep.append(100 * shared >= PERCENT * len(column))  # similar sets share that much of either
         yield batch.select(["x", "label"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -211,7 +221,8 @@ def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame)
     members = mixed.select("set", "label").distinct().join(sets, "set")
     matrix = map_batches(members.select("label", "shingles"), _union_bits, "label long, word int, bits long").groupBy(
         "label", "word").agg(F.bit_or("bits").alias("bits")).groupBy("label").agg(
-        F.collect_list(F.struct("word", "bits")).alias("union"))  # at most COLUMNS / 64 cells
+        F.collect_list(F.struct("word", "bits")).alias("cells"))  # at most COLUMNS / 64 cells
+    matrix = pin(map_batches(matrix, _matrix_rows, "label long, union binary"))
     bounded = queries.join(matrix, "label").join(sets.select(F.col("set").alias("x"), "shingles"), "x")
     opened = pin(map_batches(bounded.select("x", "label", "shingles", "union"), _qualifying, "x long, label long"))
     pairs = opened.join(mixed.select("part", F.col("set").alias("x")), "x").join(
@@ -231,7 +242,7 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     texts = docs.select(F.col(key).alias("row"), F.col(text).alias("text"))
     parts = map_batches(texts.select("text"), _part_rows, "part long, set long").groupBy("part").agg(
         F.min("set").alias("leader"), F.max("set").alias("other")).where("leader <> other")
-    parts = stored(parts.select("part", "leader"), "jaccard-parts")
+    parts = stored(parts, "jaccard-parts")
     shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(parts, "part"))
     row_type = texts.schema["row"].dataType.simpleString()
     rows = stored(map_batches(texts, _set_rows(shared), f"row {row_type}, n_shingles long, set long, "
@@ -241,7 +252,8 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     sets = stored(rows.where("shingles is not null").join(members.select("set").distinct(), "set", "left_semi")
                   .groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n_shingles").alias("size")),
                   "jaccard-sets")
-    links = _links(members.where("set <> leader").select(F.col("set").alias("x"), F.col("leader").alias("y")).distinct(), sets)
+    stars = members.select(F.col("set").alias("x"), F.explode(F.array("leader", "other")).alias("y")).where("x <> y")
+    links = _links(stars.distinct(), sets)
     between = _links_between_groups(members.select("part", "set"), sets, components(links))
     labels = components(links.union(between))
     named = rows.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row")).join(
@@ -250,3 +262,14 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     found = rows.where("n_shingles > 0").select("row", "n_shingles", "set").join(named, "set")
     return found.select(F.col("row").alias(key), "n_shingles", "component_id").unionByName(
         rows.where("n_shingles = 0").select(F.col("row").alias(key), "n_shingles", F.col("row").alias("component_id")))
+
+
+def keep_one_of_each_class(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: one row of each class stays, with its own columns.
+
+    Documents without words link with nothing and stay; of equal rows one stays.
+    """
+    docs_with_key = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    classes = similarity_classes(docs_with_key.select("_row", text), text, "_row")
+    first = classes.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return docs_with_key.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

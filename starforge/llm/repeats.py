@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,3 +235,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
         *others, text, "ranges")
     return map_batches(joined, _cut(text), changed_schema(
         docs.schema, text, kept=T.BinaryType(), n_removed=T.LongType(), n_spans=T.LongType()))
+
+
+def whole_characters(kept: str = "kept") -> Column:
+    """Kept bytes as text; a character that a cut went through is left out."""
+    return F.regexp_replace(F.make_valid_utf8(F.col(kept).cast("string")), "\ufffd+", "")

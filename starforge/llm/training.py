@@ -34,17 +34,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, t
 
 
 def score_texts(docs: DataFrame, model, scores: Callable[[object, Block], np.ndarray], text: str = "text",
-                score: str = "score") -> DataFrame:
-    """Replace each text by the score that the broadcast ``model`` gives it."""
+                score: str = "score", keep_text: bool = False) -> DataFrame:
+    """Replace each text by the score that the broadcast ``model`` gives it, or add the score to it."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    dropped = None if keep_text else text
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [scores(shared.value, block) for block in blocks(batch.column(text))]
             values = np.concatenate(found or [np.empty(0)]).astype(np.float64)
-            yield replace_columns(batch, text, {score: pa.array(values)})
+            yield replace_columns(batch, dropped, {score: pa.array(values)})
     docs = docs.drop(score)
-    return map_batches(docs, run, changed_schema(docs.schema, text, **{score: T.DoubleType()}))
+    return map_batches(docs, run, changed_schema(docs.schema, dropped, **{score: T.DoubleType()}))
 
 
 def fold(key: str | Column, folds: int) -> Column:
