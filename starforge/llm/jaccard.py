@@ -33,10 +33,10 @@ from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash, w
 from starforge.session import pin
 
 #: least similarity in percent, and ratio between the set sizes that bound a size class
-PERCENT, CLASS_RATIO = 90, 1.5
+PERCENT, CLASS_RATIO = 90, 1.25
 #: columns of the token-group matrix, a power of two
 COLUMNS = 1 << 14
-_BLOCK = 500_000
+_BLOCK = 300_000
 
 
 def block_sets(block: Block, words: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -57,28 +57,51 @@ def block_sets(block: Block, words: int = 3) -> tuple[np.ndarray, np.ndarray]:
     return shingles[new], owners[new]
 
 
+def _dealt(shingles: np.ndarray, owners: np.ndarray, parts: np.ndarray, tags: np.ndarray,
+           seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Deal each set into its number of parts: keys of the filled parts and their texts, texts and numbers of the empty ones."""
+    base = np.cumsum(parts) - parts
+    chosen = parts[owners] > 0
+    shingles, owners = mix(shingles[chosen] + np.uint64(seed)), owners[chosen]
+    place = base[owners] + (shingles % parts[owners].astype(np.uint64)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    total = np.concatenate([[np.uint64(0)], np.cumsum(shingles[order], dtype=np.uint64)])
+    counts = np.bincount(place, minlength=int(parts.sum()))
+    sums = np.diff(np.concatenate([[np.uint64(0)], total[np.cumsum(counts)]]))
+    of = np.repeat(np.arange(len(parts)), parts)
+    number = np.arange(len(of)) - base[of]
+    filled = counts > 0
+    tag = mix((number + 1_000_003 * tags[of] + seed).astype(np.uint64))
+    return mix(sums + tag)[filled], of[filled], of[~filled], number[~filled]
+
+
 def part_keys(shingles: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of each set, of which similar sets have one in common, and their texts."""
+    """Keys of the parts of each set, of which similar sets have one in common, and their texts.
+
+    Chance leaves some parts empty, and two sets may agree on an empty part only.
+    So sets with an empty part are dealt a second time, differently; what is
+    empty both times gives a key of both places.
+    """
     sizes = np.bincount(owners, minlength=texts)
     own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
     keys, of = [], []
     for up in (0, 1):
         level = own + up
-        top = CLASS_RATIO ** (level + 1)
         used = (sizes > 0) & ((up == 0) | (sizes * 100 / PERCENT + 1 >= CLASS_RATIO ** level))
         # sets x, y differ in at most (|x| + |y|) (100 - p) / (100 + p) shingles
-        parts = np.floor(2 * top * (100 - PERCENT) / (100 + PERCENT) + 1e-9).astype(np.int64) + 1
+        parts = np.floor(2 * CLASS_RATIO ** (level + 1) * (100 - PERCENT) / (100 + PERCENT) + 1e-9).astype(np.int64) + 1
         parts[~used] = 0
-        base = np.cumsum(parts) - parts
-        chosen = used[owners]
-        place = base[owners[chosen]] + (shingles[chosen] % parts[owners[chosen]].astype(np.uint64)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles[chosen][order] + np.uint64(7)), dtype=np.uint64)])
-        ends = np.cumsum(np.bincount(place, minlength=int(parts.sum())))
-        sums = np.diff(np.concatenate([[np.uint64(0)], total[ends]]))
-        owner = np.repeat(np.arange(texts), parts)
-        keys.append(mix(sums + mix((np.arange(len(owner)) - base[owner] + 1000003 * level[owner]).astype(np.uint64))))
-        of.append(owner)
+        first, first_of, empty_of, empty = _dealt(shingles, owners, parts, level, 1)
+        again = np.where(np.bincount(empty_of, minlength=texts) > 0, parts, 0)
+        second, second_of, twice_of, twice = _dealt(shingles, owners, again, level, 2)
+        keys += [first, second]
+        of += [first_of, second_of]
+        begins, counts = np.searchsorted(empty_of, twice_of), np.bincount(empty_of, minlength=texts)[twice_of]
+        pair = np.repeat(np.arange(len(twice)), counts)
+        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        places = empty[begins[pair] + inner] * 1_000_003 + twice[pair]
+        keys.append(mix(mix(places.astype(np.uint64)) + level[twice_of[pair]].astype(np.uint64)))
+        of.append(twice_of[pair])
     return np.concatenate(keys), np.concatenate(of)
 
 
