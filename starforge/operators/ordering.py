@@ -103,10 +103,11 @@ def group_count(df: DataFrame, keys: Sequence[str], name: str = "group_rows") ->
     """Write each key's row count on its rows, using an aggregate and a join.
 
     A window would put a hot key into one task; the aggregate combines on the
-    map side and the join back is a null-safe equi-join.
+    map side and the join back is an equi-join. A row with a NULL in its key
+    gets NULL.
     """
     counts = df.groupBy(*[F.col(k).alias(f"__g_{k}") for k in keys]).agg(F.count(F.lit(1)).alias(name))
-    cond = [F.col(k).eqNullSafe(F.col(f"__g_{k}")) for k in keys]
+    cond = [F.col(k) == F.col(f"__g_{k}") for k in keys]
     return df.join(counts, cond, "left").drop(*[f"__g_{k}" for k in keys])
 
 

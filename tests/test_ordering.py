@@ -67,11 +67,11 @@ def test_first_seen_and_duplicate_flag(spark):
     assert flags == {1: False, 3: True, 2: False, 9: True, 4: False}
 
 
-def test_group_count_counts_null_key_as_a_group(spark):
+def test_group_count_gives_a_null_key_no_count(spark):
     rows = [("a", 1, 0.0), ("a", 2, 0.0), (None, 3, 0.0), (None, 4, 0.0), (None, 5, 0.0)]
     df = spark.createDataFrame(rows, "k string, line_no bigint, v double")
     got = {r["line_no"]: r["group_rows"] for r in group_count(df, ["k"]).collect()}
-    assert got == {1: 2, 2: 2, 3: 3, 4: 3, 5: 3}
+    assert got == {1: 2, 2: 2, 3: None, 4: None, 5: None}
 
 
 def test_head_tail(spark):
