@@ -6,10 +6,14 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 1. Each set is dealt into a few more parts than two similar sets can differ in
    shingles, so similar sets have at least one part in common. Only sets that
    share a part with a different set go on; equal sets count as one.
-2. Each of these is compared with two leaders of every part it shares. Linked
-   sets form the first groups, so a large family of near copies becomes one
-   group without comparing its members with each other.
-3. The token-group matrix holds the union of the shingles of each group. It
+2. Shingles that no other of these sets has use up some of the differences that
+   a link allows. What is left is the set's room. Two sets can only link if their
+   rooms add up to 0 or more, so a set drops out of parts where none has enough.
+3. Each set is compared with two leaders of every part it shares, one of them the
+   set with the most room. Edited copies of one text that link with any other copy
+   mostly link with that one, so a large family becomes one group without comparing
+   its members with each other.
+4. The token-group matrix holds the union of the shingles of each group. It
    bounds how many shingles a set outside can share with any member. Only where
    that reaches the needed overlap is the group opened and its members that
    share a part with the set are compared.
@@ -157,6 +161,28 @@ def _unpack(packed: bytes) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, packed in zip(batch.column("set"), batch.column("shingles")):
+            shingles = _unpack(packed.as_py()).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), name.as_py())), pa.array(shingles)],
+                                             names=["set", "shingle"])
+
+
+def _with_room(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each part that can link with another one there, their ``room`` and the part's ``centre``.
+
+    Sets x and y link when (100 + p) * differences <= (100 - p) * (|x| + |y|). Each
+    set's own shingles are differences from every other set.
+    """
+    own = map_batches(sets.select("set", "shingles"), _single_shingles, "set long, shingle long").groupBy("shingle").agg(
+        F.min("set").alias("set"), F.count("*").alias("sets")).where("sets = 1").groupBy("set").agg(F.count("*").alias("own"))
+    room = (100 - PERCENT) * F.col("size") - (100 + PERCENT) * F.coalesce("own", F.lit(0))
+    placed = pin(members.join(sets.select("set", "size").join(own, "set", "left").select("set", room.alias("room")), "set"))
+    centres = placed.groupBy("part").agg(F.max("room").alias("most"), F.max_by("set", "room").alias("centre"))
+    return pin(placed.join(centres, "part").where("room + most >= 0").drop("most"))
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets are similar enough."""
     for batch in batches:
@@ -221,35 +247,41 @@ def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Queries that may share enough shingles with a member of the group."""
+    """Queries that may share enough shingles with a member of the group, and the room that this member needs."""
     for batch in batches:
-        keep = []
-        for packed, union in zip(batch.column("shingles"), batch.column("union")):
+        keep, needed = [], []
+        for packed, union, room in zip(batch.column("shingles"), batch.column("union"), batch.column("room")):
             row, shingles = np.frombuffer(union.as_buffer(), np.uint8), np.frombuffer(packed.as_buffer(), np.uint8)
             low, high = shingles[4::5], shingles[3::5].astype(np.int64)  # the last two bytes name the column
             column = (high << 8 | low) & (COLUMNS - 1)
             shared = int(((row[column >> 3] >> (column & 7).astype(np.uint8)) & 1).sum())
-            keep.append(100 * shared >= PERCENT * len(column))  # similar sets share that much of either
-        yield batch.select(["x", "label"]).filter(pa.array(keep, pa.bool_()))
+            missing = len(column) - shared  # from every member, which differ by their own shingles as well
+            needed.append((100 + PERCENT) * missing - (100 - PERCENT) * len(column))
+            keep.append(100 * shared >= PERCENT * len(column) and room.as_py() >= needed[-1])
+        yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("label"), pa.array(needed, pa.int64())],
+                                         names=["x", "label", "needed"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Links between sets of different groups, opening only groups whose token union allows one."""
     placed = pin(parts.join(labels, parts["set"] == labels["node"], "left").select(
-        "part", "set", F.coalesce("label", "set").alias("label")))
+        "part", "set", "room", F.coalesce("label", "set").alias("label")))
     groups = placed.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b").select("part")
     mixed = pin(placed.join(groups, "part", "left_semi"))
-    queries = mixed.select("part", F.col("set").alias("x"), F.col("label").alias("own")).join(
-        mixed.select("part", "label").distinct(), "part").where("own > label").select("x", "label").distinct()
+    queries = mixed.select("part", F.col("set").alias("x"), F.col("label").alias("own"), F.col("room").alias("x_room")).join(
+        mixed.groupBy("part", "label").agg(F.max("room").alias("room")), "part").where(
+        "own > label and x_room + room >= 0").groupBy("x", "label").agg(F.max("room").alias("room"))
     members = mixed.select("set", "label").distinct().join(sets, "set")
     matrix = map_batches(members.select("label", "shingles"), _union_bits, "label long, word int, bits long").groupBy(
         "label", "word").agg(F.bit_or("bits").alias("bits")).groupBy("label").agg(
         F.collect_list(F.struct("word", "bits")).alias("cells"))  # at most COLUMNS / 64 cells
     matrix = pin(map_batches(matrix, _matrix_rows, "label long, union binary"))
     bounded = queries.join(matrix, "label").join(sets.select(F.col("set").alias("x"), "shingles"), "x")
-    opened = pin(map_batches(bounded.select("x", "label", "shingles", "union"), _qualifying, "x long, label long"))
+    opened = pin(map_batches(bounded.select("x", "label", "room", "shingles", "union"), _qualifying,
+                             "x long, label long, needed long"))
     pairs = opened.join(mixed.select("part", F.col("set").alias("x")), "x").join(
-        mixed.select("part", "label", F.col("set").alias("y")), ["part", "label"]).select("x", "y").distinct()
+        mixed.select("part", "label", "room", F.col("set").alias("y")), ["part", "label"]).where(
+        "room >= needed").select("x", "y").distinct()
     return _links(pairs, sets)
 
 
@@ -275,9 +307,10 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     sets = stored(rows.where("shingles is not null").join(members.select("set").distinct(), "set", "left_semi")
                   .groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n_shingles").alias("size")),
                   "jaccard-sets")
-    stars = members.select(F.col("set").alias("x"), F.explode(F.array("leader", "other")).alias("y")).where("x <> y")
+    members = _with_room(members.select("part", "set", "leader"), sets)
+    stars = members.select(F.col("set").alias("x"), F.explode(F.array("leader", "centre")).alias("y")).where("x <> y")
     links = _links(stars.distinct(), sets)
-    between = _links_between_groups(members.select("part", "set"), sets, components(links))
+    between = _links_between_groups(members.select("part", "set", "room"), sets, components(links))
     labels = components(links.union(between))
     named = rows.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row")).join(
         labels.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("label", "set").alias("label"), "row")
