@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -47,7 +47,7 @@ def _order_facts(b: ShopBuild, sellers: DataFrame) -> DataFrame:
     purchase, estimate = F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date")
     return facts.select(
         "order_key", "order_status", purchase.alias("purchase"), "order_delivered_customer_date",
-        F.coalesce("state", F.lit("?")).alias("state"),
+        F.coalesce(F.upper(F.trim("state")), F.lit("?")).alias("state"),
         days_between(estimate, purchase).alias("promised_days"),
         F.hour(purchase).cast("double").alias("hour"), F.dayofweek(purchase).cast("double").alias("weekday"),
         F.month(purchase).cast("double").alias("month"),
@@ -66,7 +66,17 @@ def _sellers_per_order(b: ShopBuild, raw_items: DataFrame) -> DataFrame:
 
 PURCHASE_FEATURES = ("promised_days", "hour", "weekday", "month", "n_payments", "max_installments", "paid",
                      "uses_voucher", "uses_boleto", "units", "products", "item_value", "freight", "weight",
-                     "photos", "description", "sellers", "not_approved")
+                     "photos", "description", "sellers")
+
+
+def state_pipeline(features: list[str], trees: Estimator) -> Pipeline:
+    """``trees`` over numeric features and the state, one column for each state, so any number of them fits."""
+    return Pipeline(stages=[
+        StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCol="state_ix", outputCol="state_is"),
+        VectorAssembler(inputCols=[*features, "state_is"], outputCol="features"),
+        trees.setFeaturesCol("features").setLabelCol("label"),
+    ])
 
 
 def low_review_frame(b: ShopBuild, raw_items: DataFrame, seed: int = 7) -> DataFrame:
@@ -88,13 +98,8 @@ def low_review_frame(b: ShopBuild, raw_items: DataFrame, seed: int = 7) -> DataF
     reviews = b.first_reviews.where(F.col("order_key").isNotNull()).select(
         "order_key", F.when(F.col("review_score").isin(1, 2), 1.0).otherwise(0.0).alias("label"))
     data = facts.join(reviews, "order_key", "inner")
-    features = list(PURCHASE_FEATURES) + ["undelivered", "delivery_days", "days_late", "not_delivered_status",
-                                          "state_ix"]
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=features, outputCol="features"),
-        GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, maxBins=64, seed=seed),
-    ])
+    pipeline = state_pipeline([*PURCHASE_FEATURES, "not_approved", "undelivered", "delivery_days", "days_late",
+                               "not_delivered_status"], GBTClassifier(maxIter=30, maxDepth=4, seed=seed))
     train = data.where(F.col("purchase") < F.lit(SPLIT_DATE))
     score = data.where(F.col("purchase") >= F.lit(SPLIT_DATE))
     model = pipeline.fit(train)
@@ -123,11 +128,7 @@ def delivery_days_frame(b: ShopBuild, raw_items: DataFrame, seed: int = 11) -> D
     train = facts.where(delivered.isNotNull() & (label >= 0)).withColumn("label", label)
     open_orders = facts.where(delivered.isNull() & ~F.coalesce(F.col("order_status").isin(*OPEN_EXCLUDED),
                                                                  F.lit(False)))
-    pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="state", outputCol="state_ix", handleInvalid="keep"),
-        VectorAssembler(inputCols=list(PURCHASE_FEATURES) + ["state_ix"], outputCol="features"),
-        GBTRegressor(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, maxBins=64, seed=seed),
-    ])
+    pipeline = state_pipeline([*PURCHASE_FEATURES], GBTRegressor(maxIter=30, maxDepth=5, seed=seed))
     model = pipeline.fit(train)
     return model.transform(open_orders).select(
         "order_key", "promised_days", F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_days"))

@@ -53,50 +53,42 @@ def landed_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # per-day counts, late rows included -----------------------------------------
 
-# Rows may arrive up to 60 days after their purchase day; the extra month
-# covers ordinary rows that are themselves a little out of order. State is
-# one row per open day, so the margin costs a few dozen rows.
-LATENESS = "90 days"
+def _days_dir(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/orders-by-day"
 
 
-def event_time(ntz_col: str) -> F.Column:
-    """A TIMESTAMP whose UTC wall clock equals the zone-less timestamp, for watermarks and windows."""
-    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                                F.col(ntz_col)))
-
-
-def _count_batch(log_dir: str):
+def _count_batch(out_dir: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(log_dir)
+        spark = batch.sparkSession
+        arrived = keep_first(batch.where("order_purchase_timestamp is not null"), ["order_id"], "line_no").select(
+            F.to_date("order_purchase_timestamp").alias("purchase_date"), "order_id", "order_status", "line_no")
+        arrived.hint("rebalance", "purchase_date").write.mode("append").partitionBy("purchase_date").parquet(
+            _days_dir(out_dir))
+        # calendar days: a few thousand at most
+        days = [r[0] for r in batch.select(F.to_date("order_purchase_timestamp")).distinct().collect() if r[0]]
+        seen = spark.read.schema("order_id string, order_status string, line_no bigint, purchase_date date").parquet(
+            _days_dir(out_dir)).where(F.col("purchase_date").isin(days))
+        counts = keep_first(seen, ["purchase_date", "order_id"], "line_no").groupBy("purchase_date").agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("order_status") == "delivered").alias("delivered"),
+            F.count_if(F.col("order_status") == "canceled").alias("canceled"))
+        counts.withColumn("epoch", F.lit(epoch_id).cast("long")).write.mode("append").parquet(
+            f"{out_dir.rstrip('/')}/log")
     return write
 
 
 def start_daily_order_counts(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                              available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep per-day order, delivered and canceled counts current as rows arrive.
+    """Keep per-day order, delivered and canceled counts current as rows arrive, however late.
 
-    A one-day event-time window with a 90-day watermark: a row up to 60
-    days late still updates its day; state for older days is dropped. A
-    re-delivered order inside the watermark is counted once. Each
-    micro-batch appends the updated days to a log.
-
-    The de-duplication state holds the order ids of the last 90 days; at
-    large volume run it on the RocksDB state store
-    (``spark.sql.streaming.stateStore.providerClass``) so it lives on disk
-    rather than on the executor heap.
+    Arrived orders are kept by purchase day. Each micro-batch counts the days
+    it touches again, from all their orders, and appends those days to a log.
+    So a row updates its day whenever it comes, a re-delivered order counts
+    once, and the stream holds no state. Orders without a purchase time belong
+    to no day.
     """
     stream = order_stream(spark, source_dir, max_files_per_trigger)
-    ts = stream.withColumn("event_time", event_time("order_purchase_timestamp"))
-    counts = (ts.withWatermark("event_time", LATENESS)
-              .dropDuplicatesWithinWatermark(["order_id"])
-              .groupBy(F.window("event_time", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("orders"),
-                   F.count_if(F.col("order_status") == "delivered").alias("delivered"),
-                   F.count_if(F.col("order_status") == "canceled").alias("canceled")))
-    day = F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int"))
-    out = counts.select(day.alias("purchase_date"), "orders", "delivered", "canceled")
-    writer = (out.writeStream.outputMode("update").foreachBatch(_count_batch(f"{out_dir.rstrip('/')}/log"))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.foreachBatch(_count_batch(out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starforge.plans import models
@@ -23,7 +25,16 @@ def test_low_review_classifier_auc(spark):
     assert auc >= 0.62, auc
 
 
-def test_delivery_regressor_beats_the_promise_on_delivered_orders(spark):
+def test_any_number_of_states_can_be_fitted(spark):
+    data = spark.range(400).select(F.format_string("S%d", F.col("id") % 100).alias("state"),
+                                   (F.col("id") % 7).cast("double").alias("units"),
+                                   (F.col("id") % 100 == 3).cast("double").alias("label"))
+    for trees in (GBTClassifier(maxIter=2), GBTRegressor(maxIter=2)):
+        scored = models.state_pipeline(["units"], trees).fit(data).transform(data)
+        assert scored.where((F.col("prediction") > 0.5) != (F.col("label") == 1)).count() == 0
+
+
+def test_delivery_regressor_scores_every_open_order(spark):
     b = ShopBuild.read(spark, data_dir("sf0.01"))
     out = models.delivery_days_regressor(spark, data_dir("sf0.01"))
     open_orders = b.trusted_orders.where(F.col("order_delivered_customer_date").isNull()

@@ -55,6 +55,18 @@ def test_daily_counts_equal_batch_counts(spark, scratch):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_daily_counts_include_orders_that_arrive_a_year_late(spark, scratch):
+    orders = read_raw_table(spark, data_dir("odd"), "shop_orders").where("order_purchase_timestamp is not null")
+    old = F.col("order_purchase_timestamp") < F.lit("2017-09-01").cast("timestamp_ntz")
+    for name, part in (("a", orders.where(~old)), ("b", orders.where(old))):
+        part.coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        S.start_daily_order_counts(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    expected = orders.dropDuplicates(["order_id"]).groupBy(F.to_date("order_purchase_timestamp").alias("day")).count()
+    got = S.daily_order_counts(spark, f"{scratch}/out").select(F.col("purchase_date").alias("day"), "orders")
+    assert orders.where(old).count() > 0
+    assert sorted(got.collect()) == sorted(expected.collect())
+
+
 def test_incremental_upsert_equals_full_build(spark, scratch):
     b = ShopBuild.read(spark, data_dir("odd"))
     orders = read_raw_table(spark, data_dir("odd"), "shop_orders")
