@@ -15,8 +15,11 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
    its members with each other.
 4. The token-group matrix holds the union of the shingles of each group. It
    bounds how many shingles a set outside can share with any member. Only where
-   that reaches the needed overlap is the group opened and its members that
-   share a part with the set are compared.
+   that reaches the needed overlap is the group opened.
+5. Of an opened group, a set meets the members that depart from their common leader
+   in the same way. At least one of two linked sets of different groups doesn't link
+   with the leader, so the two must share some of their differences from it, and
+   the rarest of those are enough to find them.
 
 Documents are returned with the class they belong to, not as pairs.
 """
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.arrow import map_batches
@@ -247,25 +250,62 @@ def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Queries that may share enough shingles with a member of the group, and the room that this member needs."""
+    """Queries that may share enough shingles with a member of the group."""
     for batch in batches:
-        keep, needed = [], []
+        keep = []
         for packed, union, room in zip(batch.column("shingles"), batch.column("union"), batch.column("room")):
             row, shingles = np.frombuffer(union.as_buffer(), np.uint8), np.frombuffer(packed.as_buffer(), np.uint8)
             low, high = shingles[4::5], shingles[3::5].astype(np.int64)  # the last two bytes name the column
             column = (high << 8 | low) & (COLUMNS - 1)
             shared = int(((row[column >> 3] >> (column & 7).astype(np.uint8)) & 1).sum())
             missing = len(column) - shared  # from every member, which differ by their own shingles as well
-            needed.append((100 + PERCENT) * missing - (100 - PERCENT) * len(column))
-            keep.append(100 * shared >= PERCENT * len(column) and room.as_py() >= needed[-1])
-        yield pa.RecordBatch.from_arrays([batch.column("x"), batch.column("label"), pa.array(needed, pa.int64())],
-                                         names=["x", "label", "needed"]).filter(pa.array(keep, pa.bool_()))
+            keep.append(100 * shared >= PERCENT * len(column) and
+                        room.as_py() >= (100 + PERCENT) * missing - (100 - PERCENT) * len(column))
+        yield batch.select(["x", "label"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that only one of a set and its centre has.
+
+    ``far`` tells that the two don't link. Any set that links with a far one of
+    another group shares a difference with it among its own first ``enough``, in
+    whatever order, as long as it is the same for all sets.
+    """
+    for batch in batches:
+        for i, (packed, centre) in enumerate(zip(batch.column("shingles"), batch.column("centre_shingles"))):
+            own, common = _unpack(packed.as_py()), _unpack(centre.as_py())
+            differences = np.setxor1d(own, common, assume_unique=True).view(np.int64)
+            n = len(differences)
+            far = (100 + PERCENT) * n > (100 - PERCENT) * (len(own) + len(common))
+            shared = ((100 + PERCENT) * n - (100 - PERCENT) * (len(own) - len(common))) // (2 * (100 + PERCENT)) + 1
+            same = [pa.array([batch.column(name)[i].as_py()] * n, pa.int64()) for name in ("set", "label", "centre")]
+            yield pa.RecordBatch.from_arrays(
+                [*same, pa.array(differences), pa.array(np.full(n, far)), pa.array(np.full(n, n - shared + 1))],
+                names=["set", "label", "centre", "shingle", "far", "enough"])
+
+
+def _alike(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (x, y) of sets of different groups that may link, by their differences from a common centre."""
+    shingles = sets.select("set", "shingles")
+    centres = shingles.select(F.col("set").alias("centre"), F.col("shingles").alias("centre_shingles"))
+    differences = pin(map_batches(placed.join(shingles, "set").join(centres, "centre"), _differences,
+                                  "set long, label long, centre long, shingle long, far boolean, enough long"))
+    holders = differences.groupBy("centre", "shingle").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("centre", "set").orderBy("holders", "shingle")
+    ranked = pin(differences.join(holders, ["centre", "shingle"]).withColumn("rank", F.row_number().over(rarest))
+                 .where("holders > 1 and (far or rank <= enough)"))
+    x = ranked.where("far").select("centre", "shingle", F.col("set").alias("x"), F.col("label").alias("x_label"))
+    y = ranked.where("rank <= enough").select("centre", "shingle", F.col("set").alias("y"), F.col("label").alias("y_label"))
+    higher = F.col("x_label") > F.col("y_label")
+    return x.join(y, ["centre", "shingle"]).where("x_label <> y_label").select(
+        F.when(higher, F.col("x")).otherwise(F.col("y")).alias("x"), F.when(higher, F.col("y")).otherwise(F.col("x")).alias("y"),
+        F.least("x_label", "y_label").alias("label")).distinct()
 
 
 def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
     """Links between sets of different groups, opening only groups whose token union allows one."""
     placed = pin(parts.join(labels, parts["set"] == labels["node"], "left").select(
-        "part", "set", "room", F.coalesce("label", "set").alias("label")))
+        "part", "set", "centre", "room", F.coalesce("label", "set").alias("label")))
     groups = placed.groupBy("part").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b").select("part")
     mixed = pin(placed.join(groups, "part", "left_semi"))
     queries = mixed.select("part", F.col("set").alias("x"), F.col("label").alias("own"), F.col("room").alias("x_room")).join(
@@ -277,12 +317,12 @@ def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame)
         F.collect_list(F.struct("word", "bits")).alias("cells"))  # at most COLUMNS / 64 cells
     matrix = pin(map_batches(matrix, _matrix_rows, "label long, union binary"))
     bounded = queries.join(matrix, "label").join(sets.select(F.col("set").alias("x"), "shingles"), "x")
-    opened = pin(map_batches(bounded.select("x", "label", "room", "shingles", "union"), _qualifying,
-                             "x long, label long, needed long"))
-    pairs = opened.join(mixed.select("part", F.col("set").alias("x")), "x").join(
-        mixed.select("part", "label", "room", F.col("set").alias("y")), ["part", "label"]).where(
-        "room >= needed").select("x", "y").distinct()
-    return _links(pairs, sets)
+    opened = pin(map_batches(bounded.select("x", "label", "room", "shingles", "union"), _qualifying, "x long, label long"))
+    met = mixed.select("set", "label", "centre").distinct()
+    met = met.join(opened.select("label").distinct(), "label", "left_semi").unionByName(
+        met.join(opened.select(F.col("x").alias("set")).distinct(), "set", "left_semi")).distinct()
+    pairs = _alike(met, sets).join(opened, ["x", "label"], "left_semi")
+    return _links(pairs.select("x", "y"), sets)
 
 
 def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -310,7 +350,7 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
     members = _with_room(members.select("part", "set", "leader"), sets)
     stars = members.select(F.col("set").alias("x"), F.explode(F.array("leader", "centre")).alias("y")).where("x <> y")
     links = _links(stars.distinct(), sets)
-    between = _links_between_groups(members.select("part", "set", "room"), sets, components(links))
+    between = _links_between_groups(members.select("part", "set", "centre", "room"), sets, components(links))
     labels = components(links.union(between))
     named = rows.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row")).join(
         labels.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("label", "set").alias("label"), "row")
