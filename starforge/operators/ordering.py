@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from starforge.session import checkpoint_root
+from starforge.session import stored
 
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -23,50 +22,59 @@ def _cols(cols: str | Column | Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _in_blocks(df: DataFrame, order_by, partitions: int | None) -> DataFrame:
+    """The rows written once in sorted blocks: ``__block`` numbers them in order, ``__place`` the rows of each."""
+    order = _cols(order_by)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    block = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(block.cast("long"), _PARTITION_BITS)
+    return stored(ranged.sortWithinPartitions(*order).select("*", block.alias("__block"), place.alias("__place")), "numbered")
+
+
+def _block_starts(blocks: DataFrame, size: Column, start: int) -> Column:
+    """The first number of each row's block, when every block takes ``size`` numbers."""
+    sizes = dict(blocks.groupBy("__block").agg(size).collect())  # one row for each block
+    starts, running = [], start
+    for block in range(max(sizes, default=0) + 1):
+        starts.append(running)
+        running += sizes.get(block, 0)
+    # one text literal, folded to a constant array once, however many blocks there are
+    return F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), F.col("__block"))
+
+
 def sequence_key(df: DataFrame, order_by, name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` without gaps in ``order_by`` order.
 
     A global ``row_number`` would pull every row into one task. Instead the
     rows are range-partitioned on the full ordering (so even one hot leading
     value is split by the later columns), sorted within each partition and
-    written once as a reliable checkpoint, which fixes the partitions for
-    good and cuts the lineage. A small job then counts rows per partition;
-    each row's key is the running count of the partitions before its own
-    plus its position inside it. Rows that tie on every ordering column get
-    consecutive keys in an unspecified order, so callers order by columns
-    that make such rows identical.
+    written once as Parquet with their block and place, which fixes both for
+    good and cuts the lineage. A small job then counts rows per block; each
+    row's key is the running count of the blocks before its own plus its
+    place. Later steps read only the columns they use. Rows that tie on every
+    ordering column get consecutive keys in an unspecified order, so callers
+    order by columns that make such rows identical.
 
     Sampling balances the range partitions, and adaptive execution may merge
     small ones but never splits a large one, so ``partitions`` (default:
     ``spark.sql.shuffle.partitions``) should be about the input size over
     the wanted partition size, e.g. 1 TB / 256 MB = 4,000.
     """
-    order = _cols(order_by)
-    checkpoint_root(df.sparkSession)
-    ranged = (df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order))
-    ranged = ranged.sortWithinPartitions(*order)
-    # keep the sorted partitions in memory while the checkpoint is written,
-    # so the write reads them instead of sorting a second time
-    ranged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pinned = ranged.checkpoint(eager=True)
-    finally:
-        ranged.unpersist()
-    n_parts = pinned.rdd.getNumPartitions()
-    sizes = dict(pinned.groupBy(F.spark_partition_id().alias("p")).count().collect()) if n_parts > 1 else {}
-    offsets, running = [], start
-    for p in range(n_parts):
-        offsets.append(running)
-        running += sizes.get(p, 0)
-    pid = F.spark_partition_id()
-    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), _PARTITION_BITS)
-    if n_parts <= 1:
-        key = (position + F.lit(start)).cast("long")
-    else:
-        # one text literal, folded to a constant array once, however many partitions there are
-        base = F.split(F.lit(",".join(str(o) for o in offsets)), ",").cast("array<bigint>")
-        key = (F.get(base, pid) + position).cast("long")
-    return pinned.select(key.alias(name), *[F.col(c) for c in pinned.columns])
+    blocks = _in_blocks(df, order_by, partitions)
+    key = _block_starts(blocks, F.count(F.lit(1)), start) + F.col("__place")
+    return blocks.select(key.alias(name), *[F.col(c) for c in df.columns])
+
+
+def reserve_keys(df: DataFrame, order_by, count: str, name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
+    """Give each row the first of as many consecutive keys as its ``count`` column says, in ``order_by`` order.
+
+    For rows that are about to fan out: their copies can then be numbered
+    without gaps from their own rank, so the larger table is never sorted.
+    """
+    blocks = _in_blocks(df, order_by, partitions)
+    before = F.sum(count).over(Window.partitionBy("__block").orderBy("__place")) - F.col(count)
+    first = _block_starts(blocks, F.sum(count), start) + before
+    return blocks.select(first.alias(name), *[F.col(c) for c in df.columns])
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by) -> DataFrame:

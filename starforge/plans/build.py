@@ -159,11 +159,14 @@ class ShopBuild:
 
     @cached_property
     def dim_payment_type(self) -> DataFrame:
-        return R.first_seen_dimension(self.trusted_payments, ["payment_type"], "payment_type_key")
+        # every payment row reaches the trusted table, so the raw one holds the same labels
+        rows = T.clean_label(self.raw.payments, "payment_type") if self.raw else self.trusted_payments
+        return R.first_seen_dimension(rows, ["payment_type"], "payment_type_key")
 
     @cached_property
     def dim_order_status(self) -> DataFrame:
-        return R.first_seen_dimension(self.trusted_orders, ["order_status"], "status_key", ["status"])
+        rows = T.clean_label(self.raw.orders, "order_status") if self.raw else self.trusted_orders
+        return R.first_seen_dimension(rows, ["order_status"], "status_key", ["status"])
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -208,18 +211,22 @@ class ShopBuild:
                                      self.lookup_dates, self.lookup_times)
 
     @cached_property
-    def fact_grain(self) -> DataFrame:
-        return R.fact_grain(self.keyed_orders, self.keyed_payments, self.keyed_items, self.first_reviews)
+    def fact_sizes(self) -> DataFrame:
+        return R.fact_sizes(self.keyed_orders, self.keyed_payments, self.keyed_items, self.first_reviews)
+
+    @cached_property
+    def fact_orders_with_grain(self) -> DataFrame:
+        return R.fact_orders_table(self.fact_sizes, self.keyed_payments, self.keyed_items, keep_grain=True)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return R.fact_orders_table(self.fact_grain)
+        return self.fact_orders_with_grain.drop("order_key", "payment_id")
 
     @cached_property
     def fact_orders_wide(self) -> DataFrame:
-        grain = R.fact_grain(self.keyed_orders, self.keyed_payments, self.keyed_items, self.first_reviews,
+        sizes = R.fact_sizes(self.keyed_orders, self.keyed_payments, self.keyed_items, self.first_reviews,
                              self.reviews_for_fact)
-        return R.fact_orders_table(grain, wide=True)
+        return R.fact_orders_table(sizes, self.keyed_payments, self.keyed_items, wide=True)
 
     def core_star(self) -> dict[str, DataFrame]:
         return {"dim_customer": self.dim_customer, "dim_order_status": self.dim_order_status,

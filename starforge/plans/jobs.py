@@ -141,19 +141,20 @@ def warehouse_table_create(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     Each table is created empty with its declared column types, then the
     core star built from ``raw_dir`` is loaded by column name (dimensions
-    first). A table whose values do not fit its declared types is left
-    empty and marked ``rejected``. Returns each created column with its
+    first). The whole star is checked before that: if a table breaks its
+    types or keys, it is marked ``rejected`` and all tables stay empty, so no
+    fact points to missing rows. Returns each created column with its
     declared and Spark types, and its table's row count after the load.
     """
     database = f"warehouse_{uuid.uuid4().hex[:12]}"
     columns = W.create_catalog_tables(spark, scratch_dir(spark, "tables"), database=database)
-    star = core_star_of(spark, raw_dir)
+    star = {name: W.delete_quotes(df) for name, df in core_star_of(spark, raw_dir).items()}
     rejected = set()
-    for spec in W.CORE_STAR:
-        try:
-            W.load_table(spark, star[spec.name], f"{database}.{spec.name}", spec)
-        except W.LoadRejected:
-            rejected.add(spec.name)
+    if W.validate(star).has_violations():
+        rejected = {name for name, bad in W.row_violations(star).items() if bad.first()[0]}
+    else:
+        for spec in W.CORE_STAR:
+            W.load_table(spark, star[spec.name], f"{database}.{spec.name}", spec, remove_quotes=False)
     counts = spark.createDataFrame(
         [(s.name, spark.table(f"{database}.{s.name}").count(), s.name in rejected) for s in W.CORE_STAR],
         "table_name string, rows bigint, rejected boolean")

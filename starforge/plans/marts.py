@@ -159,28 +159,21 @@ def paid_by_type_and_status(spark: SparkSession, raw_dir: str) -> DataFrame:
     return paid_by_type_and_status_frame(ShopBuild.open(spark, raw_dir))
 
 
-def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per fact order: fact rows and summed payments against the true payment total.
+def fanout_report(fact: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
+    """Per order of the fact (with its grain kept): fact rows and summed payments against the true payment total."""
+    counted = fact.groupBy("order_key").agg(F.count(F.lit(1)).alias("fact_rows"),
+                                            F.sum("payment_value").cast(MONEY).alias("fact_payment_sum"))
+    paid = payments.groupBy("order_key").agg(F.sum("payment_value").cast(MONEY).alias("paid_total"))
+    value = items.groupBy("order_key").agg(F.sum(F.col("price") * F.col("quantity")).cast(MONEY).alias("item_value"))
+    inflation = F.when(F.col("paid_total") != 0, F.col("fact_payment_sum").cast("double") / F.col("paid_total").cast("double"))
+    return counted.join(paid, "order_key", "left").join(value, "order_key", "left").select(
+        "order_key", "fact_rows", "fact_payment_sum", "paid_total", "item_value", inflation.alias("inflation"))
 
-    The fact holds every (payment, item) pair of a qualifying order, so per
-    order it has ``payments x items`` rows and its payment sum is the paid
-    total times the item count. Both follow from one-row-per-order
-    aggregates of payments and items, so the audit never materializes the
-    pairs; orders without a payment or an item are absent, as in the fact.
-    """
+
+def fanout_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The double counting of payments in the order fact, measured on the fact's own rows."""
     b = ShopBuild.open(spark, raw_dir)
-    orders = R.qualifying_orders(b.trusted_orders.select("order_key", "customer_key"), b.first_reviews)
-    pay = (b.payments_by_order.where(F.col("order_key").isNotNull()).groupBy("order_key")
-           .agg(F.count(F.lit(1)).alias("n_pay"), F.sum("payment_value").cast(MONEY).alias("paid_total")))
-    items = (b.trusted_items.where(F.col("order_key").isNotNull()).groupBy("order_key")
-             .agg(F.count(F.lit(1)).alias("n_items"),
-                  F.sum(F.col("price") * F.col("quantity")).cast(MONEY).alias("item_value")))
-    j = orders.select("order_key").join(pay, "order_key", "inner").join(items, "order_key", "inner")
-    fact_sum = (F.col("paid_total") * F.col("n_items")).cast(MONEY)
-    inflation = F.when(F.col("paid_total") == 0, F.lit(None).cast("double")).otherwise(
-        fact_sum.cast("double") / F.col("paid_total").cast("double"))
-    return j.select("order_key", (F.col("n_pay") * F.col("n_items")).alias("fact_rows"),
-                    fact_sum.alias("fact_payment_sum"), "paid_total", "item_value", inflation.alias("inflation"))
+    return fanout_report(b.fact_orders_with_grain, b.payments_by_order, b.trusted_items)
 
 
 def publish_text_cleanup(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -198,8 +191,7 @@ def orphan_items(spark: SparkSession, raw_dir: str) -> DataFrame:
     for c in PRODUCT_SIZES:
         measured = measured & F.col(c).isNotNull()
     status = products.groupBy("product_id").agg(F.max(measured).alias("measured"))
-    dropped = items.join(status.where("measured"), "product_id", "left_anti")
-    labelled = dropped.join(status, "product_id", "left")
+    labelled = items.join(status, "product_id", "left").where("measured is null or not measured")
     reason = F.when(F.col("measured").isNull(), F.lit("unknown")).otherwise(F.lit("removed"))
     return (labelled.groupBy("line_no", "order_id", "product_id", reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("rows")))

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from starforge.functions.temporal import second_of_day, sentinel
 from starforge.operators.keys import broadcast_if_small
-from starforge.operators.ordering import first_seen, sequence_key, stack_columns
+from starforge.operators.ordering import first_seen, reserve_keys, sequence_key, stack_columns
 
 ORDER_TIMES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                "order_delivered_customer_date", "order_estimated_delivery_date")
@@ -78,7 +78,7 @@ def timestamp_first_positions(orders: DataFrame, reviews: DataFrame, items: Data
 
 
 def numbered_timestamps(firsts: DataFrame) -> DataFrame:
-    """Distinct timestamps numbered 0.. in time-stack order (checkpointed by ``sequence_key``)."""
+    """Distinct timestamps numbered 0.. in time-stack order (written by ``sequence_key``)."""
     return sequence_key(firsts, ["time_pos"], "n", start=0)
 
 
@@ -231,28 +231,43 @@ FACT_WIDE_EXTRA = ("carrier_date_key", "carrier_time_key", "delivered_date_key",
                    "review_answered_time_key")
 
 
-def fact_grain(keyed_orders: DataFrame, keyed_payments: DataFrame, keyed_items: DataFrame,
+def fact_sizes(keyed_orders: DataFrame, keyed_payments: DataFrame, keyed_items: DataFrame,
                reviews: DataFrame, keyed_reviews: DataFrame | None = None) -> DataFrame:
-    """Fact rows before numbering: payments x items of each qualifying order.
+    """Qualifying orders that have payments and items, with the number of their items and fact rows.
 
-    Keeps ``order_key``, ``payment_id`` and the item's ``line_no`` (the
-    grain). The semi join shrinks the orders before the fan-out; both inner
-    joins are on ``order_key``, so the second reuses the first one's
-    partitioning. With ``keyed_reviews`` the wide columns are added too.
+    With ``keyed_reviews`` each order carries its review's columns as well;
+    that inner join already leaves only reviewed orders.
     """
-    orders = qualifying_orders(keyed_orders, reviews)
-    if keyed_reviews is not None:
-        orders = orders.join(keyed_reviews.drop("review_id"), "order_key", "inner")
-    pay = keyed_payments.where(F.col("order_key").isNotNull())
-    items = keyed_items.where(F.col("order_key").isNotNull()).withColumnRenamed("line_no", "item_line_no")
-    return orders.join(pay, "order_key", "inner").join(items, "order_key", "inner")
-
-
-def fact_orders_table(grain: DataFrame, wide: bool = False) -> DataFrame:
-    """Number the fact rows 1.. by (order, payment, item row) and select the model's columns."""
-    keyed = sequence_key(grain, ["order_key", "payment_id", "item_line_no"], "fact_key")
-    cols = ["fact_key", *FACT_CORE, *(FACT_WIDE_EXTRA if wide else ())]
-    return keyed.select(*cols)
+    if keyed_reviews is None:
+        orders = qualifying_orders(keyed_orders, reviews)
+    else:
+        orders = keyed_orders.where(F.col("customer_key").isNotNull()).join(keyed_reviews.drop("review_id"), "order_key")
+    payments = keyed_payments.groupBy("order_key").agg(F.count(F.lit(1)).alias("order_payments"))
+    items = keyed_items.groupBy("order_key").agg(F.count(F.lit(1)).alias("order_items"))
+    return orders.join(payments, "order_key").join(items, "order_key").withColumn(
+        "fact_rows", F.col("order_payments") * F.col("order_items"))
+
+
+def fact_orders_table(sizes: DataFrame, keyed_payments: DataFrame, keyed_items: DataFrame, wide: bool = False,
+                      keep_grain: bool = False) -> DataFrame:
+    """The fact: payments x items of each order, numbered 1.. by (order, payment, item row).
+
+    Keys are reserved on one row per order and follow from the ranks of the
+    payment and the item, so the fan-out itself is never sorted. Both joins are
+    on ``order_key`` and share one partitioning. ``keep_grain`` adds
+    ``order_key`` and ``payment_id``, with which a reader can undo the fan-out.
+    """
+    orders = reserve_keys(sizes, ["order_key"], "fact_rows", "first_key")
+
+    def ranked(df: DataFrame, order: str, name: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("order_key").orderBy(order)) - 1
+        return df.where(F.col("order_key").isNotNull()).withColumn(name, rank)
+
+    rows = (orders.join(ranked(keyed_payments, "payment_id", "payment_rank"), "order_key")
+            .join(ranked(keyed_items, "line_no", "item_rank"), "order_key"))
+    key = F.col("first_key") + F.col("payment_rank") * F.col("order_items") + F.col("item_rank")
+    return rows.select(key.alias("fact_key"), *FACT_CORE, *(FACT_WIDE_EXTRA if wide else ()),
+                       *(("order_key", "payment_id") if keep_grain else ()))
 
 
 def public_dim_date(dim: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Raw extracts to the trusted layer: cleaned, deduplicated, integer-keyed.
 
 Each function takes DataFrames and returns a lazy DataFrame, except that
-gapless keys are fixed by a checkpoint (see ``sequence_key``) and natural
+gapless keys are fixed by a written table (see ``sequence_key``) and natural
 keys are checked for repeats before they are used to re-key another table.
 Every table keeps ``line_no``, so later steps can still tell which row came
 first.
@@ -56,6 +56,11 @@ def customer_crosswalk_table(customers: DataFrame, persons_df: DataFrame) -> Dat
                          (F.col("line_no") == F.col("first_line_no")).alias("is_first"))
 
 
+def clean_label(df: DataFrame, column: str) -> DataFrame:
+    """The rows with texts that stand for a missing label set to NULL."""
+    return df.withColumn(column, null_if_token(column))
+
+
 def trusted_orders_table(orders: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Every order, numbered in extract order, pointing at its person key."""
     look = crosswalk.select("customer_id", "customer_key")
@@ -77,7 +82,7 @@ def payments_by_order(payments: DataFrame, orders_look: DataFrame) -> DataFrame:
     Steps that only need extract order (the fact, the type dimension) use
     ``line_no`` and skip the numbering.
     """
-    staged = remap_key(payments.withColumn("payment_type", null_if_token("payment_type")), orders_look,
+    staged = remap_key(clean_label(payments, "payment_type"), orders_look,
                        [("order_id", "order_id")], ["order_key"], null_safe=False)
     return staged.select("order_key", "payment_sequential", "payment_type", "payment_installments",
                          "payment_value", "line_no")

@@ -81,3 +81,13 @@ def pin(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """Write a table as Parquet to shared storage and return it as read back.
+
+    Cuts the lineage like ``pin``, but later steps read only the columns they need.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.plans import marts
 from starforge.plans.build import ShopBuild
 from starforge.sources.raw import RawTables, raw_schema
 from starforge.sources import warehouse as W
@@ -152,3 +153,15 @@ def test_published_customer_text_loses_quotes(build, spark, scratch):
     assert all(r["violations"] == 0 for r in result.values())
     cities = {r["customer_key"]: r["city"] for r in W.read_published(spark, scratch)["dim_customer"].collect()}
     assert cities[2] == "santa barbara doeste"
+
+
+def test_fanout_report_reads_the_fact_itself(build):
+    fact = build.fact_orders_with_grain
+    def report(rows):
+        return {r["order_key"]: (r["fact_rows"], r["fact_payment_sum"], r["paid_total"], r["item_value"], r["inflation"])
+                for r in marts.fanout_report(rows, build.payments_by_order, build.trusted_items).collect()}
+    whole = {1: (4, D("114.00"), D("57.00"), D("50.00"), 2.0), 2: (1, D("33.00"), D("33.00"), D("30.00"), 1.0),
+             3: (1, D("12.00"), D("12.00"), D("10.00"), 1.0)}
+    assert report(fact) == whole
+    # the key 1 stands for the first payment of 40.00 and the first item
+    assert report(fact.where("fact_key <> 1")) == whole | {1: (3, D("74.00"), D("57.00"), D("50.00"), 74 / 57)}

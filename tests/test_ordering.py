@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from starforge.operators.ordering import (duplicate_flag, first_seen, group_count, head_tail, keep_first,
-                                          sequence_key, stack_columns)
+                                          reserve_keys, sequence_key, stack_columns)
 
 
 def _frame(spark, rows, parts):
@@ -42,6 +42,19 @@ def test_sequence_key_start_and_composite_order(spark):
     assert [(r["key"], r["line_no"], r["v"]) for r in got] == [(0, 1, 2.0), (1, 1, 0.5), (2, 2, 1.0), (3, 5, 0.0)]
 
 
+def test_reserved_keys_leave_room_for_each_rows_copies(spark):
+    draw = random.Random(8)
+    rows = [(i, draw.randrange(0, 5)) for i in range(400)]
+    expected, following = {}, 1
+    for i, copies in rows:
+        expected[i], following = following, following + copies
+    for parts in (1, 3, 17):
+        df = spark.createDataFrame(rows, "line_no bigint, copies bigint").repartition(parts)
+        got = reserve_keys(df, ["line_no"], "copies", "first", partitions=parts)
+        assert {r["line_no"]: r["first"] for r in got.collect()} == expected
+    assert reserve_keys(df.limit(0), ["line_no"], "copies", "first").count() == 0
+
+
 def test_sequence_key_on_empty_input(spark):
     df = spark.createDataFrame([], "k string, line_no bigint")
     assert sequence_key(df, ["line_no"], "key").count() == 0

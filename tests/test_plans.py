@@ -31,10 +31,14 @@ def test_star_plans(build, name):
 
 
 def test_fact_grain_puts_semi_joins_before_the_fan_out(build):
-    plan = _plan(build.fact_grain)
+    plan = _plan(build.fact_sizes)
     assert "LeftSemi" in plan
 
 
+def test_the_fan_out_is_numbered_without_sorting_it_as_a_whole(build):
+    assert "rangepartitioning" not in _plan(build.fact_orders)
+
+
 def test_marts_stay_in_the_jvm(spark):
     for fn in (marts.monthly_orders, marts.category_revenue, marts.delivery_delay_by_state):
         plan = _plan(fn(spark, data_dir("sf0.001")))
