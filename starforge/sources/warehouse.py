@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
 
@@ -265,14 +267,23 @@ def load_table(spark: SparkSession, df: DataFrame, table: str, spec: TableSpec,
     spec.conform(src).select(*target_cols).write.insertInto(table)
 
 
+def _jdbc_table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
+    """Whether the database can describe the table; a database out of reach makes the later write fail."""
+    try:
+        spark.read.jdbc(url, table, properties=properties)
+    except (Py4JJavaError, PySparkException):
+        return False
+    return True
+
+
 def publish_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str, properties: dict | None = None,
                  mode: str = "errorifexists", specs=CORE_STAR, batch_size: int = 10_000,
                  remove_quotes: bool = True) -> DataFrame:
     """Validate, then write the star to a relational database over JDBC, dimensions first.
 
     Tables are created with the declared column types; rows go in batches
-    of ``batch_size``, each task writing its own partition. Existing tables
-    make the write fail unless ``mode`` is ``overwrite``. The database
+    of ``batch_size``, each task writing its own partition. If any of the
+    tables exists, nothing is written unless ``mode`` allows it. The database
     commits per partition, so unlike the file publish this target is not
     atomic across tables; validation before any write is the safeguard.
     """
@@ -282,12 +293,17 @@ def publish_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str, pr
         counts = row_violations(checked, specs)
         rows = [(s.name, int(counts[s.name].collect()[0][0]), 0) for s in specs]
         return spark.createDataFrame(rows, "table_name string, violations bigint, published_rows bigint")
+    if mode in ("error", "errorifexists"):
+        present = [s.name for s in specs if _jdbc_table_exists(spark, url, s.name, props)]
+        if present:
+            raise FileExistsError(f"the database already has {', '.join(present)}; nothing was written")
     order = [s for s in specs if s.foreign_keys() == []] + [s for s in specs if s.foreign_keys()]
     for s in order:
         (s.conform(checked[s.name]).write.mode(mode)
          .option("createTableColumnTypes", s.jdbc_column_types())
          .option("batchsize", str(batch_size))
          .jdbc(url, s.name, properties=props))
-    counts = {s.name: spark.read.jdbc(url, s.name, properties=props).count() for s in specs}
+    counts = {s.name: int(spark.read.jdbc(url, f"(SELECT count(*) AS n FROM {s.name}) counted", properties=props).first()[0])
+              for s in specs}
     rows = [(s.name, 0, counts[s.name]) for s in specs]
     return spark.createDataFrame(rows, "table_name string, violations bigint, published_rows bigint")

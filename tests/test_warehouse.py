@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.plans import jobs
 from starforge.plans.build import ShopBuild
 from starforge.sources import warehouse as W
 from starforge.sources.layers import read_manifest
@@ -91,3 +92,19 @@ def test_jdbc_publish_with_a_violation_writes_nothing(spark, star):
     assert result["dim_customer"] == (1, 0) and all(p == 0 for _, p in result.values())
     with pytest.raises(Exception):
         spark.read.jdbc(url, "dim_date", properties=props).count()
+
+
+def test_jdbc_publish_beside_an_existing_table_writes_nothing(spark, star):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.range(3).write.jdbc(url, "fact_orders", properties=props)
+    with pytest.raises(FileExistsError, match="fact_orders"):
+        W.publish_jdbc(spark, star, url, props)
+    with pytest.raises(Exception):
+        spark.read.jdbc(url, "dim_customer", properties=props)
+
+
+def test_catalog_tables_are_filled_as_a_whole_or_stay_empty(spark):
+    filled = jobs.warehouse_table_create(spark, data_dir("sf0.001")).select("table_name", "rows", "rejected").distinct().collect()
+    assert len(filled) == 7
+    assert all(r["rows"] == 0 for r in filled) if any(r["rejected"] for r in filled) else all(r["rows"] > 0 for r in filled)
