@@ -35,9 +35,8 @@ from pyspark.sql import functions as F
 
 from starforge.llm.arrow import map_batches
 from starforge.llm.keyfilter import KeyFilter
-from starforge.llm.stored import stored
 from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash, windows
-from starforge.session import pin
+from starforge.session import pin, stored
 
 #: least similarity in percent, and ratio between the set sizes that bound a size class
 PERCENT, CLASS_RATIO = 90, 1.25
