@@ -8,6 +8,7 @@ tables with the same keys.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -23,6 +24,8 @@ CORE_TABLES = ("dim_date", "dim_time", "dim_customer", "dim_order_status", "dim_
 
 COUNTS_SCHEMA = "table_name string, row_count bigint"
 
+log = logging.getLogger(__name__)
+
 
 def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame([(k, int(v)) for k, v in counts.items()], COUNTS_SCHEMA)
@@ -165,7 +168,7 @@ def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load dim_customer into a new empty catalog table by column name; the table read back.
 
     A rejected load (a value too long or a key beyond INTEGER) loads
-    nothing, so the result is then empty.
+    nothing, so the result is then empty; the log names the columns.
     """
     spec = W.SPECS["dim_customer"]
     database = f"warehouse_{uuid.uuid4().hex[:12]}"
@@ -176,7 +179,8 @@ def warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     dim = ShopBuild.read(spark, raw_dir).dim_customer
     try:
         W.load_table(spark, dim, table, spec)
-    except W.LoadRejected:
+    except W.LoadRejected as reason:
+        log.warning("%s", reason)
         return spark.table(table).limit(0)
     return spark.table(table).select(F.col("customer_key").cast("int"), "zip_prefix", "city", "state")
 
