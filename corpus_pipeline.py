@@ -23,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    return jaccard.keep_one_of_each_class(docs)
+    """One document of each class of near-duplicates: those that share four fifths of their five-word shingles."""
+    return jaccard.keep_one_of_each_class(docs, words=5, percent=80)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

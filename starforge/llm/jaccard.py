@@ -1,7 +1,7 @@
 """Similarity join of documents on word n-grams, with a token-group matrix.
 
-Two documents link when the Jaccard similarity of their shingle sets reaches
-``PERCENT``. The join is exact and never compares all pairs:
+Two documents link when the Jaccard similarity of their shingle sets reaches a
+given percentage. The join is exact and never compares all pairs:
 
 1. Each set is dealt into a few more parts than two similar sets can differ in
    shingles, so similar sets have at least one part in common. Only sets that
@@ -38,14 +38,16 @@ from starforge.llm.keyfilter import KeyFilter
 from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash, windows
 from starforge.session import pin, stored
 
-#: least similarity in percent, and ratio between the set sizes that bound a size class
-PERCENT, CLASS_RATIO = 90, 1.25
+#: words in a shingle and least similarity in percent, unless a caller gives others
+WORDS, PERCENT = 3, 90
+#: least ratio between the set sizes that bound a size class
+CLASS_RATIO = 1.25
 #: columns of the token-group matrix, a power of two
 COLUMNS = 1 << 14
 _BLOCK = 300_000
 
 
-def block_sets(block: Block, words: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def block_sets(block: Block, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word shingles of each text, sorted by text and value, and their texts."""
     starts, ends = block.spans(ASCII_SPACE)
     rows, hashes = block.row_of(starts), span_hash(block.prefix_hash(), starts, ends)
@@ -81,25 +83,33 @@ def _dealt(shingles: np.ndarray, owners: np.ndarray, parts: np.ndarray, tags: np
     return mix(sums + tag)[filled], of[filled], of[~filled], number[~filled]
 
 
-def part_keys(shingles: np.ndarray, owners: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(shingles: np.ndarray, owners: np.ndarray, texts: int, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the parts of each set, of which similar sets have one in common, and their texts.
 
-    Chance leaves some parts empty, and two sets may agree on an empty part only.
-    So sets with an empty part are dealt a second time, differently; what is
+    Chance leaves some parts empty. A set that fills more parts than it can differ
+    in from a similar one shares a filled part with it. The few other sets are dealt
+    a second time, differently; if that leaves too many parts empty again, what is
     empty both times gives a key of both places.
     """
     sizes = np.bincount(owners, minlength=texts)
-    own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
+    ratio = max(CLASS_RATIO, 100 / percent)  # so that similar sets are at most one class apart
+    own = np.floor(np.log(np.maximum(sizes, 1)) / np.log(ratio) + 1e-9).astype(np.int64)
     keys, of = [], []
     for up in (0, 1):
         level = own + up
-        used = (sizes > 0) & ((up == 0) | (sizes * 100 / PERCENT + 1 >= CLASS_RATIO ** level))
+        largest = ratio ** (level + 1)
+        used = (sizes > 0) & ((up == 0) | (sizes * 100 / percent + 1 >= ratio ** level))
         # sets x, y differ in at most (|x| + |y|) (100 - p) / (100 + p) shingles
-        parts = np.floor(2 * CLASS_RATIO ** (level + 1) * (100 - PERCENT) / (100 + PERCENT) + 1e-9).astype(np.int64) + 1
+        share = (100 - percent) / (100 + percent)
+        differ = np.floor((sizes + np.minimum(sizes * 100 / percent, largest)) * share + 1e-9).astype(np.int64)
+        spare = 6 * largest * share * np.exp(-1 / (2 * share))  # three times the parts that stay empty on average
+        parts = np.floor(2 * largest * share + 1e-9).astype(np.int64) + 1 + np.rint(spare).astype(np.int64)
         parts[~used] = 0
         first, first_of, empty_of, empty = _dealt(shingles, owners, parts, level, 1)
-        again = np.where(np.bincount(empty_of, minlength=texts) > 0, parts, 0)
-        second, second_of, twice_of, twice = _dealt(shingles, owners, again, level, 2)
+        few = parts - np.bincount(empty_of, minlength=texts) <= differ
+        second, second_of, twice_of, twice = _dealt(shingles, owners, np.where(few, parts, 0), level, 2)
+        few &= parts - np.bincount(twice_of, minlength=texts) <= differ
+        twice_of, twice = twice_of[few[twice_of]], twice[few[twice_of]]
         keys += [first, second]
         of += [first_of, second_of]
         begins, counts = np.searchsorted(empty_of, twice_of), np.bincount(empty_of, minlength=texts)[twice_of]
@@ -118,24 +128,26 @@ def _set_ids(shingles: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray
     return mix(np.diff(np.concatenate([[np.uint64(0)], total[ends]])) + np.uint64(1)).view(np.int64)
 
 
-def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch.column("text"), _BLOCK, lower=True):
-            shingles, owners = block_sets(block)
-            keys, of = part_keys(shingles, owners, block.rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(_set_ids(shingles, owners, block.rows)[of])], names=["part", "set"])
+def _part_rows(words: int, percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column("text"), _BLOCK, lower=True):
+                shingles, owners = block_sets(block, words)
+                keys, of = part_keys(shingles, owners, block.rows, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(_set_ids(shingles, owners, block.rows)[of])], names=["part", "set"])
+    return run
 
 
-def _set_rows(shared):
+def _set_rows(shared, words: int, percent: int):
     """Every document's set; with its shingles and parts if another set may share a part."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = shared.value
         for batch in batches:
             for block in blocks(batch.column("text"), _BLOCK, lower=True):
-                shingles, owners = block_sets(block)
+                shingles, owners = block_sets(block, words)
                 sizes = np.bincount(owners, minlength=block.rows)
-                keys, of = part_keys(shingles, owners, block.rows)
+                keys, of = part_keys(shingles, owners, block.rows, percent)
                 hit = parts.among(keys)
                 keys, of = keys[hit].view(np.int64), of[hit]
                 ends = np.cumsum(sizes)
@@ -171,7 +183,7 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                              names=["set", "shingle"])
 
 
-def _with_room(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _with_room(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The members of each part that can link with another one there, their ``room`` and the part's ``centre``.
 
     Sets x and y link when (100 + p) * differences <= (100 - p) * (|x| + |y|). Each
@@ -179,31 +191,33 @@ def _with_room(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     own = map_batches(sets.select("set", "shingles"), _single_shingles, "set long, shingle long").groupBy("shingle").agg(
         F.min("set").alias("set"), F.count("*").alias("sets")).where("sets = 1").groupBy("set").agg(F.count("*").alias("own"))
-    room = (100 - PERCENT) * F.col("size") - (100 + PERCENT) * F.coalesce("own", F.lit(0))
+    room = (100 - percent) * F.col("size") - (100 + percent) * F.coalesce("own", F.lit(0))
     placed = pin(members.join(sets.select("set", "size").join(own, "set", "left").select("set", room.alias("room")), "set"))
     centres = placed.groupBy("part").agg(F.max("room").alias("most"), F.max_by("set", "room").alias("centre"))
     return pin(placed.join(centres, "part").where("room + most >= 0").drop("most"))
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(percent: int):
     """Pairs whose sets are similar enough."""
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("x_shingles"), batch.column("y_shingles")):
-            x, y = _unpack(x.as_py()), _unpack(y.as_py())
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
-        yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("x_shingles"), batch.column("y_shingles")):
+                x, y = _unpack(x.as_py()), _unpack(y.as_py())
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+    return run
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The similar ones among distinct pairs (x, y) of sets."""
     x = sets.select(F.col("set").alias("x"), F.col("shingles").alias("x_shingles"), F.col("size").alias("x_size"))
     y = sets.select(F.col("set").alias("y"), F.col("shingles").alias("y_shingles"), F.col("size").alias("y_size"))
     sized = (pairs.join(x.drop("x_shingles"), "x").join(y.drop("y_shingles"), "y")
-             .where(F.least("x_size", "y_size") * 100 >= F.greatest("x_size", "y_size") * PERCENT).select("x", "y"))
+             .where(F.least("x_size", "y_size") * 100 >= F.greatest("x_size", "y_size") * percent).select("x", "y"))
     return pin(map_batches(sized.join(x, "x").join(y, "y").select("x", "y", "x_shingles", "y_shingles"),
-                           _linked, "x long, y long"))
+                           _linked(percent), "x long, y long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -248,46 +262,50 @@ def _matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(rows, pa.binary())], names=["label", "union"])
 
 
-def _qualifying(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _qualifying(percent: int):
     """Queries that may share enough shingles with a member of the group."""
-    for batch in batches:
-        keep = []
-        for packed, union, room in zip(batch.column("shingles"), batch.column("union"), batch.column("room")):
-            row, shingles = np.frombuffer(union.as_buffer(), np.uint8), np.frombuffer(packed.as_buffer(), np.uint8)
-            low, high = shingles[4::5], shingles[3::5].astype(np.int64)  # the last two bytes name the column
-            column = (high << 8 | low) & (COLUMNS - 1)
-            shared = int(((row[column >> 3] >> (column & 7).astype(np.uint8)) & 1).sum())
-            missing = len(column) - shared  # from every member, which differ by their own shingles as well
-            keep.append(100 * shared >= PERCENT * len(column) and
-                        room.as_py() >= (100 + PERCENT) * missing - (100 - PERCENT) * len(column))
-        yield batch.select(["x", "label"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for packed, union, room in zip(batch.column("shingles"), batch.column("union"), batch.column("room")):
+                row, shingles = np.frombuffer(union.as_buffer(), np.uint8), np.frombuffer(packed.as_buffer(), np.uint8)
+                low, high = shingles[4::5], shingles[3::5].astype(np.int64)  # the last two bytes name the column
+                column = (high << 8 | low) & (COLUMNS - 1)
+                shared = int(((row[column >> 3] >> (column & 7).astype(np.uint8)) & 1).sum())
+                missing = len(column) - shared  # from every member, which differ by their own shingles as well
+                keep.append(100 * shared >= percent * len(column) and
+                            room.as_py() >= (100 + percent) * missing - (100 - percent) * len(column))
+            yield batch.select(["x", "label"]).filter(pa.array(keep, pa.bool_()))
+    return run
+
+
+def _differences(percent: int):
     """Shingles that only one of a set and its centre has.
 
     ``far`` tells that the two don't link. Any set that links with a far one of
     another group shares a difference with it among its own first ``enough``, in
     whatever order, as long as it is the same for all sets.
     """
-    for batch in batches:
-        for i, (packed, centre) in enumerate(zip(batch.column("shingles"), batch.column("centre_shingles"))):
-            own, common = _unpack(packed.as_py()), _unpack(centre.as_py())
-            differences = np.setxor1d(own, common, assume_unique=True).view(np.int64)
-            n = len(differences)
-            far = (100 + PERCENT) * n > (100 - PERCENT) * (len(own) + len(common))
-            shared = ((100 + PERCENT) * n - (100 - PERCENT) * (len(own) - len(common))) // (2 * (100 + PERCENT)) + 1
-            same = [pa.array([batch.column(name)[i].as_py()] * n, pa.int64()) for name in ("set", "label", "centre")]
-            yield pa.RecordBatch.from_arrays(
-                [*same, pa.array(differences), pa.array(np.full(n, far)), pa.array(np.full(n, n - shared + 1))],
-                names=["set", "label", "centre", "shingle", "far", "enough"])
-
-
-def _alike(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (packed, centre) in enumerate(zip(batch.column("shingles"), batch.column("centre_shingles"))):
+                own, common = _unpack(packed.as_py()), _unpack(centre.as_py())
+                differences = np.setxor1d(own, common, assume_unique=True).view(np.int64)
+                n = len(differences)
+                far = (100 + percent) * n > (100 - percent) * (len(own) + len(common))
+                shared = ((100 + percent) * n - (100 - percent) * (len(own) - len(common))) // (2 * (100 + percent)) + 1
+                same = [pa.array([batch.column(name)[i].as_py()] * n, pa.int64()) for name in ("set", "label", "centre")]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, pa.array(differences), pa.array(np.full(n, far)), pa.array(np.full(n, n - shared + 1))],
+                    names=["set", "label", "centre", "shingle", "far", "enough"])
+    return run
+
+
+def _alike(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (x, y) of sets of different groups that may link, by their differences from a common centre."""
     shingles = sets.select("set", "shingles")
     centres = shingles.select(F.col("set").alias("centre"), F.col("shingles").alias("centre_shingles"))
-    differences = pin(map_batches(placed.join(shingles, "set").join(centres, "centre"), _differences,
+    differences = pin(map_batches(placed.join(shingles, "set").join(centres, "centre"), _differences(percent),
                                   "set long, label long, centre long, shingle long, far boolean, enough long"))
     holders = differences.groupBy("centre", "shingle").agg(F.count("*").alias("holders"))
     rarest = Window.partitionBy("centre", "set").orderBy("holders", "shingle")
@@ -301,7 +319,7 @@ def _alike(placed: DataFrame, sets: DataFrame) -> DataFrame:
         F.least("x_label", "y_label").alias("label")).distinct()
 
 
-def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """Links between sets of different groups, opening only groups whose token union allows one."""
     placed = pin(parts.join(labels, parts["set"] == labels["node"], "left").select(
         "part", "set", "centre", "room", F.coalesce("label", "set").alias("label")))
@@ -316,40 +334,41 @@ def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame)
         F.collect_list(F.struct("word", "bits")).alias("cells"))  # at most COLUMNS / 64 cells
     matrix = pin(map_batches(matrix, _matrix_rows, "label long, union binary"))
     bounded = queries.join(matrix, "label").join(sets.select(F.col("set").alias("x"), "shingles"), "x")
-    opened = pin(map_batches(bounded.select("x", "label", "room", "shingles", "union"), _qualifying, "x long, label long"))
+    opened = pin(map_batches(bounded.select("x", "label", "room", "shingles", "union"), _qualifying(percent), "x long, label long"))
     met = mixed.select("set", "label", "centre").distinct()
     met = met.join(opened.select("label").distinct(), "label", "left_semi").unionByName(
         met.join(opened.select(F.col("x").alias("set")).distinct(), "set", "left_semi")).distinct()
-    pairs = _alike(met, sets).join(opened, ["x", "label"], "left_semi")
-    return _links(pairs.select("x", "y"), sets)
+    pairs = _alike(met, sets, percent).join(opened, ["x", "label"], "left_semi")
+    return _links(pairs.select("x", "y"), sets, percent)
 
 
-def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id", words: int = WORDS,
+                       percent: int = PERCENT) -> DataFrame:
     """Every document's set size (``n_shingles``) and class (``component_id``).
 
     A class holds the documents that reach each other over links; its id is the
-    smallest ``key`` in it. Shingles are three words in a row, with A-Z in lower
-    case; a text of one or two words is one shingle. Texts without words, and
-    NULL, link with nothing. Repeated rows belong to one class. Other columns of
+    smallest ``key`` in it. Documents link from a similarity of ``percent`` on.
+    Shingles are ``words`` words in a row, with A-Z in lower case; a text of fewer
+    words is one shingle. Texts without words, and NULL, link with nothing. Repeated rows belong to one class. Other columns of
     ``docs`` are ignored.
     """
     texts = docs.select(F.col(key).alias("row"), F.col(text).alias("text"))
-    parts = map_batches(texts.select("text"), _part_rows, "part long, set long").groupBy("part").agg(
+    parts = map_batches(texts.select("text"), _part_rows(words, percent), "part long, set long").groupBy("part").agg(
         F.min("set").alias("leader"), F.max("set").alias("other")).where("leader <> other")
     parts = stored(parts, "jaccard-parts")
     shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(parts, "part"))
     row_type = texts.schema["row"].dataType.simpleString()
-    rows = stored(map_batches(texts, _set_rows(shared), f"row {row_type}, n_shingles long, set long, "
+    rows = stored(map_batches(texts, _set_rows(shared, words, percent), f"row {row_type}, n_shingles long, set long, "
                               "shingles binary, parts array<long>"), "jaccard-rows")
     members = stored(rows.where("shingles is not null").select("set", F.explode("parts").alias("part")).distinct()
                      .join(parts, "part"), "jaccard-members")
     sets = stored(rows.where("shingles is not null").join(members.select("set").distinct(), "set", "left_semi")
                   .groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n_shingles").alias("size")),
                   "jaccard-sets")
-    members = _with_room(members.select("part", "set", "leader"), sets)
+    members = _with_room(members.select("part", "set", "leader"), sets, percent)
     stars = members.select(F.col("set").alias("x"), F.explode(F.array("leader", "centre")).alias("y")).where("x <> y")
-    links = _links(stars.distinct(), sets)
-    between = _links_between_groups(members.select("part", "set", "centre", "room"), sets, components(links))
+    links = _links(stars.distinct(), sets, percent)
+    between = _links_between_groups(members.select("part", "set", "centre", "room"), sets, components(links), percent)
     labels = components(links.union(between))
     named = rows.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row")).join(
         labels.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("label", "set").alias("label"), "row")
@@ -359,12 +378,12 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id")
         rows.where("n_shingles = 0").select(F.col("row").alias(key), "n_shingles", F.col("row").alias("component_id")))
 
 
-def keep_one_of_each_class(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_one_of_each_class(docs: DataFrame, text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: one row of each class stays, with its own columns.
 
     Documents without words link with nothing and stay; of equal rows one stays.
     """
     docs_with_key = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    classes = similarity_classes(docs_with_key.select("_row", text), text, "_row")
+    classes = similarity_classes(docs_with_key.select("_row", text), text, "_row", words, percent)
     first = classes.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
     return docs_with_key.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

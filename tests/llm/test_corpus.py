@@ -9,6 +9,7 @@ import pytest
 
 pytest.importorskip("starforge.llm")
 
+import corpus_pipeline
 from starforge.llm import (
     bpe, contamination, jaccard, outliers, pagetext, quality, repeats, shards, toxicity)
 
@@ -67,7 +68,8 @@ def test_similarity_classes_link_copies_and_leave_others(docs):
     assert all(found[i] == i for i in (0, 1, 2, 5, 9, 10, 11, 12))
 
 
-def test_similarity_classes_of_edited_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_similarity_classes_of_edited_copies_equal_brute_force(spark, size, percent):
     """Families without their original, whose members differ by about as much as a link allows."""
     draw, texts = random.Random(5), []
     for family, words in enumerate((70, 150, 400)):
@@ -77,19 +79,27 @@ def test_similarity_classes_of_edited_copies_equal_brute_force(spark):
             for _ in range(draw.randint(1, 2 + words // 50)):  # few new words, so edits are often shared
                 copy[draw.randrange(words)] = draw.choice(["new", "other", f"word{draw.randrange(50)}"])
             texts.append(" ".join(copy))
-    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (t.split() for t in texts)]
+    sets = [{tuple(w[i:i + size]) for i in range(len(w) - size + 1)} for w in (t.split() for t in texts)]
     label = list(range(len(sets)))
     for i in range(len(sets)):
         for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+            if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
-    found = jaccard.similarity_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = jaccard.similarity_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                       words=size, percent=percent)
     assert len(set(label)) > 10
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == {
         i: (len(sets[i]), label[i]) for i in range(len(sets))}
 
 
+def test_pipeline_drops_copies_with_a_sixth_added(spark):
+    text = prose(30, 300)
+    docs = spark.createDataFrame([(1, text), (2, text + " " + prose(31, 50)), (3, prose(32, 300))], "doc_id long, text string")
+    assert jaccard.keep_one_of_each_class(docs).count() == 3
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+
+
 def test_one_row_of_each_class_stays(docs):
     kept = jaccard.keep_one_of_each_class(docs)
     assert kept.columns == docs.columns
