@@ -15,6 +15,9 @@ aggregates, so a passage that a third of all documents share is no hot group.
 
 Ranks are 64-bit fingerprints instead of dense numbers; a verdict rests on a
 pair of them.
+
+Passages counted in words are found in the same way, with each text written as
+a string of word codes of equal size.
 """
 
 from __future__ import annotations
@@ -29,11 +32,13 @@ from pyspark.sql import types as T
 
 from starforge.llm.arrow import changed_schema, map_batches, replace_columns
 from starforge.llm.keyfilter import KeyFilter
-from starforge.llm.wordhash import Block, blocks, mix, span_hash, text_bytes
+from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash, text_bytes
 from starforge.session import stored
 
 LENGTH = 400
 CORE = 128
+#: bytes of a word's code
+CODE = 4
 #: windows in a group in the rounds after the first
 STEPS = (16, 1)
 #: bytes hashed at a time, chosen to stay in the processor's cache
@@ -51,16 +56,21 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
+def _core(length: int) -> int:
+    return min(CORE, length // 3)
+
+
 def window_groups(block: Block, length: int) -> tuple[np.ndarray, ...]:
     """First and last start of the windows that share an anchor, the anchor, and the prefix hash."""
     prefix = block.prefix_hash()
     size = len(block.data)
     if size < length:
         return (np.empty(0, np.int64),) * 3 + (prefix,)
-    at = np.arange(size - CORE + 1)
+    core = _core(length)
+    at = np.arange(size - core + 1)
     place_bits = np.uint64(max(22, size.bit_length()))
-    ranks = (mix(span_hash(prefix, at, at + CORE)) >> place_bits << place_bits) | at.astype(np.uint64)
-    anchors = (sliding_least(ranks, length - CORE + 1) & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
+    ranks = (mix(span_hash(prefix, at, at + core)) >> place_bits << place_bits) | at.astype(np.uint64)
+    anchors = (sliding_least(ranks, length - core + 1) & ((np.uint64(1) << place_bits) - np.uint64(1))).astype(np.int64)
     starts = np.arange(len(anchors))
     rows = block.row_of(starts)
     inside = starts + length <= block.offsets[rows + 1]
@@ -87,7 +97,7 @@ def _rank_groups(length: int):
                 first, last, anchor, prefix = window_groups(block, length)
                 rows = block.row_of(first)
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(mix(span_hash(prefix, anchor, anchor + CORE))),
+                    [_signed(mix(span_hash(prefix, anchor, anchor + _core(length)))),
                      _signed(mix(span_hash(prefix, first, last + length))),
                      pa.array(docs[block.first + rows]), pa.array((first - block.offsets[rows]).astype(np.int32))],
                     names=["core", "hull", "doc", "first"])
@@ -102,7 +112,7 @@ def _find_groups(length: int, shared):
             docs = batch.column("doc").to_numpy()
             for block in blocks(batch.column("text"), _BLOCK):
                 first, last, anchor, prefix = window_groups(block, length)
-                core = mix(span_hash(prefix, anchor, anchor + CORE))
+                core = mix(span_hash(prefix, anchor, anchor + _core(length)))
                 hull = mix(span_hash(prefix, first, last + length))
                 apart = split.among(core)
                 some = np.flatnonzero(apart | repeated.among(hull))
@@ -195,14 +205,42 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return union
 
 
-def _cut(text: str):
+def word_spans(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words; each character of Chinese and Japanese, written without spaces, begins a new one."""
+    starts, ends = block.spans(ASCII_SPACE)
+    begins = np.union1d(starts, np.flatnonzero((block.data >= 0xE3) & (block.data <= 0xE9)))
+    run_ends = ends[np.searchsorted(starts, begins, side="right") - 1]
+    return begins, np.minimum(run_ends, np.append(begins[1:], len(block.data)))
+
+
+def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the codes of its words. Codes of a few bytes are enough, since only long runs of them count."""
+    for batch in batches:
+        for block in blocks(batch.column("text"), _BLOCK):
+            starts, ends = word_spans(block)
+            codes = mix(span_hash(block.prefix_hash(), starts, ends)).astype(np.uint32).tobytes()
+            bounds = np.searchsorted(starts, block.offsets) * CODE
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc").slice(block.first, block.rows),
+                 pa.array([codes[a:b] for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())], names=["doc", "text"])
+
+
+def _bytes_of_words(raw: bytes, ranges: list[dict]) -> list[tuple[int, int]]:
+    """The bytes from the first to the last whole word of each range of codes."""
+    starts, ends = word_spans(Block(0, np.frombuffer(raw, np.uint8), np.array([0, len(raw)])))
+    return [(int(starts[-(-r["low"] // CODE)]), int(ends[r["high"] // CODE - 1])) for r in ranges]
+
+
+def _cut(text: str, in_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed, spans = [], [], []
             for value, ranges in zip(batch.column(text), batch.column("ranges")):
                 raw = (value.as_py() or "").encode()
                 runs: list[list[int]] = []
-                for low, high in sorted((r["low"], r["high"]) for r in ranges.as_py() or ()):
+                found = ranges.as_py() or []
+                for low, high in sorted(_bytes_of_words(raw, found) if in_words and found else
+                                        ((r["low"], r["high"]) for r in found)):
                     if runs and low <= runs[-1][1]:
                         runs[-1][1] = max(runs[-1][1], high)
                     else:
@@ -217,9 +255,11 @@ def _cut(text: str):
     return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Replace each text by ``kept``, its UTF-8 bytes outside all repeated strings of ``length`` bytes.
 
+    If ``words`` is given, it takes the place of ``length``: strings of so many
+    words go, whatever white space is between them, and no word is cut in two.
     Also gives ``n_removed``, the bytes taken out, and ``n_spans``, the separate runs
     they formed. Repeats are judged on the input, so no copy of a repeated string
     stays, and none crosses documents. Repeated rows are repeats of each other.
@@ -228,12 +268,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
     docs = docs.drop("kept", "n_removed", "n_spans", "ranges")
     others = [c for c in docs.columns if c != text]
     doc = F.xxhash64(*(F.col(c) for c in docs.columns))
-    texts = docs.where(F.octet_length(text) >= length).select(doc.alias("doc"), F.col(text).alias("text"))
+    texts = docs.where(F.octet_length(text) >= (words or length)).select(doc.alias("doc"), F.col(text).alias("text"))
+    if words:
+        texts, length = map_batches(texts, _word_codes, "doc long, text binary"), words * CODE
     ranges = repeated_spans(texts, length).groupBy("doc").agg(
         F.collect_set(F.struct("low", "high")).alias("ranges"))
     joined = docs.withColumn("_doc", doc).join(ranges.withColumnRenamed("doc", "_doc"), "_doc", "left").select(
         *others, text, "ranges")
-    return map_batches(joined, _cut(text), changed_schema(
+    return map_batches(joined, _cut(text, words is not None), changed_schema(
         docs.schema, text, kept=T.BinaryType(), n_removed=T.LongType(), n_spans=T.LongType()))
 
 

@@ -62,6 +62,18 @@ def test_repeat_removal_equals_brute_force(docs):
     assert sorted(bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()) == sorted(expected)
 
 
+def test_repeated_passages_of_over_50_words_go_whatever_their_bytes(spark):
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(1, 6)))
+    passages = [" ".join(word() for _ in range(n)) for n in (50, 51, 57, 120)]
+    ideographs = "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(51))
+    rows = [(2 * i + j, f"before{i}{j} {p if j else p.replace(' ', chr(10), 3)} after{i}{j}")
+            for i, p in enumerate([*passages, ideographs]) for j in (0, 1)]
+    found = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.cut_repeats(
+        spark, spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_chars long"), "").collect()}
+    assert found == {i: text.split() if i < 2 else [text.split()[0], text.split()[-1]] for i, text in rows}
+
+
 def test_similarity_classes_link_copies_and_leave_others(docs):
     found = {r["doc_id"]: r["component_id"] for r in jaccard.similarity_classes(docs).collect() if r["doc_id"] is not None}
     assert found[7] == found[8] == found[6] == 6 and found[4] == 3
