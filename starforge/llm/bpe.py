@@ -4,8 +4,9 @@ A text is cut into chunks that overlap, and every chunk is split into
 pre-tokens on its own, so one very long text keeps many tasks busy. A chunk
 starts at an arbitrary character, so its first pre-tokens may be wrong; but a
 pre-token depends only on the characters after its start, so from the first
-boundary on which two overlapping chunks agree, they agree for good. The pieces
-between those boundaries are merged into tokens separately and joined in order.
+boundary on which two overlapping chunks agree, they agree for good. White space
+is split by what follows it, so no piece ends in white space. The pieces between
+those boundaries are merged into tokens separately and joined in order.
 A text up to one chunk long is a single piece and never leaves its partition.
 """
 
@@ -60,14 +61,14 @@ def _encode(shared, text: str):
 
 
 def _boundaries(chunk: int, overlap: int):
-    """Pre-token starts of a chunk inside its first and its last overlap, from the overlap's start."""
+    """Pre-token starts behind a visible character, inside a chunk's first and last overlap, from the overlap's start."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pattern = regex.compile(SPLIT_PATTERN)
         for batch in batches:
             heads, tails = [], []
             for value in batch.column("piece"):
                 piece = value.as_py()
-                ends = np.fromiter((m.end() for m in pattern.finditer(piece)), np.int64)
+                ends = np.fromiter((m.end() for m in pattern.finditer(piece) if not piece[m.end() - 1].isspace()), np.int64)
                 ends = ends[ends <= len(piece) - _LOOKAHEAD]
                 heads.append(ends[ends < overlap].tolist())
                 tails.append((ends[ends >= chunk] - chunk).tolist())

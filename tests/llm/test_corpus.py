@@ -46,6 +46,15 @@ def test_encoding_long_texts_in_chunks_equals_encoding_them_whole(docs):
         t.encode() for t in texts_of(docs))
 
 
+def test_chunks_may_begin_anywhere_in_white_space(spark):
+    vocabulary = bpe.read_vocabulary()
+    texts = ["x" * i + "one\n\ntwo\t\tthree \n\n\tfour  five" * 8 for i in range(60)]
+    coded = bpe.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary,
+                             chunk_chars=60, overlap_chars=30)
+    assert {r["doc_id"]: r["token_ids"] for r in coded.collect()} == {
+        i: bpe._encoding(vocabulary).encode_ordinary(t) for i, t in enumerate(texts)}
+
+
 def test_repeat_removal_equals_brute_force(docs):
     raw = [t.encode() for t in texts_of(docs)]
     seen: dict[bytes, int] = {}
