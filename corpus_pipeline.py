@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages of more than 50 words that stand in the corpus again."""
-    cut = repeats.remove_repeats(docs, words=51).withColumn("text", repeats.whole_characters())
+    cut = repeats.remove_repeats(docs, words=51).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -78,9 +78,10 @@ def test_repeated_passages_of_over_50_words_go_whatever_their_bytes(spark):
     ideographs = "".join(chr(draw.randrange(0x4E00, 0x9FA0)) for _ in range(51))
     rows = [(2 * i + j, f"before{i}{j} {p if j else p.replace(' ', chr(10), 3)} after{i}{j}")
             for i, p in enumerate([*passages, ideographs]) for j in (0, 1)]
+    rows.append((10, "a broken \ufffd character"))  # made up, as crawled pages have it
     found = {r["doc_id"]: r["text"].split() for r in corpus_pipeline.cut_repeats(
         spark, spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, n_chars long"), "").collect()}
-    assert found == {i: text.split() if i < 2 else [text.split()[0], text.split()[-1]] for i, text in rows}
+    assert found == {i: text.split() if i in (0, 1, 10) else [text.split()[0], text.split()[-1]] for i, text in rows}
 
 
 def test_similarity_classes_link_copies_and_leave_others(docs):
