@@ -6,7 +6,8 @@ and punctuation are added up per path, divided by the path's number of blocks,
 smoothed along the page with the neighbouring blocks, and fused into one score.
 Paths near the best score are content. Blocks beside them in the same part of
 the page, such as headings and short paragraphs, belong to it too. Elements
-that name themselves navigation, advert, comment and the like never do.
+that name themselves navigation, advert, comment and the like never do. Nor do
+forms, unless one is wrapped around the article or most of the page.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ from starforge.llm.arrow import changed_schema, map_batches, replace_columns
 #: a path is content from this share of the best path's score on
 CONTENT_SHARE = 0.35
 
-# comments and elements whose content is never text, closed or running to the page's end
+# comments and elements whose content is never text, closed or running to the page's end; a page's
+# head holds no other text, so it doesn't matter where it ends
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|head)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|object|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)",
     re.S | re.I)
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -45,7 +48,7 @@ _ENDS = {"li": ("li", {"ul", "ol", "menu"}), "dt": ("dt dd", {"dl"}), "dd": ("dt
          "tr": ("tr", {"table"}), "td": ("td th", {"tr"}), "th": ("td th", {"tr"})}
 _CONTAINERS = _BLOCK - {"p"}
 #: elements that never hold main text, and words that mark such elements in class, id or role
-_APART = frozenset("nav footer aside form button menu dialog label".split())
+_APART = frozenset("nav footer aside button menu dialog label".split())
 _APART_WORDS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disclaimer discussion footer masthead menu modal nav navbar navigation newsletter notice
     pagination popup promo promoted recommended related replies respond share sharing sidebar signup social sponsor
@@ -56,6 +59,7 @@ _APART_WORDS = frozenset("""ad ads advert adverts advertisement advertising bann
 class _Block:
     path: tuple[str, ...]
     apart: bool
+    form: int | None
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
     text: str = ""
@@ -67,15 +71,17 @@ class _Element:
     path: tuple[str, ...]
     apart: bool
     link: bool
+    form: int | None  # where the outermost form around it begins
 
 
-def _opened(parent: _Element, name: str, attributes: str) -> _Element:
+def _opened(parent: _Element, name: str, attributes: str, at: int) -> _Element:
     apart = parent.apart or name in _APART or (name == "header" and not {"article", "main"} & set(parent.path))
     if not apart and name not in ("html", "body", "article", "main") and attributes:
         for values in _NAMES.findall(attributes):
             apart = apart or any(w.lower() in _APART_WORDS for w in _WORD.findall("".join(values)))
     path = parent.path + (name,) if name in _BLOCK else parent.path
-    return _Element(name, path, apart, parent.link or name == "a")
+    return _Element(name, path, apart, parent.link or name == "a",
+                    at if name == "form" and parent.form is None else parent.form)
 
 
 def _close(stack: list[_Element], names: set[str], within: frozenset[str] | set[str]) -> None:
@@ -91,7 +97,8 @@ def _close(stack: list[_Element], names: set[str], within: frozenset[str] | set[
 def page_blocks(page: str) -> list[_Block]:
     """The page's blocks of text in order, with references decoded and white space folded."""
     page = _HIDDEN.sub(" ", page)
-    stack = [_Element("", (), False, False)]
+    stack = [_Element("", (), False, False, None)]
+    wrappers = set()  # forms around an article
     found, block, at = [], None, 0
 
     def add(raw: str) -> None:
@@ -99,7 +106,7 @@ def page_blocks(page: str) -> list[_Block]:
         if block is None:
             if raw.isspace():
                 return
-            block = _Block(stack[-1].path, stack[-1].apart)
+            block = _Block(stack[-1].path, stack[-1].apart, stack[-1].form)
             found.append(block)
         block.parts.append(raw)
         if stack[-1].link:
@@ -124,13 +131,22 @@ def page_blocks(page: str) -> list[_Block]:
             if name in _ENDS:
                 names, within = _ENDS[name]
                 _close(stack, set(names.split()), within)
-            stack.append(_opened(stack[-1], name, tag[3]))
+            stack.append(_opened(stack[-1], name, tag[3], tag.start()))
+            if name in ("article", "main") and not stack[-1].apart:
+                wrappers.add(stack[-1].form)
         if name in _BLOCK or stack[-1].apart != apart_before:
             block = None
     if at < len(page):
         add(page[at:])
     for b in found:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
+    chars: dict[int | None, int] = defaultdict(int)
+    for b in found:
+        chars[b.form] += 0 if b.apart else len(b.text)
+    half = sum(chars.values()) / 2
+    for b in found:
+        if b.form is not None and b.form not in wrappers and chars[b.form] <= half:
+            b.apart = True
     return [b for b in found if b.text]
 
 

@@ -168,6 +168,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert pagetext.main_text(None) == pagetext.main_text("") == pagetext.main_text("<p></p>") == ""
 
 
+def test_main_text_survives_an_open_head_and_a_form_around_the_page():
+    article = "<h1>Head</h1><p>One, two and three.<p>Four, five."
+    search = "<form action=/find><p>Find, here.</p></form>"
+    for page in (f"<html><head><meta charset=utf-8><title>T <b></title><style>p {{}}</style><body>{search}{article}",
+                 f"<head><title>T</title><link rel=icon href=x><div>{article}</div>{search}",
+                 f"<head><title>T</title></head><body><form id=page><nav>Home</nav><div>{article}</div></form>",
+                 f"<body><form><main>{article}</main></form><div class=ad>{'Buy, now. ' * 20}</div>"):
+        assert pagetext.main_text(page) == "Head\nOne, two and three.\nFour, five."
+
+
 def test_classifiers_learn_a_made_up_rule_and_score_held_out_texts(spark):
     rows = [(i, prose(i, 80) + (" gruntlow" if i % 2 else ""), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
