@@ -7,7 +7,7 @@ was sent, its own quotes included. Hashes of both join replies to originals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.session import pin
@@ -18,36 +18,72 @@ def _fingerprint(text: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))))
 
 
-def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text") -> DataFrame:
+def _unquoted(lines: Column) -> Column:
+    """The quoted ones of some lines, without their first mark."""
+    return F.transform(F.filter(lines, lambda x: x.startswith(">")), lambda x: F.regexp_replace(x, r"^>(?:(?=>)| ?)", ""))
+
+
+def _own(lines: Column) -> Column:
+    return F.filter(lines, lambda x: ~x.startswith(">"))
+
+
+def _latest_before(marks: DataFrame) -> DataFrame:
+    """For each passage that a message asks for, the latest earlier message that offers it: node, found.
+
+    ``span`` numbers ranges of the message order. A passage that very many
+    messages share is looked up in each range by itself, and then in the
+    latest range before that has it.
+    """
+    offered = F.when(~F.col("asks"), F.col("place"))
+    before = Window.partitionBy("hash", "span").orderBy("place", F.col("asks").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    near = marks.withColumn("near", F.last(offered, ignorenulls=True).over(before)).where("asks")
+    spans = Window.partitionBy("hash").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    far = marks.groupBy("hash", "span").agg(F.max(offered).alias("latest")).select(
+        "hash", "span", F.max("latest").over(spans).alias("far")).where("far is not null")
+    return near.join(far, ["hash", "span"], "left").select(
+        F.col("place.node").alias("node"), F.coalesce("near", "far").alias("found")).where("found is not null").distinct()
+
+
+def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text", order: str | None = None) -> DataFrame:
     """Each message without its quotes, and its place in a conversation.
 
     Returns ``key``, ``parent_id`` (the message it answers, or NULL),
     ``conversation_id`` (the message that began it), ``reply_order`` (answers
-    between the two) and ``text``. Of equal messages the one with the smallest
-    key counts as the original, so a common opening never multiplies replies. A
-    quote that equals no message begins a conversation. NULL texts are empty;
-    a repeated key stands for the row with the smallest text.
+    between the two) and ``text``. Messages are in the order of the column
+    ``order``, such as their time, or else of ``key``; a reply only answers earlier
+    ones, of equal messages the latest. A quote that equals no message begins a
+    conversation. NULL texts are empty. Different texts under one key are messages
+    of their own; rows equal in key, order and text are one.
     """
-    sent = messages.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("id")).agg(
-        F.coalesce(F.min(text), F.lit("")).alias("body"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    place = F.struct(F.col(order or key).alias("at"), F.xxhash64(F.col(order or key), F.col(key), body).alias("node"),
+                     F.col(key).alias("key"))
+    sent = messages.select(place.alias("place"), body.alias("body")).groupBy("place").agg(F.first("body").alias("body"))
     lines = F.split("body", "\n")
-    quoted = F.array_join(F.transform(F.filter(lines, lambda x: x.startswith(">")),
-                                      lambda x: F.regexp_replace(x, r"^>(?:(?=>)| ?)", "")), "\n")
-    parsed = sent.select("id", F.array_join(F.filter(lines, lambda x: ~x.startswith(">")), "\n").alias("text"),
-                         _fingerprint(F.col("body")).alias("whole"),
-                         F.when(quoted != "", _fingerprint(quoted)).alias("answers"))
-    originals = parsed.groupBy(F.col("whole").alias("answers")).agg(F.min("id").alias("parent_id"))
-    linked = pin(parsed.join(originals, "answers", "left").select("id", "parent_id", "text"))
+    quoted = _unquoted(lines)
+    parsed = pin(sent.repartitionByRange("place").select(
+        "place", F.spark_partition_id().alias("span"), F.array_join(_own(lines), "\n").alias("text"),
+        _fingerprint(F.col("body")).alias("whole"),
+        F.when(F.size(quoted) > 0, _fingerprint(F.array_join(quoted, "\n"))).alias("answers")))
+
+    def marks(asks: bool, whole: str) -> DataFrame:
+        return parsed.where(F.col(whole).isNotNull()).select("place", "span", F.lit(asks).alias("asks"), F.col(whole).alias("hash"))
+
+    found = _latest_before(marks(True, "answers").union(marks(False, "whole")))
+    parents = found.withColumnRenamed("found", "parent")
+    linked = pin(parsed.select("place.node", "place.key", "text").join(parents, "node", "left"))
     # each round doubles the distance that a message has looked back
-    paths = pin(linked.select("id", F.coalesce("parent_id", "id").alias("up"),
-                              F.col("parent_id").isNotNull().cast("int").alias("steps")))
+    paths = pin(linked.select("node", F.coalesce("parent.node", "node").alias("up"),
+                              F.when(F.col("parent").isNull(), F.col("key")).otherwise(F.col("parent.key")).alias("top"),
+                              F.col("parent").isNotNull().cast("int").alias("steps")))
     while True:
-        above = paths.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("steps").alias("more"))
+        above = paths.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("top").alias("next_top"),
+                             F.col("steps").alias("more"))
         paths = pin(paths.join(above, "up").select(
-            "id", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"), "more"))
+            "node", F.col("next").alias("up"), F.col("next_top").alias("top"), (F.col("steps") + F.col("more")).alias("steps"), "more"))
         if paths.where("more > 0").isEmpty():
             break
         paths = paths.drop("more")
-    return linked.join(paths, "id").select(
-        F.col("id").alias(key), "parent_id", F.col("up").alias("conversation_id"),
+    return linked.join(paths, "node").select(
+        F.col("key").alias(key), F.col("parent.key").alias("parent_id"), F.col("top").alias("conversation_id"),
         F.col("steps").alias("reply_order"), "text")

@@ -14,3 +14,13 @@ def test_replies_are_ordered_and_lose_their_quotes(spark):
         spark.createDataFrame(rows, "message_id long, text string")).collect()}
     assert found == {1: (None, 1, 0, "Lunch at noon?"), 2: (1, 1, 1, "Yes."), 3: (2, 1, 2, "Fine"),
                      4: (None, 4, 0, "Lunch at noon?"), 5: (None, 5, 0, "What?"), 6: (None, 6, 0, "")}
+
+
+def parents(spark, rows):
+    table = spark.createDataFrame(rows, "message_id long, text string")
+    return {(r["message_id"], r["text"]): r["parent_id"] for r in link_replies(table).collect()}
+
+
+def test_replies_to_a_common_opening_stay_in_their_own_conversation(spark):
+    found = parents(spark, [(1, "Hello"), (2, "Hi\n> Hello"), (3, "Hello"), (4, "Hey\n> Hello"), (5, "Yes\n> Hi\n>> Hello")])
+    assert found == {(1, "Hello"): None, (2, "Hi"): 1, (3, "Hello"): None, (4, "Hey"): 3, (5, "Yes"): 2}
