@@ -1,8 +1,9 @@
 """Conversations from messages that quote each other.
 
 A reply carries what it answers in quoted lines, each level marked by one more
-">". Without one level of marks, the quoted lines are the answered message as it
-was sent, its own quotes included. Hashes of both join replies to originals.
+">". People quote a message whole or in part, drop older quotes and answer between
+quoted lines. So each level is split into passages, and their hashes lead from the
+first quoted level to earlier messages that said the same in their own words.
 """
 
 from __future__ import annotations
@@ -27,6 +28,18 @@ def _own(lines: Column) -> Column:
     return F.filter(lines, lambda x: ~x.startswith(">"))
 
 
+def _passages(lines: Column) -> Column:
+    """Hashes of the lines, and of the sentences, which stay the same when lines are wrapped anew."""
+    parts = F.concat(lines, F.split(F.array_join(lines, " "), r"(?<=[.!?])\s+"))
+    return F.array_distinct(F.transform(F.filter(parts, lambda x: F.trim(x) != ""), _fingerprint))
+
+
+def _in_context(passages: Column, quoted: Column) -> Column:
+    """Hashes of passages together with what the same message quotes first; none if it quotes nothing."""
+    return F.when(F.size(quoted) > 0, F.transform(passages, lambda x: F.xxhash64(x, quoted[0]))).otherwise(
+        F.array().cast("array<bigint>"))
+
+
 def _latest_before(marks: DataFrame) -> DataFrame:
     """For each passage that a message asks for, the latest earlier message that offers it: node, found.
 
@@ -51,7 +64,9 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     ``conversation_id`` (the message that began it), ``reply_order`` (answers
     between the two) and ``text``. Messages are in the order of the column
     ``order``, such as their time, or else of ``key``; a reply only answers earlier
-    ones, of equal messages the latest. A quote that equals no message begins a
+    ones. Among those that share passages with its first quoted level, it answers
+    the one that it quotes whole, or else most of; then the one that shares more
+    of the next level, then the latest. A quote that equals no message begins a
     conversation. NULL texts are empty. Different texts under one key are messages
     of their own; rows equal in key, order and text are one.
     """
@@ -63,14 +78,21 @@ def link_replies(messages: DataFrame, key: str = "message_id", text: str = "text
     quoted = _unquoted(lines)
     parsed = pin(sent.repartitionByRange("place").select(
         "place", F.spark_partition_id().alias("span"), F.array_join(_own(lines), "\n").alias("text"),
-        _fingerprint(F.col("body")).alias("whole"),
-        F.when(F.size(quoted) > 0, _fingerprint(F.array_join(quoted, "\n"))).alias("answers")))
-
-    def marks(asks: bool, whole: str) -> DataFrame:
-        return parsed.where(F.col(whole).isNotNull()).select("place", "span", F.lit(asks).alias("asks"), F.col(whole).alias("hash"))
-
-    found = _latest_before(marks(True, "answers").union(marks(False, "whole")))
-    parents = found.withColumnRenamed("found", "parent")
+        _fingerprint(F.col("body")).alias("whole"), F.when(F.size(quoted) > 0, _fingerprint(F.array_join(quoted, "\n"))).alias("answers"),
+        _passages(_own(lines)).alias("own"), _passages(_own(quoted)).alias("first"),
+        _passages(_own(_unquoted(quoted))).alias("second")))
+
+    def marks(asks: bool, whole: str, said: str, context: str) -> DataFrame:
+        hashes = F.concat(F.array(whole), said, _in_context(F.col(said), F.col(context)))
+        return parsed.where(F.col(whole).isNotNull()).select("place", "span", F.lit(asks).alias("asks"), F.explode(hashes).alias("hash"))
+
+    found = _latest_before(marks(True, "answers", "first", "second").union(marks(False, "whole", "own", "first")))
+    asking = parsed.select(F.col("place.node").alias("node"), "answers", F.col("first").alias("asked"), "second")
+    score = F.struct(F.col("answers") == F.col("whole"), F.size(F.array_intersect("asked", "own")),
+                     F.size(F.array_intersect("second", "first")), "found")
+    parents = (found.join(asking, "node").join(parsed.select(F.col("place.node").alias("other"), "whole", "own", "first"),
+                                               F.col("found.node") == F.col("other"))
+               .groupBy("node").agg(F.max(score)["found"].alias("parent")))
     linked = pin(parsed.select("place.node", "place.key", "text").join(parents, "node", "left"))
     # each round doubles the distance that a message has looked back
     paths = pin(linked.select("node", F.coalesce("parent.node", "node").alias("up"),

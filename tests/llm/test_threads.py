@@ -24,3 +24,12 @@ def parents(spark, rows):
 def test_replies_to_a_common_opening_stay_in_their_own_conversation(spark):
     found = parents(spark, [(1, "Hello"), (2, "Hi\n> Hello"), (3, "Hello"), (4, "Hey\n> Hello"), (5, "Yes\n> Hi\n>> Hello")])
     assert found == {(1, "Hello"): None, (2, "Hi"): 1, (3, "Hello"): None, (4, "Hey"): 3, (5, "Yes"): 2}
+
+
+def test_partial_quotes_find_what_they_answer(spark):
+    found = parents(spark, [
+        (1, "The blue crate came. It is open.\nThanks."), (2, "Who opened it?\n> It is open."), (3, "Thanks."),
+        (4, "> The blue crate came.\nGood.\n> Thanks.\nWelcome."), (5, "Me.\n> Who opened\n> it?"),
+        (6, "Why?\n> Me.\n>> Who opened it?"), (6, "Another text under the same key")])
+    assert found == {(1, "The blue crate came. It is open.\nThanks."): None, (2, "Who opened it?"): 1, (3, "Thanks."): None,
+                     (4, "Good.\nWelcome."): 1, (5, "Me."): 2, (6, "Why?"): 5, (6, "Another text under the same key"): None}
