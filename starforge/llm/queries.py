@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, contamination, jaccard, outliers, pagetext, quality, repeats, shards, toxicity, training
+from starforge.llm import (bpe, contamination, jaccard, merkle, outliers, pagetext, quality, ranking, repeats, shards,
+                           simhash, toxicity, training)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,34 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-duplicates that every document belongs to."""
     return jaccard.similarity_classes(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, tried out on records of which some were altered.
+
+    The manifest covers the documents as they are. Then every record is verified
+    with its proof, after one in seven (by the checksum of its id) had its length
+    changed: those must not lead to the root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    received = merkle.record_digest(
+        [F.when(altered, F.col(c) + 1).otherwise(F.col(c)) if c == "n_chars" else c for c in columns])
+    docs = _table(spark, folder, "documents").withColumn("received", received)
+    proven = merkle.build_manifest(docs, columns, keep=["doc_id", "received"])
+    beside = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(beside.cast("binary"), 256).alias("proof_sha256"),
+                         merkle.fold("received", "proof").alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the documents that it reaches over similar ones."""
+    found = simhash.similar_documents(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return ranking.rank_documents(docs, _table(spark, folder, "benchmark"), 50)
