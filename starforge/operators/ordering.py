@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from starforge.session import stored
 
+#: bytes on storage of the rows that one task sorts
+PARTITION_BYTES = 128 * 1024 * 1024
+
 _PARTITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -22,9 +25,22 @@ def _cols(cols: str | Column | Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def partitions_for(df: DataFrame, partition_bytes: int = PARTITION_BYTES) -> int | None:
+    """Partitions of ``partition_bytes`` that the files below ``df`` fill, or None if the session's number is enough.
+
+    The size is that of the files on storage; tables that aren't read from files don't count.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(leaves.apply(i).stats().sizeInBytes() for i in range(leaves.size())
+               if leaves.apply(i).getClass().getSimpleName() == "LogicalRelation")
+    needed = -(-size // partition_bytes)
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def _in_blocks(df: DataFrame, order_by, partitions: int | None) -> DataFrame:
     """The rows written once in sorted blocks: ``__block`` numbers them in order, ``__place`` the rows of each."""
     order = _cols(order_by)
+    partitions = partitions or partitions_for(df)
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     block = F.spark_partition_id()
     place = F.monotonically_increasing_id() - F.shiftleft(block.cast("long"), _PARTITION_BITS)
@@ -55,10 +71,9 @@ def sequence_key(df: DataFrame, order_by, name: str, start: int = 1, partitions:
     ordering column get consecutive keys in an unspecified order, so callers
     order by columns that make such rows identical.
 
-    Sampling balances the range partitions, and adaptive execution may merge
-    small ones but never splits a large one, so ``partitions`` (default:
-    ``spark.sql.shuffle.partitions``) should be about the input size over
-    the wanted partition size, e.g. 1 TB / 256 MB = 4,000.
+    Sampling balances the range partitions. Their number follows the size of
+    the files that the rows come from (see ``partitions_for``), and is
+    ``spark.sql.shuffle.partitions`` at least, unless ``partitions`` is given.
     """
     blocks = _in_blocks(df, order_by, partitions)
     key = _block_starts(blocks, F.count(F.lit(1)), start) + F.col("__place")
@@ -87,15 +102,23 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by) -> DataFrame:
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def duplicate_flag(df: DataFrame, keys: Sequence[str], order_by, name: str = "is_duplicate") -> DataFrame:
-    """Mark every row after the first of its key.
+def copy_numbers(df: DataFrame, keys: Sequence[str], order_by, name: str = "copy_no") -> DataFrame:
+    """Number the rows of each key 1, 2, ... in ``order_by`` order; NULL keys form one group.
 
-    The rank inside a key needs all of the key's rows together, so this
-    uses a key-partitioned window; use ``first_seen`` or ``keep_first``
-    where only the first row matters.
+    A window would put all rows of a key into one task. Here all rows are
+    numbered in key order, which splits a key that holds many of them if
+    ``order_by`` tells its rows apart, and the number of the key's first row is taken off.
     """
-    w = Window.partitionBy(*keys).orderBy(*_cols(order_by))
-    return df.withColumn(name, F.row_number().over(w) > 1)
+    numbered = sequence_key(df, [*keys, *_cols(order_by)], "__n")
+    first = numbered.groupBy(*[F.col(k).alias(f"__k_{k}") for k in keys]).agg(F.min("__n").alias("__first"))
+    same = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys]
+    number = (F.col("__n") - F.col("__first") + 1).cast("int")
+    return numbered.join(first, same).select(*[F.col(c) for c in df.columns], number.alias(name))
+
+
+def duplicate_flag(df: DataFrame, keys: Sequence[str], order_by, name: str = "is_duplicate") -> DataFrame:
+    """Mark every row after the first of its key."""
+    return copy_numbers(df, keys, order_by, "__copy").withColumn(name, F.col("__copy") > 1).drop("__copy")
 
 
 def first_seen(df: DataFrame, value_cols: Sequence[str], order_col: str,

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from starforge.functions.text import strip_quotes
+from starforge.functions.text import null_if_token, strip_quotes
 from starforge.functions.temporal import days_between, hours_between
 from starforge.operators.keys import broadcast_if_small
 from starforge.operators.ordering import keep_first, sequence_key
@@ -296,3 +296,42 @@ def customer_order_history(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.min(ts).alias("first_purchase"), F.max(ts).alias("last_purchase"), F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("paid"),
         F.countDistinct(month).alias("active_months"))
+
+
+def retention_by_cohort(orders: DataFrame) -> DataFrame:
+    """Persons of each first-purchase month who bought again in each later month, and their share of the cohort.
+
+    Orders shrink to one row per person and month on the map side, so a
+    reseller with many orders costs no more than anyone else.
+    """
+    month = F.year("order_purchase_timestamp") * 12 + F.month("order_purchase_timestamp") - 1
+    active = orders.where(F.col("customer_key").isNotNull()).select("customer_key", month.alias("month")).distinct()
+    first = active.groupBy("customer_key").agg(F.min("month").alias("cohort"))
+    persons = active.join(first, "customer_key").groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count(F.lit(1)).alias("persons"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("size"))
+    start = F.make_date(F.floor(F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int"), F.lit(1))
+    return persons.join(sizes, "cohort").select(start.alias("cohort_month"), F.col("months_since").cast("int").alias("months_since"),
+                                                "persons", (F.col("persons") / F.col("size")).alias("retention"))
+
+
+def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return retention_by_cohort(ShopBuild.open(spark, raw_dir).trusted_orders)
+
+
+def word_scores(reviews: DataFrame) -> DataFrame:
+    """For each word of the review messages, how many reviews hold it and how many of those scored 1 or 2.
+
+    Words are runs of letters and combining marks of any script, in lower case
+    with their accents. Messages are split inside the JVM and give each word once.
+    """
+    written = reviews.select("line_no", "review_score", null_if_token("review_comment_message").alias("message")).where(
+        "message is not null").dropDuplicates(["line_no"])
+    words = F.array_distinct(F.split(F.lower("message"), r"[^\p{L}\p{M}]+"))
+    counted = written.select("review_score", F.explode(words).alias("word")).where("word <> ''").groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("review_score") <= 2).alias("low_reviews"))
+    return counted.withColumn("low_share", F.col("low_reviews") / F.col("reviews"))
+
+
+def complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return word_scores(read_raw_table(spark, raw_dir, "shop_reviews"))

@@ -5,7 +5,7 @@ raw tables registered as views. Only queries with an exact answer have one;
 the approximate sketches are tested against exact counts instead.
 """
 
-from starforge.plans.star_sql import REFINED_CTES, TRUSTED_CTES
+from starforge.plans.star_sql import REFINED_CTES, TOKENS, TRUSTED_CTES
 
 
 def _with(ctes: str, body: str) -> str:
@@ -160,3 +160,45 @@ LEFT JOIN (SELECT order_key, sum(payment_value) AS paid FROM t_payments
            WHERE order_key IS NOT NULL GROUP BY 1) p ON p.order_key = o.order_key
 WHERE o.customer_key IS NOT NULL
 GROUP BY 1""")
+
+ALSO_BOUGHT_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM shop_order_items),
+sizes AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1),
+pairs AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY orders_together DESC, other_product_id) AS rank FROM pairs
+)
+SELECT product_id, rank, other_product_id, orders_together,
+       orders_together * CAST((SELECT count(DISTINCT order_id) FROM held) AS DOUBLE) / (s.orders * o.orders) AS lift
+FROM ranked JOIN sizes s USING (product_id) JOIN sizes o ON o.product_id = other_product_id
+WHERE rank <= 5"""
+
+COHORT_RETENTION_SQL = _with(TRUSTED_CTES, """,
+active AS (
+  SELECT DISTINCT customer_key, date_trunc('month', order_purchase_timestamp) AS month FROM t_orders WHERE customer_key IS NOT NULL
+),
+firsts AS (SELECT customer_key, min(month) AS cohort FROM active GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS size FROM firsts GROUP BY 1)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS persons, count(*) / any_value(size) AS retention
+FROM active JOIN firsts USING (customer_key) JOIN sizes USING (cohort) GROUP BY 1, 2""")
+
+COMPLAINT_WORDS_SQL = f"""
+WITH written AS (
+  SELECT line_no, any_value(review_score) AS score, any_value(review_comment_message) AS message FROM shop_reviews
+  WHERE review_comment_message IS NOT NULL AND review_comment_message NOT IN {TOKENS} GROUP BY 1
+),
+words AS (
+  SELECT score, unnest(list_distinct(regexp_extract_all(lower(message), '[\\p{{L}}\\p{{M}}]+'))) AS word FROM written
+)
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE score <= 2) AS low_reviews,
+       count(*) FILTER (WHERE score <= 2) / count(*) AS low_share
+FROM words GROUP BY 1"""
+
+MARK_REDELIVERED_ROWS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, line_no, CAST(n AS INTEGER) AS copy_no, n > 1 AS is_repeat
+FROM (SELECT line_no, row_number() OVER (PARTITION BY line_no) AS n FROM {table})"""
+                                                 for table in ("shop_payments", "shop_reviews", "shop_order_items"))

@@ -270,3 +270,82 @@ SELECT {FACT_CORE_COLUMNS}, f.carrier_date_key, f.carrier_time_key, f.delivered_
        f.estimated_date_key, f.ship_limit_date_key, f.ship_limit_time_key, r.review_key, r.review_score,
        r.review_created_date_key, r.review_created_time_key, r.review_answered_time_key
 FROM fact_rows f JOIN k_reviews r ON r.order_key = f.order_key""")
+
+CUSTOMER_ADDRESS_HISTORY_SQL = _with(TRUSTED_CTES, f""",
+placed AS (
+  SELECT x.customer_key, o.order_purchase_timestamp AS ts, o.line_no, {_tok('c.customer_zip_code_prefix')} AS zip_prefix,
+         {_tok('c.customer_city')} AS city, {_tok('c.customer_state')} AS state
+  FROM shop_orders o JOIN shop_customers c ON o.customer_id = c.customer_id JOIN crosswalk x ON o.customer_id = x.customer_id
+),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR lag(zip_prefix) OVER w IS DISTINCT FROM zip_prefix
+            OR lag(city) OVER w IS DISTINCT FROM city OR lag(state) OVER w IS DISTINCT FROM state AS is_new
+  FROM placed WINDOW w AS (PARTITION BY customer_key ORDER BY ts, line_no)
+),
+numbered AS (
+  SELECT *, sum(CAST(is_new AS INTEGER)) OVER (PARTITION BY customer_key ORDER BY ts, line_no) AS version FROM changes
+),
+versions AS (  -- the address is the same throughout a version
+  SELECT customer_key, CAST(version AS INTEGER) AS version, zip_prefix, city, state, min(ts) AS valid_from, count(*) AS orders
+  FROM numbered GROUP BY ALL
+)
+SELECT customer_key, version, zip_prefix, city, state, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(version) OVER w IS NULL AS is_current, orders
+FROM versions WINDOW w AS (PARTITION BY customer_key ORDER BY version)""")
+
+SELLER_DIMENSION_SQL = f"""
+SELECT row_number() OVER (ORDER BY line_no) AS seller_key, seller_id, {_tok('seller_zip_code_prefix')} AS zip_prefix,
+       {_tok('seller_city')} AS city, {_tok('seller_state')} AS state
+FROM shop_sellers"""
+
+LOCATION_DIMENSION_SQL = f"""
+WITH addresses AS (
+  SELECT customer_zip_code_prefix AS zip_prefix, customer_city AS city, customer_state AS state FROM shop_customers
+  UNION ALL SELECT seller_zip_code_prefix, seller_city, seller_state FROM shop_sellers
+),
+letters AS (
+  SELECT *, regexp_replace(strip_accents(lower({_tok('city')})), '[\\p{{M}}''"]+', '', 'g') AS text FROM addresses
+),
+plain AS (
+  SELECT zip_prefix, nullif(trim(regexp_replace(text, '[\\s\\p{{Z}}]+', ' ', 'g')), '') AS city,
+         CASE WHEN regexp_full_match(upper(trim(state)), '[A-Z][A-Z]') THEN upper(trim(state)) END AS state
+  FROM letters
+),
+cities AS (
+  SELECT *, row_number() OVER (PARTITION BY zip_prefix ORDER BY n DESC, city) AS rank
+  FROM (SELECT zip_prefix, city, count(*) AS n FROM plain WHERE city IS NOT NULL GROUP BY 1, 2)
+),
+states AS (
+  SELECT *, row_number() OVER (PARTITION BY zip_prefix ORDER BY n DESC, state) AS rank
+  FROM (SELECT zip_prefix, state, count(*) AS n FROM plain WHERE state IS NOT NULL GROUP BY 1, 2)
+)
+SELECT a.zip_prefix, c.city, s.state, a.addresses
+FROM (SELECT zip_prefix, count(*) AS addresses FROM plain GROUP BY 1) a
+LEFT JOIN cities c ON c.zip_prefix = a.zip_prefix AND c.rank = 1
+LEFT JOIN states s ON s.zip_prefix = a.zip_prefix AND s.rank = 1"""
+
+FACT_ORDERS_BY_MONTH_SQL = _with(REFINED_CTES, f""",
+grain AS (
+  SELECT row_number() OVER (ORDER BY q.order_key, p.payment_id, i.line_no) AS fact_key, p.payment_id
+  FROM qualifying q JOIN k_payments p USING (order_key) JOIN k_items i USING (order_key)
+)
+SELECT {FACT_CORE_COLUMNS}, order_key, payment_id, d.year AS purchase_year, d.month AS purchase_month
+FROM fact_rows JOIN grain USING (fact_key) JOIN d_date d ON d.date_key = purchase_date_key""")
+
+ORDERS_MISSING_FROM_FACT_SQL = _with(REFINED_CTES, """
+SELECT o.order_key, o.order_id, o.order_status, o.customer_key IS NULL AS no_customer,
+       o.order_key NOT IN (SELECT order_key FROM t_payments WHERE order_key IS NOT NULL) AS no_payment,
+       o.order_key NOT IN (SELECT order_key FROM t_items WHERE order_key IS NOT NULL) AS no_item,
+       o.order_key NOT IN (SELECT order_key FROM t_reviews WHERE order_key IS NOT NULL) AS no_review,
+       CAST(coalesce((SELECT sum(payment_value) FROM t_payments p WHERE p.order_key = o.order_key), 0) AS DECIMAL(38,2)) AS paid
+FROM t_orders o WHERE o.order_key NOT IN (SELECT order_key FROM fact_rows)""")
+
+FACT_ITEM_SALES_SQL = _with(REFINED_CTES, """,
+units AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY line_no) AS rn FROM shop_order_items)
+  WHERE rn = 1
+)
+SELECT k.order_key, u.order_item_id, p.product_key, s.seller_key, k.customer_key, k.status_key, k.purchase_date_key, u.price,
+       u.freight_value
+FROM units u JOIN t_orders o USING (order_id) JOIN k_orders k USING (order_key) LEFT JOIN t_products_k p USING (product_id)
+LEFT JOIN (SELECT seller_id, row_number() OVER (ORDER BY line_no) AS seller_key FROM shop_sellers) s USING (seller_id)""")

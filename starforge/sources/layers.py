@@ -68,11 +68,14 @@ def new_version(root: str) -> tuple[str, str]:
 
 
 def write_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, extra: dict | None = None,
-                order: list[str] | None = None) -> dict[str, int]:
-    """Write every table to a new version folder, then commit it; returns row counts read back."""
+                order: list[str] | None = None, partition_by: list[str] | None = None) -> dict[str, int]:
+    """Write every table to a new version folder, then commit it; returns row counts read back.
+
+    With ``partition_by``, each table gets a folder for every value of those columns.
+    """
     version, base = new_version(root)
     for name in order or list(tables):
-        tables[name].write.mode("errorifexists").parquet(f"{base}/{name}")
+        tables[name].write.mode("errorifexists").partitionBy(*partition_by or ()).parquet(f"{base}/{name}")
     counts = {name: spark.read.parquet(f"{base}/{name}").count() for name in tables}
     commit_manifest(spark, root, {"version": version, "tables": list(tables), "rows": counts, **(extra or {})})
     return counts

@@ -41,7 +41,10 @@ RAW_COLUMNS: dict[str, tuple[tuple[str, object], ...]] = {
         ("shipping_limit_date", _TS), ("price", _MONEY), ("freight_value", _MONEY), ("line_no", _L)),
 }
 
-RAW_TABLES = tuple(RAW_COLUMNS)
+RAW_TABLES = tuple(RAW_COLUMNS)  # the six extracts that the star is built from
+
+RAW_COLUMNS["shop_sellers"] = (
+    ("seller_id", _S), ("seller_zip_code_prefix", _S), ("seller_city", _S), ("seller_state", _S), ("line_no", _L))
 
 
 def raw_schema(table: str) -> StructType:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from starforge.plans import audits, audits_sql, marts, marts_sql, star_sql, tables
+from starforge.plans import (audits, audits_sql, baskets, dimensions, facts, marts, marts_sql, redelivery, star_sql,
+                             tables)
 from starforge.plans.build import ShopBuild
 
 from conftest import data_dir
@@ -22,7 +23,7 @@ STAR = ["trusted_customers", "customer_crosswalk", "trusted_orders", "trusted_pa
 MARTS = ["monthly_orders", "delivery_delay_by_state", "review_score_by_lateness", "category_revenue",
          "top_products_by_units", "repeat_customer_rate", "review_response_time", "paid_by_type_and_status",
          "fanout_audit", "publish_text_cleanup", "orphan_items", "order_items_lookup", "milestone_null_patterns", "seller_performance",
-         "customer_order_history"]
+         "customer_order_history", "cohort_retention", "complaint_words"]
 
 AUDITS = ["raw_null_counts", "raw_column_summary", "raw_table_shapes", "raw_value_counts", "raw_duplicate_summary",
           "payment_duplicate_surplus", "orders_head_tail", "narrow_numeric_types"]
@@ -57,3 +58,14 @@ def test_mart(spark, name):
 def test_audit(spark, name):
     assert_same(getattr(audits, name)(spark, data_dir("odd")), getattr(audits_sql, name.upper() + "_SQL"),
                 data_dir("odd"))
+
+
+@pytest.mark.parametrize("job", [dimensions.customer_address_history, dimensions.location_dimension, dimensions.seller_dimension,
+                                 facts.fact_orders_by_month, facts.orders_missing_from_fact, facts.fact_item_sales])
+def test_dimension_or_fact(spark, job):
+    assert_same(job(spark, data_dir("odd")), getattr(star_sql, job.__name__.upper() + "_SQL"), data_dir("odd"))
+
+
+@pytest.mark.parametrize("job", [baskets.also_bought, redelivery.mark_redelivered_rows])
+def test_report_on_raw_items(spark, job):
+    assert_same(job(spark, data_dir("odd")), getattr(marts_sql, job.__name__.upper() + "_SQL"), data_dir("odd"))

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from starforge.operators.ordering import (duplicate_flag, first_seen, group_count, head_tail, keep_first,
+from starforge.operators.ordering import (partitions_for, duplicate_flag, first_seen, group_count, head_tail, keep_first,
                                           reserve_keys, sequence_key, stack_columns)
 
 
@@ -118,3 +118,11 @@ def test_sequence_key_with_explicit_partitions(spark):
     got = sequence_key(_frame(spark, rows, 5), ["line_no"], "key", partitions=11).select("key", "line_no").collect()
     assert sorted(r["key"] for r in got) == list(range(1, len(rows) + 1))
     assert [r["line_no"] for r in sorted(got, key=lambda r: r["key"])] == sorted(r[1] for r in rows)
+
+
+def test_larger_files_are_sorted_in_more_partitions(spark, scratch):
+    spark.range(200_000).write.parquet(f"{scratch}/ids")
+    rows = spark.read.parquet(f"{scratch}/ids")
+    assert partitions_for(rows) is None  # the session's number is enough
+    assert 10 < partitions_for(rows, 50_000) < partitions_for(rows.union(rows), 50_000) < partitions_for(rows, 5_000)
+    assert partitions_for(spark.range(10)) is None
