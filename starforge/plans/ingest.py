@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from starforge.sources.csv import read_csv_exact, read_csv_table, write_csv_table
-from starforge.sources.layers import commit_manifest, new_version, read_manifest
+from starforge.sources.layers import commit_manifest, new_version, put_in_place, read_manifest
 from starforge.sources.raw import RAW_TABLES, RawTables, raw_schema
 
 
@@ -31,25 +31,24 @@ def null_cell_counts(raw: RawTables) -> DataFrame:
 
 
 def export_layer_csv(spark: SparkSession, tables: dict[str, DataFrame], export_root: str) -> DataFrame:
-    """Export each table as headed CSV and check that it reads back identically.
-
-    Each export goes to a new version folder under ``export_root`` and is
-    committed with a manifest once every table is written and checked, so
-    it replaces the earlier export for every reader at once (see
-    ``current_csv_export``) without deleting it. Returns ``table_name,
-    row_count, mismatched_rows``; mismatches are rows present on one side
-    only (duplicates counted).
+    """Export each table as headed CSV to ``{export_root}/{table}`` and check that it reads back identically.
+
+    The files are written and checked elsewhere first. Then they take the place
+    of the earlier export, which moves below ``_replaced``, where readers don't
+    look; nothing is deleted. Returns ``table_name, row_count, mismatched_rows``;
+    mismatches are rows present on one side only (duplicates counted).
     """
-    version, base = new_version(export_root)
+    root, version = export_root.rstrip("/"), new_version(export_root)[0]
     rows = []
     for name, df in tables.items():
-        path = f"{base}/{name}"
+        path = f"{root}/_new/{version}/{name}"
         write_csv_table(df, path, mode="errorifexists")
-        back = read_csv_exact(spark, path, df.schema)
-        rows.append((name, *mismatch_counts(df, back)))
-    commit_manifest(spark, export_root, {"version": version, "tables": list(tables),
-                                         "schemas": {n: df.schema.json() for n, df in tables.items()},
-                                         "rows": {r[0]: r[1] for r in rows}})
+        rows.append((name, *mismatch_counts(df, read_csv_exact(spark, path, df.schema))))
+    earlier = read_manifest(spark, export_root)
+    for name in dict.fromkeys([*(earlier["tables"] if earlier else []), *tables]):
+        new = f"{root}/_new/{version}/{name}" if name in tables else None
+        put_in_place(spark, new, f"{root}/{name}", f"{root}/_replaced/{version}/{name}")
+    commit_manifest(spark, export_root, {"tables": list(tables), "schemas": {n: df.schema.json() for n, df in tables.items()}})
     return spark.createDataFrame(rows, "table_name string, row_count bigint, mismatched_rows bigint")
 
 
@@ -72,5 +71,5 @@ def current_csv_export(spark: SparkSession, export_root: str) -> dict[str, DataF
     m = read_manifest(spark, export_root)
     if m is None:
         raise FileNotFoundError(f"no committed export under {export_root}")
-    return {t: read_csv_exact(spark, f"{export_root.rstrip('/')}/{m['version']}/{t}",
+    return {t: read_csv_exact(spark, f"{export_root.rstrip('/')}/{t}",
                               StructType.fromJson(json.loads(m["schemas"][t]))) for t in m["tables"]}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.operators.quality import ConstraintViolation, foreign_key_violations
 from starforge.plans.build import ShopBuild
-from starforge.session import scratch_dir
+from starforge.session import scratch_dir, stored
 from starforge.sources import warehouse as W
 from starforge.sources.layers import fingerprint, read_layer, read_manifest, write_layer
 
@@ -85,10 +85,8 @@ def write_refined_layer(spark: SparkSession, trusted_root: str, root: str, wide:
     m = read_manifest(spark, root)
     if resume and m is not None and m.get("source") == source:
         return m["rows"]
-    build = ShopBuild.from_trusted(read_layer(spark, trusted_root))
-    tables = refined_tables(build, wide)
-    assert_fact_keys_resolve(tables, wide)
-    return write_layer(spark, tables, root, extra={"source": source})
+    tables = refined_tables(ShopBuild.from_trusted(read_layer(spark, trusted_root)), wide)
+    return write_layer(spark, tables, root, extra={"source": source}, check=lambda written: assert_fact_keys_resolve(written, wide))
 
 
 def raw_to_trusted(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -115,7 +113,9 @@ def trusted_to_refined_wide(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def core_star_of(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return ShopBuild.read(spark, raw_dir).core_star()
+    """The core star, with the fact written once, since checks and publishing read it several times."""
+    star = ShopBuild.read(spark, raw_dir).core_star()
+    return star | {"fact_orders": stored(star["fact_orders"], "fact_orders")}
 
 
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,15 +69,20 @@ def new_version(root: str) -> tuple[str, str]:
 
 
 def write_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, extra: dict | None = None,
-                order: list[str] | None = None, partition_by: list[str] | None = None) -> dict[str, int]:
+                order: list[str] | None = None, partition_by: list[str] | None = None,
+                check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
     """Write every table to a new version folder, then commit it; returns row counts read back.
 
-    With ``partition_by``, each table gets a folder for every value of those columns.
+    With ``partition_by``, each table gets a folder for every value of those
+    columns. ``check`` sees the written tables and raises if they must not be committed.
     """
     version, base = new_version(root)
     for name in order or list(tables):
         tables[name].write.mode("errorifexists").partitionBy(*partition_by or ()).parquet(f"{base}/{name}")
-    counts = {name: spark.read.parquet(f"{base}/{name}").count() for name in tables}
+    written = {name: spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in tables.items()}
+    if check:
+        check(written)
+    counts = {name: df.count() for name, df in written.items()}
     commit_manifest(spark, root, {"version": version, "tables": list(tables), "rows": counts, **(extra or {})})
     return counts
 
@@ -98,3 +104,15 @@ def fingerprint(spark: SparkSession, path: str) -> str:
         st = it.next()
         entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha256("|".join(sorted(entries)).encode("utf-8")).hexdigest()
+
+
+def put_in_place(spark: SparkSession, new: str | None, target: str, aside: str) -> None:
+    """Move what stands at ``target`` to ``aside``, and the folder ``new``, if there is one, to ``target``."""
+    fs, place = _fs(spark, target)
+    moves = ([(target, aside)] if fs.exists(place) else []) + ([(new, target)] if new else [])
+    for source, destination in moves:
+        _, here = _fs(spark, source)
+        _, there = _fs(spark, destination)
+        fs.mkdirs(there.getParent())
+        if not fs.rename(here, there):
+            raise OSError(f"could not move {source} to {destination}")

@@ -2,9 +2,8 @@
 
 Two restartable Structured Streaming jobs read a folder of arriving order
 files. Progress lives in the query's checkpoint; results go to append-only
-logs written from ``foreachBatch``. A replayed micro-batch appends the same
-rows again, and every read of a log merges it to one row per key, so a stop
-and restart at any point ends with the same table.
+logs, and every read of a log merges it to one row per key, so a stop and
+restart at any point ends with the same table.
 """
 
 from __future__ import annotations
@@ -26,29 +25,23 @@ def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: in
 
 # landing: one row per order, the one with the smallest line_no -------------
 
-def _land_batch(log_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        # dedupe inside the batch first, so the log grows by at most one row per order and batch
-        first = keep_first(batch, ["order_id"], "line_no").withColumn("epoch", F.lit(epoch_id).cast("long"))
-        first.write.mode("append").parquet(log_dir)
-    return write
-
-
 def start_order_landing(spark: SparkSession, source_dir: str, landing_dir: str, checkpoint_dir: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Start landing arriving order rows; late and repeated rows are never dropped."""
+    """Start landing arriving order rows; late and repeated rows are never dropped.
+
+    Spark's file sink logs the files of every batch, so a batch that is run
+    again after a stop replaces its first attempt for all readers.
+    """
     stream = order_stream(spark, source_dir, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_land_batch(f"{landing_dir.rstrip('/')}/log"))
-              .option("checkpointLocation", checkpoint_dir))
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return writer.start(f"{landing_dir.rstrip('/')}/log")
 
 
 def landed_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The landing table: one row per order_id, the one with the smallest line_no, columns unchanged."""
-    log = spark.read.schema(raw_schema("shop_orders").add("epoch", "long")).parquet(f"{landing_dir.rstrip('/')}/log")
-    cols = [f.name for f in raw_schema("shop_orders").fields]
-    return keep_first(log, ["order_id"], "line_no").select(*cols)
+    log = spark.read.schema(raw_schema("shop_orders")).parquet(f"{landing_dir.rstrip('/')}/log")
+    return keep_first(log, ["order_id"], "line_no")
 
 
 # per-day counts, late rows included -----------------------------------------

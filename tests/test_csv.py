@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import datetime as dt
 import decimal
 
@@ -73,6 +75,7 @@ def test_layer_export_reads_back_identically(spark, scratch):
     export_layer_csv(spark, {"customers": layer["customers"]}, scratch)  # a later export replaces it
     current = current_csv_export(spark, scratch)
     assert list(current) == ["customers"]
+    assert [p for p in os.listdir(scratch) if p[0] != "_"] == ["customers"]  # whoever reads the folder finds the last export only
     assert current["customers"].exceptAll(layer["customers"]).count() == 0
 
 

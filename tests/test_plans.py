@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starforge.plans import marts
+from starforge.plans import marts, tables
 from starforge.plans.build import ShopBuild
 
 from conftest import data_dir
@@ -66,3 +66,9 @@ def test_item_grouping_combines_before_the_shuffle(build):
     plan = _plan(trusted_items_table(build.raw.items, build.products_keyed, build.order_lookup))
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_count" in plan[exchange:] and "partial_min" in plan[exchange:]
+
+
+def test_table_jobs_leave_their_table_on_storage(spark):
+    table = tables.dim_payment_type(spark, data_dir("sf0.001"))
+    again = spark.read.parquet("/".join(table.inputFiles()[0].split("/")[:-1]))
+    assert again.exceptAll(table).isEmpty() and again.count() == table.count() > 0
