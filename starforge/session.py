@@ -9,10 +9,13 @@ folder of its own.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -26,6 +29,9 @@ DEFAULT_CONF = {
 }
 
 
+_written: list[str] = []  # folders that this process made with ``stored``
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "starforge", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
@@ -90,4 +96,30 @@ def stored(df, purpose: str):
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    _written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drop_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are written and that nothing refers to any more.
+
+    Spark does so by itself only when the driver's JVM happens to collect
+    garbage. In a job of many large steps the executors' disks can be full before that.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
+def settled(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store the table that ``build`` returns, and delete the tables that it stored on the way.
+
+    Only for a ``build`` whose result is all that is needed of them.
+    """
+    begun = len(_written)
+    result = stored(build(), purpose)
+    for path in _written[begun:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _written[begun:-1]
+    drop_finished_shuffles(spark)
+    return result
