@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from starforge.llm.arrow import map_batches
 from starforge.llm.keyfilter import KeyFilter
 from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash, windows
-from starforge.session import pin, stored
+from starforge.session import drop_finished_shuffles, pin, settled, stored
 
 #: words in a shingle and least similarity in percent, unless a caller gives others
 WORDS, PERCENT = 3, 90
@@ -307,12 +307,14 @@ def _alike(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     centres = shingles.select(F.col("set").alias("centre"), F.col("shingles").alias("centre_shingles"))
     differences = pin(map_batches(placed.join(shingles, "set").join(centres, "centre"), _differences(percent),
                                   "set long, label long, centre long, shingle long, far boolean, enough long"))
+    drop_finished_shuffles(sets.sparkSession)
     holders = differences.groupBy("centre", "shingle").agg(F.count("*").alias("holders"))
     rarest = Window.partitionBy("centre", "set").orderBy("holders", "shingle")
     ranked = pin(differences.join(holders, ["centre", "shingle"]).withColumn("rank", F.row_number().over(rarest))
                  .where("holders > 1 and (far or rank <= enough)"))
     x = ranked.where("far").select("centre", "shingle", F.col("set").alias("x"), F.col("label").alias("x_label"))
     y = ranked.where("rank <= enough").select("centre", "shingle", F.col("set").alias("y"), F.col("label").alias("y_label"))
+    drop_finished_shuffles(sets.sparkSession)
     higher = F.col("x_label") > F.col("y_label")
     return x.join(y, ["centre", "shingle"]).where("x_label <> y_label").select(
         F.when(higher, F.col("x")).otherwise(F.col("y")).alias("x"), F.when(higher, F.col("y")).otherwise(F.col("x")).alias("y"),
@@ -333,8 +335,10 @@ def _links_between_groups(parts: DataFrame, sets: DataFrame, labels: DataFrame,
         "label", "word").agg(F.bit_or("bits").alias("bits")).groupBy("label").agg(
         F.collect_list(F.struct("word", "bits")).alias("cells"))  # at most COLUMNS / 64 cells
     matrix = pin(map_batches(matrix, _matrix_rows, "label long, union binary"))
+    drop_finished_shuffles(parts.sparkSession)
     bounded = queries.join(matrix, "label").join(sets.select(F.col("set").alias("x"), "shingles"), "x")
     opened = pin(map_batches(bounded.select("x", "label", "room", "shingles", "union"), _qualifying(percent), "x long, label long"))
+    drop_finished_shuffles(parts.sparkSession)
     met = mixed.select("set", "label", "centre").distinct()
     met = met.join(opened.select("label").distinct(), "label", "left_semi").unionByName(
         met.join(opened.select(F.col("x").alias("set")).distinct(), "set", "left_semi")).distinct()
@@ -356,6 +360,7 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     parts = map_batches(texts.select("text"), _part_rows(words, percent), "part long, set long").groupBy("part").agg(
         F.min("set").alias("leader"), F.max("set").alias("other")).where("leader <> other")
     parts = stored(parts, "jaccard-parts")
+    drop_finished_shuffles(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(KeyFilter(parts, "part"))
     row_type = texts.schema["row"].dataType.simpleString()
     rows = stored(map_batches(texts, _set_rows(shared, words, percent), f"row {row_type}, n_shingles long, set long, "
@@ -365,10 +370,14 @@ def similarity_classes(docs: DataFrame, text: str = "text", key: str = "doc_id",
     sets = stored(rows.where("shingles is not null").join(members.select("set").distinct(), "set", "left_semi")
                   .groupBy("set").agg(F.first("shingles").alias("shingles"), F.first("n_shingles").alias("size")),
                   "jaccard-sets")
+    drop_finished_shuffles(docs.sparkSession)
     members = _with_room(members.select("part", "set", "leader"), sets, percent)
+    drop_finished_shuffles(docs.sparkSession)
     stars = members.select(F.col("set").alias("x"), F.explode(F.array("leader", "centre")).alias("y")).where("x <> y")
     links = _links(stars.distinct(), sets, percent)
+    drop_finished_shuffles(docs.sparkSession)
     between = _links_between_groups(members.select("part", "set", "centre", "room"), sets, components(links), percent)
+    drop_finished_shuffles(docs.sparkSession)
     labels = components(links.union(between))
     named = rows.where("n_shingles > 0").groupBy("set").agg(F.min("row").alias("row")).join(
         labels.withColumnRenamed("node", "set"), "set", "left").select("set", F.coalesce("label", "set").alias("label"), "row")
@@ -384,6 +393,10 @@ def keep_one_of_each_class(docs: DataFrame, text: str = "text", words: int = WOR
     Documents without words link with nothing and stay; of equal rows one stays.
     """
     docs_with_key = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    classes = similarity_classes(docs_with_key.select("_row", text), text, "_row", words, percent)
-    first = classes.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+
+    def first_rows() -> DataFrame:
+        classes = similarity_classes(docs_with_key.select("_row", text), text, "_row", words, percent)
+        return classes.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+
+    first = settled(docs.sparkSession, first_rows, "jaccard-first")  # before the texts are shuffled
     return docs_with_key.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)

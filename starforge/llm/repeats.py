@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from starforge.llm.arrow import changed_schema, map_batches, replace_columns
 from starforge.llm.keyfilter import KeyFilter
 from starforge.llm.wordhash import ASCII_SPACE, Block, blocks, mix, span_hash, text_bytes
-from starforge.session import stored
+from starforge.session import drop_finished_shuffles, stored
 
 LENGTH = 400
 CORE = 128
@@ -178,6 +178,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     pairs = stored(_counted(map_batches(texts, _rank_groups(length), f"{_PAIR}, doc long, first int"), "doc", "first"),
                    "repeat-pairs")
     apart = stored(_apart(pairs), "repeat-cores")
+    drop_finished_shuffles(texts.sparkSession)
     shared = sc.broadcast((KeyFilter(pairs.where("n > 1"), "hull"), KeyFilter(apart, "core")))
     found = stored(map_batches(texts, _find_groups(length, shared),
                                f"{_PAIR}, doc long, first int, last int, anchor int, bytes binary"), "repeat-groups")
@@ -187,6 +188,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     open_pairs = pairs.join(apart, "core", "left_semi").select("core", "hull", "doc", "first")
     groups = stored(found.where("bytes is not null").join(open_pairs, ["core", "hull", "doc", "first"], "left_semi")
                     .select("doc", "first", "last", "anchor", "bytes"), "repeat-open")
+    drop_finished_shuffles(texts.sparkSession)
     cells = F.lit(None).cast("array<int>")
     current = groups.withColumn("cells", cells)
     for step in STEPS:
