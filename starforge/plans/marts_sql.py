@@ -202,3 +202,64 @@ MARK_REDELIVERED_ROWS_SQL = "\nUNION ALL\n".join(f"""
 SELECT '{table}' AS table_name, line_no, CAST(n AS INTEGER) AS copy_no, n > 1 AS is_repeat
 FROM (SELECT line_no, row_number() OVER (PARTITION BY line_no) AS n FROM {table})"""
                                                  for table in ("shop_payments", "shop_reviews", "shop_order_items"))
+
+RFM_SCORES_SQL = _with(TRUSTED_CTES, """,
+totals AS (
+  SELECT o.customer_key, max(o.order_purchase_timestamp) AS last_purchase, count(*) AS orders,
+         CAST(coalesce(sum(p.paid), 0) AS DECIMAL(38,2)) AS paid
+  FROM t_orders o LEFT JOIN (SELECT order_key, sum(payment_value) AS paid FROM t_payments GROUP BY 1) p USING (order_key)
+  WHERE o.customer_key IS NOT NULL GROUP BY 1
+)
+SELECT customer_key, last_purchase, orders, paid,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + 5 * (rank() OVER (ORDER BY paid) - 1) // count(*) OVER () AS INTEGER) AS monetary
+FROM totals""")
+
+UNFINISHED_ORDERS_BY_DAY_SQL = """
+WITH known AS (
+  SELECT *, lower(trim(order_status)) AS status FROM shop_orders
+  WHERE lower(trim(order_status)) NOT IN ('canceled', 'unavailable')
+    AND NOT (lower(trim(order_status)) = 'delivered' AND order_delivered_customer_date IS NULL)
+),
+days AS (
+  SELECT CAST(unnest(generate_series(min(order_purchase_timestamp)::DATE, max(order_purchase_timestamp)::DATE, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM known
+),
+opened AS (
+  SELECT d.day, coalesce(order_delivered_carrier_date < d.day + 1, false) AS shipped, coalesce(order_approved_at < d.day + 1, false) AS approved,
+         order_estimated_delivery_date::DATE <= d.day AS late
+  FROM days d JOIN known k ON order_purchase_timestamp < d.day + 1
+   AND (order_delivered_customer_date IS NULL OR order_delivered_customer_date >= d.day + 1)
+)
+SELECT d.day, count(*) FILTER (WHERE NOT shipped AND NOT approved) AS to_approve, count(*) FILTER (WHERE NOT shipped AND approved) AS to_ship,
+       count(*) FILTER (WHERE shipped) AS in_transit, count(*) FILTER (WHERE late) AS overdue
+FROM days d LEFT JOIN opened o ON o.day = d.day GROUP BY 1"""
+
+SALES_CUBE_SQL = _with(TRUSTED_CTES, """,
+units AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY line_no) AS rn FROM shop_order_items) WHERE rn = 1
+),
+sales AS (
+  SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, p.product_category_name AS category,
+         c.customer_state AS state, u.price, u.freight_value, o.order_key, o.customer_key
+  FROM units u JOIN t_orders o USING (order_id) LEFT JOIN t_products_k p USING (product_id) LEFT JOIN t_customers c USING (customer_key)
+)
+SELECT grouping(month) = 1 AS all_months, grouping(category) = 1 AS all_categories, grouping(state) = 1 AS all_states,
+       month, category, state, count(*) AS units, CAST(sum(price) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(freight_value) AS DECIMAL(38,2)) AS freight, count(DISTINCT order_key) AS orders, count(DISTINCT customer_key) AS customers
+FROM sales GROUP BY CUBE (month, category, state)""")
+
+PUBLISH_WITH_QUARANTINE_SQL = _with(REFINED_CTES, """,
+texts AS (
+  SELECT 'dim_customer' AS table_name, 'zip_prefix' AS column_name, customer_key AS key_value, customer_zip_code_prefix AS value, 200 AS size,
+         line_no FROM t_customers
+  UNION ALL SELECT 'dim_customer', 'city', customer_key, customer_city, 50, line_no FROM t_customers
+  UNION ALL SELECT 'dim_customer', 'state', customer_key, customer_state, 2, line_no FROM t_customers
+  UNION ALL SELECT 'dim_product', 'category', product_key, product_category_name, 100, line_no FROM t_products_k
+  UNION ALL SELECT 'dim_order_status', 'status', status_key, status, 20, (SELECT min(line_no) FROM t_orders WHERE order_status = status) FROM d_status
+  UNION ALL SELECT 'dim_payment_type', 'payment_type', payment_type_key, d.payment_type, 20,
+         (SELECT min(line_no) FROM t_payments p WHERE p.payment_type = d.payment_type) FROM d_payment_type d
+)
+SELECT table_name, column_name, key_value, translate(value, '''"', '') AS value, line_no
+FROM texts WHERE length(translate(value, '''"', '')) > size""")

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import pytest
 
-from starforge.plans import (audits, audits_sql, baskets, dimensions, facts, marts, marts_sql, redelivery, star_sql,
-                             tables)
+from starforge.plans import (audits, audits_sql, baskets, dimensions, facts, marts, marts_sql, quarantine, redelivery, reports,
+                             star_sql, tables)
 from starforge.plans.build import ShopBuild
 
 from conftest import data_dir
@@ -66,6 +66,7 @@ def test_dimension_or_fact(spark, job):
     assert_same(job(spark, data_dir("odd")), getattr(star_sql, job.__name__.upper() + "_SQL"), data_dir("odd"))
 
 
-@pytest.mark.parametrize("job", [baskets.also_bought, redelivery.mark_redelivered_rows])
-def test_report_on_raw_items(spark, job):
+@pytest.mark.parametrize("job", [baskets.also_bought, redelivery.mark_redelivered_rows, reports.rfm_scores, reports.sales_cube,
+                                 reports.unfinished_orders_by_day, quarantine.publish_with_quarantine])
+def test_report(spark, job):
     assert_same(job(spark, data_dir("odd")), getattr(marts_sql, job.__name__.upper() + "_SQL"), data_dir("odd"))
