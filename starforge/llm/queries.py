@@ -73,7 +73,8 @@ def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     cut = repeats.remove_repeats(docs)
     return cut.select("doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"),
-                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+                      "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
