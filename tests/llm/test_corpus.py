@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -178,6 +179,23 @@ def test_main_text_survives_an_open_head_and_a_form_around_the_page():
         assert pagetext.main_text(page) == "Head\nOne, two and three.\nFour, five."
 
 
+def test_main_text_drops_parts_with_little_text_whatever_their_names():
+    article = "<h1>Head</h1><div class=k1><p>One, two and three; four.</p></div><p>Five, six. Seven and eight.</p><ul><li>Nine.</ul>"
+    for page in (f"<div class=xq>Buy, now.</div><article>{article}</article><div class=zz>Made by x.</div>",
+                 f"<div class=p1><div class=xq>Buy, now.</div><div class=p2>{article}</div><div class=zz><p>Made by x.</div></div>"):
+        assert pagetext.main_text(page) == "Head\nOne, two and three; four.\nFive, six. Seven and eight.\nNine."
+
+
+def test_main_text_takes_broken_pages_in_linear_time():
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        pagetext.main_text(page)
+        return time.process_time() - start
+    for piece in ("<script ", "<div>a", "<a href='", "</section>", "<!-- ", "<div></p>", "<p <b>"):
+        assert seconds(piece * 20_000) < 40 * seconds(piece * 1_000) + 1
+    assert pagetext.main_text("<p>One, two.</p><script>" + "<script " * 9) == "One, two."
+
+
 def test_classifiers_learn_a_made_up_rule_and_score_held_out_texts(spark):
     rows = [(i, prose(i, 80) + (" gruntlow" if i % 2 else ""), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
