@@ -14,18 +14,26 @@ fact rows or raise a quantity. Each delivery is applied in three steps:
 Everything is written to new folders, which a manifest then makes visible at
 once, with the last row number of each extract. A delivery that stopped halfway
 is redone, and rows that were applied before are skipped.
+
+Later extracts also deliver known orders again, with a new status or new
+milestones. ``apply_order_versions`` files those that are newer than what is
+stored and replaces the fact rows of just these orders in the same way. Dates,
+times and statuses get their keys when they first appear and keep them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from starforge.functions.temporal import second_of_day
 from starforge.functions.text import null_if_token
 from starforge.operators.keys import broadcast_if_small
 from starforge.operators.ordering import keep_first, sequence_key
+from starforge.plans.refined import ORDER_TIMES, repair_milestones
 from starforge.plans.trusted import measured_products
 from starforge.session import stored
 from starforge.sources.layers import commit_manifest, read_manifest
@@ -36,11 +44,20 @@ ORDERS_PER_BLOCK = 1_000_000
 #: the block of rows that wait for an order, a customer or a product
 WAITING = -1
 
+#: what a version of an order says, with its milestones repaired
+_VERSION = ("version bigint, status string, purchased_at timestamp_ntz, approved_at timestamp_ntz, carrier_at timestamp_ntz, "
+            "delivered_at timestamp_ntz, estimated_at timestamp_ntz")
+_TIMES = ("purchased_at", "approved_at", "carrier_at", "delivered_at", "estimated_at")
+
 SCHEMAS = {
     "persons": "customer_unique_id string, customer_key bigint",
     "customers": "customer_id string, customer_key bigint",
     "products": "product_id string, product_key bigint",
-    "orders": "order_id string, order_key bigint, status string, purchased_at timestamp_ntz",
+    "orders": f"order_id string, order_key bigint, {_VERSION}",
+    "newer_orders": f"order_key bigint, {_VERSION}",
+    "statuses": "status string, status_key bigint",
+    "dates": "date date, date_key bigint",
+    "times": "second_of_day int, time_key bigint",
     "buyers": "order_key bigint, customer_id string, customer_key bigint",
     "payments": "order_id string, order_key bigint, payment_id bigint, payment_value decimal(18,2)",
     "items": "order_id string, order_key bigint, product_id string, product_key bigint, line_no bigint, "
@@ -48,8 +65,16 @@ SCHEMAS = {
     "reviews": "order_id string, order_key bigint",
     "fact": "order_key bigint, payment_id bigint, product_key bigint, customer_key bigint, status string, "
             "purchased_at timestamp_ntz, payment_value decimal(18,2), unit_price decimal(18,2), quantity bigint, "
-            "freight_value decimal(18,2)",
+            "freight_value decimal(18,2), approved_at timestamp_ntz, carrier_at timestamp_ntz, delivered_at timestamp_ntz",
 }
+#: columns of the fact that readers get unless they name others
+FACT_COLUMNS = ("order_key", "payment_id", "product_key", "customer_key", "status", "purchased_at", "payment_value", "unit_price",
+                "quantity", "freight_value")
+#: columns that tell how far an order is, on each of its fact rows
+PROGRESS_COLUMNS = ("order_key", "payment_id", "product_key", "status", "approved_at", "carrier_at", "delivered_at")
+#: keys that are given in order of appearance
+_NUMBERED = {"persons": "customer_key", "products": "product_key", "orders": "order_key", "payments": "payment_id",
+             "statuses": "status_key", "dates": "date_key", "times": "time_key"}
 #: what a new row of each of these tables can change in the fact
 _ORDER_PARTS = ("buyers", "payments", "items", "reviews")
 
@@ -96,7 +121,8 @@ class _Store:
 
     def commit(self, **changes) -> None:
         added = {"parts": [*self.state["parts"], self.part], "tables": sorted(self.tables)}
-        commit_manifest(self.spark, self.root, self.state | changes | added)
+        keys = self.state["keys"] | _largest({t: (self.read(t, [self.part]), c) for t, c in _NUMBERED.items() if t in self.tables})
+        commit_manifest(self.spark, self.root, self.state | {"keys": keys} | added | changes)
 
 
 def _largest(columns: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
@@ -146,10 +172,9 @@ def apply_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame
 
     waiting = {t: store.waiting(t) for t in _ORDER_PARTS}
     if "shop_orders" in arrived:
-        orders = sequence_key(new["shop_orders"], ["line_no"], "order_key", after("orders")).select(
-            "order_key", "order_id", "customer_id", null_if_token("order_status").alias("status"),
-            F.col("order_purchase_timestamp").alias("purchased_at"))
+        orders = sequence_key(_with_versions(new["shop_orders"]), ["line_no"], "order_key", after("orders"))
         store.write("orders", orders, store.block_of())
+        _add_members(store, store.read("orders", [store.part]))
         waiting["buyers"] = waiting["buyers"].unionByName(orders.select("order_key", "customer_id"), allowMissingColumns=True)
     if "shop_payments" in arrived:
         payments = sequence_key(new["shop_payments"], ["line_no"], "payment_id", after("payments"))
@@ -170,16 +195,65 @@ def apply_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame
         whole = F.expr(complete.get(table, "order_key is not null"))
         store.write(table, rows, F.when(whole, store.block_of()).otherwise(WAITING))
 
-    fact = _replace_changed_orders(store)
-    numbered = {"persons": "customer_key", "products": "product_key", "orders": "order_key", "payments": "payment_id"}
-    store.commit(marks=marks | arrived, fact=fact,
-                 keys=keys | _largest({t: (store.read(t, [store.part]), c) for t, c in numbered.items()}))
+    store.commit(marks=marks | arrived, fact=_replace_changed_orders(store))
+    return True
+
+
+def _with_versions(orders: DataFrame) -> DataFrame:
+    """Raw order rows with what they say, milestones repaired; rows without a ``version`` are the first one."""
+    numbered = orders if "version" in orders.columns else orders.withColumn("version", F.lit(0))
+    return repair_milestones(numbered).select(
+        "order_id", "customer_id", "line_no", F.col("version").cast("bigint"), null_if_token("order_status").alias("status"),
+        *(F.col(column).alias(name) for column, name in zip(ORDER_TIMES, _TIMES)))
+
+
+def _add_members(store: _Store, orders: DataFrame) -> None:
+    """Give keys to statuses, dates and times of day that no order had before."""
+    stamps = orders.select(F.explode(F.array(*_TIMES)).alias("ts"))
+    values = {"statuses": orders.select("status"), "dates": stamps.select(F.to_date("ts").alias("date")),
+              "times": stamps.select(second_of_day("ts").alias("second_of_day"))}
+    for table, rows in values.items():
+        (value,), key = rows.columns, _NUMBERED[table]
+        unknown = _look_up(rows.distinct(), store.read(table), value, key).where(F.col(key).isNull()).select(value)
+        store.write(table, sequence_key(unknown, [value], key, store.state["keys"].get(table, 0) + 1))
+
+
+def _newest(store: _Store, blocks: list[int], wanted: DataFrame) -> DataFrame:
+    """The newest stored version of each of the ``wanted`` orders, all of these blocks."""
+    first, newer = store.placed("orders", blocks).drop("order_id"), store.placed("newer_orders", blocks)
+    said = F.struct(*[c for c in newer.columns if c != "order_key"])  # the version comes first
+    return first.unionByName(newer).join(wanted, "order_key", "left_semi").groupBy("order_key").agg(
+        F.max(said).alias("newest")).select("order_key", "newest.*")
+
+
+def apply_order_versions(spark: SparkSession, root: str, orders: DataFrame) -> bool:
+    """Apply raw order rows with a ``version`` to known orders under ``root``; False if none is newer than what is stored.
+
+    Older and repeated versions change nothing, in whatever order they come. An
+    order that no delivery brought before is an error, and nothing is applied.
+    """
+    store = _Store(spark, root, ORDERS_PER_BLOCK)
+    rows = _with_versions(orders).drop("customer_id", "line_no")
+    rows = rows.groupBy("order_id").agg(F.max(F.struct(*rows.columns[1:])).alias("newest")).select("order_id", "newest.*")
+    found = _look_up(rows, store.read("orders").select("order_id", "order_key"), "order_id", "order_key")
+    found = stored(found.withColumn("block", store.block_of()), "order-versions")
+    blocks = [r["block"] for r in found.select("block").distinct().collect()]  # one number per million orders
+    if None in blocks:
+        raise ValueError(f"versions of orders that are not stored under {root}; deliver the orders first")
+    known = _newest(store, blocks, broadcast_if_small(found.select("order_key"))).select("order_key", F.col("version").alias("known"))
+    store.write("newer_orders", found.join(known, "order_key").where("version > known"), store.block_of())
+    newer = store.read("newer_orders", [store.part])
+    if newer.isEmpty():
+        return False
+    _add_members(store, newer)
+    # the last part is where rows that wait are looked for, so this one goes first
+    store.commit(fact=_replace_changed_orders(store), parts=[store.part, *store.state["parts"]])
     return True
 
 
 def _replace_changed_orders(store: _Store) -> dict[str, str]:
     """Write the blocks of the orders that got rows, with those orders' fact rows computed anew; which part holds each block."""
-    filed = [store.read(t, [store.part]).where(F.col("block") != WAITING).select("order_key", "block") for t in _ORDER_PARTS]
+    filed = [store.read(t, [store.part]).where(F.col("block") != WAITING).select("order_key", "block") for t in (*_ORDER_PARTS, "newer_orders")]
     changed = stored(reduce(DataFrame.union, filed).distinct(), "changed-orders")
     blocks = [int(r["block"]) for r in changed.select("block").distinct().collect()]  # one number per million orders
     changed = broadcast_if_small(changed.select("order_key"))
@@ -189,7 +263,7 @@ def _replace_changed_orders(store: _Store) -> dict[str, str]:
 
     items = of_changed("items").groupBy("order_key", "product_key").agg(
         F.count(F.lit(1)).alias("quantity"), F.min(F.struct("line_no", "price", "freight_value")).alias("first"))
-    rows = (of_changed("orders").join(of_changed("buyers"), "order_key").join(of_changed("reviews"), "order_key", "left_semi")
+    rows = (_newest(store, blocks, changed).join(of_changed("buyers"), "order_key").join(of_changed("reviews"), "order_key", "left_semi")
             .join(of_changed("payments").drop("order_id"), "order_key").join(items, "order_key")
             .withColumns({"unit_price": F.col("first.price"), "freight_value": F.col("first.freight_value")}))
     kept = store.fact(blocks)
@@ -198,6 +272,6 @@ def _replace_changed_orders(store: _Store) -> dict[str, str]:
     return store.state["fact"] | {str(b): store.part for b in blocks}
 
 
-def read_fact(spark: SparkSession, root: str) -> DataFrame:
+def read_fact(spark: SparkSession, root: str, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The stored fact after the last applied delivery, one row per payment and product of each complete order."""
-    return _Store(spark, root, ORDERS_PER_BLOCK).fact()
+    return _Store(spark, root, ORDERS_PER_BLOCK).fact().select(*columns)

@@ -71,3 +71,33 @@ def test_other_blocks_keep_their_files_and_a_stopped_delivery_is_redone(spark, s
     rows = refresh.read_fact(spark, scratch)
     assert sorted((r["order_key"], r["payment_id"]) for r in rows.where("order_key = 3").collect()) == [(3, 4)]
     assert rows.count() == len(full_build({t: len(ROWS[t]) for t in RAW_TABLES} | {"shop_reviews": 4}))
+
+
+def test_only_newer_versions_change_an_order_and_its_fact_rows(spark, scratch):
+    tables = frames(spark, {t: (0, len(ROWS[t])) for t in RAW_TABLES})
+    refresh.apply_delivery(spark, scratch, tables, orders_per_block=1)
+
+    def versions(version: int, status: str, lines: list[int]):
+        return tables["shop_orders"].where(F.col("line_no").isin(lines)).withColumns({
+            "version": F.lit(version), "order_status": F.lit(status), "order_approved_at": F.lit("2020-02-03 04:05:06").cast("timestamp_ntz")})
+
+    def seen():
+        rows = refresh.read_fact(spark, scratch, refresh.PROGRESS_COLUMNS).collect()
+        return {r["order_key"]: (r["status"], str(r["approved_at"])) for r in rows}, len(rows)
+
+    (before, count), files = seen(), refresh.read_manifest(spark, scratch)["fact"]
+    first = min(before)
+    assert refresh.apply_order_versions(spark, scratch, versions(3, "lost", [first]).union(versions(2, "late", [first])))
+    expected = before | {first: ("lost", "2020-02-03 04:05:06")}, count
+    assert seen() == expected
+    after = refresh.read_manifest(spark, scratch)
+    assert [b for b in files if after["fact"][b] != files[b]] == [str(first)]
+    assert not refresh.apply_order_versions(spark, scratch, versions(3, "lost", [first]).union(versions(1, "old", [first])))
+    assert seen() == expected and refresh.read_manifest(spark, scratch) == after
+
+    statuses = refresh._Store(spark, scratch, 1).read("statuses").collect()
+    assert len({r["status_key"] for r in statuses}) == len({r["status"] for r in statuses}) == len(statuses)
+    assert max(statuses, key=lambda r: r["status_key"])["status"] == "lost"
+    with pytest.raises(ValueError, match="not stored"):
+        refresh.apply_order_versions(spark, scratch, versions(9, "x", [first]).withColumn("order_id", F.lit("unknown")))
+    assert seen() == expected
