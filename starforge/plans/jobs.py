@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.operators.quality import ConstraintViolation, foreign_key_violations
+from starforge.plans import erasure
 from starforge.plans.build import ShopBuild
 from starforge.session import scratch_dir, stored
 from starforge.sources import warehouse as W
@@ -35,13 +36,15 @@ def write_trusted_layer(spark: SparkSession, raw_dir: str, root: str, resume: bo
     """Build the trusted layer from the raw extracts and commit it under ``root``.
 
     With ``resume``, a layer already committed from the same raw files is
-    kept as it is.
+    kept as it is. Customers whose data was erased from the layer stay erased.
     """
     source = fingerprint(spark, raw_dir)
     m = read_manifest(spark, root)
     if resume and m is not None and m.get("source") == source:
         return m["rows"]
     tables = ShopBuild.read(spark, raw_dir).trusted_layer()
+    if m is not None and erasure.ERASED in m["tables"]:
+        tables |= erasure.erase_in_trusted(tables, read_layer(spark, root)[erasure.ERASED])
     return write_layer(spark, tables, root, extra={"source": source})
 
 
@@ -230,3 +233,12 @@ def layer_csv_export(spark: SparkSession, raw_dir: str) -> DataFrame:
     trusted_root = scratch_dir(spark, "trusted")
     write_trusted_layer(spark, raw_dir, trusted_root)
     return export_layer_csv(spark, read_layer(spark, trusted_root), scratch_dir(spark, "csv-export"))
+
+
+def customer_data_erasure(spark: SparkSession, raw_dir: str, cutoff: str = "2017-07-01 00:00:00") -> DataFrame:
+    """Write the trusted layer and the wide star, erase customers without an order since ``cutoff``, and list what is left."""
+    trusted_root, refined_root = scratch_dir(spark, "trusted"), scratch_dir(spark, "refined")
+    write_trusted_layer(spark, raw_dir, trusted_root)
+    write_refined_layer(spark, trusted_root, refined_root, wide=True)
+    erasure.erase_inactive_customers(spark, trusted_root, refined_root, cutoff)
+    return erasure.personal_data_left(read_layer(spark, trusted_root), read_layer(spark, refined_root))

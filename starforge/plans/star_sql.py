@@ -349,3 +349,16 @@ SELECT k.order_key, u.order_item_id, p.product_key, s.seller_key, k.customer_key
        u.freight_value
 FROM units u JOIN t_orders o USING (order_id) JOIN k_orders k USING (order_key) LEFT JOIN t_products_k p USING (product_id)
 LEFT JOIN (SELECT seller_id, row_number() OVER (ORDER BY line_no) AS seller_key FROM shop_sellers) s USING (seller_id)""")
+
+CUSTOMER_DATA_ERASURE_SQL = _with(REFINED_CTES, """,
+active AS (SELECT DISTINCT customer_key FROM t_orders
+           WHERE customer_key IS NOT NULL AND order_purchase_timestamp >= TIMESTAMP '2017-07-01'),
+texts AS (SELECT o.customer_key, count(*) AS n FROM t_reviews r JOIN t_orders o USING (order_key)
+          WHERE r.review_comment_title <> 'Sem Titulo' OR r.review_comment_message <> 'Sem Comentários' GROUP BY 1),
+sold AS (SELECT customer_key, count(*) AS n FROM fact_rows GROUP BY 1)
+SELECT c.customer_key, a.customer_key IS NULL AS erased,
+       CASE WHEN a.customer_key IS NOT NULL THEN c.customer_zip_code_prefix END AS zip_prefix,
+       CASE WHEN a.customer_key IS NOT NULL THEN c.customer_city END AS city,
+       CASE WHEN a.customer_key IS NOT NULL THEN c.customer_state END AS state, coalesce(s.n, 0) AS fact_rows,
+       CASE WHEN a.customer_key IS NOT NULL THEN coalesce(t.n, 0) ELSE 0 END AS review_texts
+FROM t_customers c LEFT JOIN active a USING (customer_key) LEFT JOIN texts t USING (customer_key) LEFT JOIN sold s USING (customer_key)""")

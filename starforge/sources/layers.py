@@ -4,8 +4,8 @@ A layer lives under one root folder. Each write goes to a fresh version
 folder; when every table is written, a numbered manifest naming the version
 is committed by an atomic rename. Readers follow the newest manifest, so a
 write that stops halfway is never seen, and a rerun simply writes a new
-version. Nothing is deleted: superseded versions stay for the operator to
-expire.
+version. Superseded versions stay for the operator to expire, unless
+``replace_tables`` is asked to leave none.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MANIFESTS = "_manifests"
 
+_written: set[str] = set()  # table folders that this process wrote
+
 
 class CommitConflict(RuntimeError):
     """Another writer committed the same manifest number first."""
@@ -79,6 +81,7 @@ def write_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str, ex
     version, base = new_version(root)
     for name in order or list(tables):
         tables[name].write.mode("errorifexists").partitionBy(*partition_by or ()).parquet(f"{base}/{name}")
+        _written.add(_fs(spark, f"{base}/{name}")[1].toString())
     written = {name: spark.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in tables.items()}
     if check:
         check(written)
@@ -92,7 +95,36 @@ def read_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     m = read_manifest(spark, root)
     if m is None:
         raise FileNotFoundError(f"no committed layer under {root}")
-    return {t: spark.read.parquet(f"{root.rstrip('/')}/{m['version']}/{t}") for t in m["tables"]}
+    places = m.get("places", {})
+    return {t: spark.read.parquet(f"{root.rstrip('/')}/{places.get(t, m['version'])}/{t}") for t in m["tables"]}
+
+
+def replace_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> list[str]:
+    """Commit new contents of some of a layer's tables, and delete what they held before.
+
+    The other tables keep their files. Only folders that this process wrote are
+    deleted; older ones of these tables are returned.
+    """
+    root, m = root.rstrip("/"), read_manifest(spark, root)
+    version, base = new_version(root)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+        _written.add(_fs(spark, f"{base}/{name}")[1].toString())
+    places = dict.fromkeys(m["tables"], m["version"]) | m.get("places", {}) | dict.fromkeys(tables, version)
+    rows = m["rows"] | {name: spark.read.parquet(f"{base}/{name}").count() for name in tables}
+    commit_manifest(spark, root, m | {"version": version, "tables": list(places), "rows": rows, "places": places})
+    fs, folder = _fs(spark, root)
+    left = []
+    for status in fs.listStatus(folder):
+        for name in tables:
+            _, old = _fs(spark, f"{root}/{status.getPath().getName()}/{name}")
+            if status.getPath().getName() in (version, MANIFESTS) or not fs.exists(old):
+                continue
+            if old.toString() in _written:
+                fs.delete(old, True)
+            else:
+                left.append(old.toString())
+    return left
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
