@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from starforge.llm.arrow import changed_schema, map_batches, replace_columns
 from starforge.llm.wordhash import ASCII_SPACE, NEWLINE, Block, blocks, mix, span_hash, windows
+from starforge.operators.keys import broadcast_if_small
 from starforge.session import pin
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
@@ -32,6 +33,8 @@ CORE_SHARE = 0.75
 STEPS = 4
 #: groups with fewer usable rows take the estimate of all rows together
 LEAST_ROWS = 50
+#: groups whose estimates, of some 300 bytes each, every executor may hold
+SENT_GROUPS = 100_000
 #: squared distance beyond which a document is rejected, for the five features below
 MAX_DISTANCE = 50.0
 #: spread that every feature has at least, so that one on which a source is constant can't decide alone
@@ -145,6 +148,11 @@ def _estimates(rows: DataFrame) -> DataFrame:
     return map_batches(moments, _inverted, moments.schema)
 
 
+def _sent(groups: DataFrame) -> DataFrame:
+    """One row a group, sent to the rows if there are few enough; a large group's rows then stay where they are."""
+    return broadcast_if_small(groups, SENT_GROUPS)
+
+
 def _first_estimates(rows: DataFrame) -> DataFrame:
     """Medians, and spreads from the quartiles, of each feature on its own."""
     quartiles = rows.groupBy("group").agg(*(
@@ -160,11 +168,11 @@ def core_estimates(rows: DataFrame) -> DataFrame:
     the distances of normal data follow the chi-squared distribution."""
     estimates = pin(_first_estimates(rows))
     for _ in range(STEPS):
-        measured = rows.join(estimates, "group").withColumn("distance", _distance()).drop("centre", "inverse")
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = measured.join(limits, "group").where(F.col("distance") <= F.col("limit"))
+        measured = rows.join(_sent(estimates), "group").withColumn("distance", _distance()).drop("centre", "inverse")
+        limits = pin(measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit")))
+        core = measured.join(_sent(limits), "group").where(F.col("distance") <= F.col("limit"))
         estimates = pin(_estimates(core))
-    scale = rows.join(estimates, "group").groupBy("group").agg(
+    scale = rows.join(_sent(estimates), "group").groupBy("group").agg(
         (F.percentile_approx(_distance(), 0.5, 1000) / _CHI2_MEDIAN).alias("scale"))
     return pin(estimates.join(scale, "group"))
 
@@ -185,11 +193,11 @@ def judge_documents(docs: DataFrame, text: str = "text", groups: tuple[str, ...]
     rows = pin(rows.withColumns({"base_failed": base_failed(), "group": group}
                                 | {f"f{i}": f for i, f in enumerate(_features())}))
     usable = rows.where(~F.col("base_failed")).select("group", *(f"f{i}" for i in range(_N)))
-    large = usable.groupBy("group").count().where(F.col("count") >= LEAST_ROWS).select("group")
-    estimates = core_estimates(usable.join(large, "group").unionByName(usable.withColumn("group", F.lit(_ALL))))
+    large = pin(usable.groupBy("group").count().where(F.col("count") >= LEAST_ROWS).select("group"))
+    estimates = core_estimates(usable.join(_sent(large), "group").unionByName(usable.withColumn("group", F.lit(_ALL))))
     overall = estimates.where(F.col("group") == _ALL).select(  # one row, or none
         *(F.col(c).alias(f"all_{c}") for c in ("centre", "inverse", "scale")))
-    judged = rows.join(estimates, "group", "left").join(F.broadcast(overall), how="left")
+    judged = rows.join(_sent(estimates), "group", "left").join(F.broadcast(overall), how="left")
     distance = F.coalesce(_distance() / F.greatest("scale", F.lit(1.0)),
                           _distance("all_centre", "all_inverse") / F.greatest("all_scale", F.lit(1.0)))
     kept = ~F.col("base_failed") & F.coalesce(distance <= MAX_DISTANCE, F.lit(True))
