@@ -6,13 +6,14 @@ import hashlib
 import random
 import time
 
+import numpy as np
 import pytest
 
 pytest.importorskip("starforge.llm")
 
 import corpus_pipeline
 from starforge.llm import (
-    bpe, contamination, jaccard, outliers, pagetext, quality, repeats, shards, toxicity)
+    bpe, contamination, jaccard, outliers, pagetext, quality, repeats, shards, toxicity, training)
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -211,6 +212,14 @@ def test_classifiers_learn_a_made_up_rule_and_score_held_out_texts(spark):
     assert quality.train(table, table.where("quality = 1").select("doc_id", "quality")) is None
 
 
+def test_classifiers_learn_from_every_labelled_document(spark):
+    table = spark.range(9_000).selectExpr("id doc_id", "'some words' text", "cast(id % 3 = 0 as int) toxic").repartition(3)
+    texts, counts = training.labelled_texts(table, table.select("doc_id", "toxic"), "toxic")
+    assert sum(counts.values()) == 9_000 and training.share_of_ones(counts) == 1 / 3
+    seen = training.total(texts, lambda labelled: sum((np.bincount(labels, minlength=2) for _, labels in labelled), np.zeros(2)), 2)
+    assert seen.tolist() == [6_000, 3_000]
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     vocabulary = bpe.read_vocabulary()
