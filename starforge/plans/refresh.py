@@ -17,7 +17,7 @@ is redone, and rows that were applied before are skipped.
 
 Later extracts also deliver known orders again, with a new status or new
 milestones. ``apply_order_versions`` files those that are newer than what is
-stored and replaces the fact rows of just these orders in the same way. Dates,
+stored, and the fact rows of just these orders take over what they say. Dates,
 times and statuses get their keys when they first appear and keep them.
 """
 
@@ -27,7 +27,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from starforge.functions.temporal import second_of_day
 from starforge.functions.text import null_if_token
@@ -89,8 +89,8 @@ class _Store:
         self.tables = set(self.state["tables"])
 
     def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
-        if table not in self.tables:
-            return self.spark.createDataFrame([], f"{SCHEMAS[table]}, part string, block bigint")
+        if table not in self.tables:  # known to be empty when a query is planned, so its joins fall away
+            return self.spark.createDataFrame([], f"{SCHEMAS[table]}, part string, block bigint").where(F.lit(False))
         rows = self.spark.read.schema(f"{SCHEMAS[table]}, part string, block bigint").parquet(f"{self.root}/{table}")
         return rows.where(F.col("part").isin([*self.state["parts"], self.part] if parts is None else parts))
 
@@ -113,10 +113,12 @@ class _Store:
     def block_of(self, key: str = "order_key"):
         return F.floor(F.col(key) / self.state["orders_per_block"])
 
-    def write(self, table: str, rows: DataFrame, block=None) -> None:
+    def write(self, table: str, rows: DataFrame, block=None, in_order: bool = False) -> None:
+        """File rows under their block, or all under one; rows that come ``in_order`` of their blocks aren't dealt out again."""
         names = [column.split()[0] for column in SCHEMAS[table].replace("(18,2)", "").split(", ")]
         filed = rows.select(*names, (F.lit(0) if block is None else block).cast("bigint").alias("block"))
-        filed.hint("rebalance", "block").write.partitionBy("block").parquet(f"{self.root}/{table}/part={self.part}")
+        dealt = filed if block is None or in_order else filed.hint("rebalance", "block")
+        dealt.write.partitionBy("block").parquet(f"{self.root}/{table}/part={self.part}")
         self.tables.add(table)
 
     def commit(self, **changes) -> None:
@@ -131,14 +133,25 @@ def _largest(columns: dict[str, tuple[DataFrame, str]]) -> dict[str, int]:
     return {r["name"]: r["value"] for r in reduce(DataFrame.union, parts).groupBy("name").agg(F.max("value").alias("value")).collect()}
 
 
-def _look_up(rows: DataFrame, known: DataFrame, on: str, key: str) -> DataFrame:
+def _look_up(rows: DataFrame, known: DataFrame, on: str, key: str, among: DataFrame | None = None) -> DataFrame:
     """Set ``key`` from the ``known`` rows with the same ``on``; NULL where there is none.
 
-    Only the delivery's own values are sent around; the large table is read where it lies.
+    If the delivery's own values are few, they are sent around and the large table
+    is read where it lies. Otherwise each side is dealt out by value once.
+    ``among`` is a table that has all of the rows' values and is quicker to count.
+    Ids are never NULL where they name something; other values may be.
     """
-    wanted = broadcast_if_small(rows.select(F.col(on).alias("wanted")).distinct())
-    found = known.join(wanted, F.col(on).eqNullSafe(F.col("wanted")), "left_semi").select(F.col(on).alias("found"), key)
-    return rows.drop(key).join(found, F.col(on).eqNullSafe(F.col("found")), "left").drop("found")
+    def same(a: str, b: str) -> Column:
+        return F.col(a) == F.col(b) if on in ("order_id", "customer_id", "product_id") else F.col(a).eqNullSafe(F.col(b))
+
+    values = (rows if among is None else among).select(on)
+    found = known.select(F.col(on).alias("found"), key)
+    if broadcast_if_small(values) is values:
+        found = broadcast_if_small(found)
+    else:
+        wanted = F.broadcast(rows.select(F.col(on).alias("wanted")).distinct())
+        found = found.join(wanted, same("found", "wanted"), "left_semi")
+    return rows.drop(key).join(found, same(on, "found"), "left").drop("found")
 
 
 def apply_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame],
@@ -164,7 +177,7 @@ def apply_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame
     if "shop_customers" in arrived:
         rows = new["shop_customers"]
         first = keep_first(rows, ["customer_unique_id"], "line_no").select("customer_unique_id", "line_no")
-        unknown = _look_up(first, store.read("persons"), "customer_unique_id", "customer_key").where("customer_key is null")
+        unknown = _look_up(first, store.read("persons"), "customer_unique_id", "customer_key", among=rows).where("customer_key is null")
         store.write("persons", sequence_key(unknown.drop("customer_key"), ["line_no"], "customer_key", after("persons")))
         store.write("customers", _look_up(rows, store.read("persons"), "customer_unique_id", "customer_key"))
     if "shop_products" in arrived:
@@ -173,7 +186,7 @@ def apply_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame
     waiting = {t: store.waiting(t) for t in _ORDER_PARTS}
     if "shop_orders" in arrived:
         orders = sequence_key(_with_versions(new["shop_orders"]), ["line_no"], "order_key", after("orders"))
-        store.write("orders", orders, store.block_of())
+        store.write("orders", orders, store.block_of(), in_order=True)
         _add_members(store, store.read("orders", [store.part]))
         waiting["buyers"] = waiting["buyers"].unionByName(orders.select("order_key", "customer_id"), allowMissingColumns=True)
     if "shop_payments" in arrived:
@@ -184,11 +197,11 @@ def apply_delivery(spark: SparkSession, root: str, delivery: dict[str, DataFrame
         waiting["items"] = waiting["items"].unionByName(new["shop_order_items"].select(
             "order_id", "product_id", "line_no", "price", "freight_value"), allowMissingColumns=True)
     if "shop_reviews" in arrived:
-        waiting["reviews"] = waiting["reviews"].unionByName(new["shop_reviews"].select("order_id").distinct(), allowMissingColumns=True)
+        waiting["reviews"] = waiting["reviews"].unionByName(new["shop_reviews"].select("order_id"), allowMissingColumns=True)
 
     known_orders = store.read("orders").select("order_id", "order_key")
     found = {t: _look_up(waiting[t], known_orders, "order_id", "order_key") for t in ("payments", "items", "reviews")}
-    found["items"] = _look_up(found["items"], store.read("products"), "product_id", "product_key")
+    found["items"] = _look_up(found["items"], store.read("products"), "product_id", "product_key", among=waiting["items"])
     found["buyers"] = _look_up(waiting["buyers"], store.read("customers"), "customer_id", "customer_key")
     complete = {"buyers": "customer_key is not null", "items": "order_key is not null and product_key is not null"}
     for table, rows in found.items():
@@ -214,16 +227,21 @@ def _add_members(store: _Store, orders: DataFrame) -> None:
               "times": stamps.select(second_of_day("ts").alias("second_of_day"))}
     for table, rows in values.items():
         (value,), key = rows.columns, _NUMBERED[table]
-        unknown = _look_up(rows.distinct(), store.read(table), value, key).where(F.col(key).isNull()).select(value)
+        seen = stored(rows.distinct(), "order-members")
+        unknown = _look_up(seen, store.read(table), value, key).where(F.col(key).isNull()).select(value)
         store.write(table, sequence_key(unknown, [value], key, store.state["keys"].get(table, 0) + 1))
 
 
-def _newest(store: _Store, blocks: list[int], wanted: DataFrame) -> DataFrame:
-    """The newest stored version of each of the ``wanted`` orders, all of these blocks."""
+def _newest(store: _Store, blocks: list[int], wanted: DataFrame | None) -> DataFrame:
+    """The newest stored version of each order of these blocks, or of the ``wanted`` ones among them."""
     first, newer = store.placed("orders", blocks).drop("order_id"), store.placed("newer_orders", blocks)
+    versions = first.unionByName(newer)
+    if wanted is not None:
+        versions = versions.join(wanted, "order_key", "left_semi")
+    if "newer_orders" not in store.tables:
+        return versions
     said = F.struct(*[c for c in newer.columns if c != "order_key"])  # the version comes first
-    return first.unionByName(newer).join(wanted, "order_key", "left_semi").groupBy("order_key").agg(
-        F.max(said).alias("newest")).select("order_key", "newest.*")
+    return versions.groupBy("order_key").agg(F.max(said).alias("newest")).select("order_key", "newest.*")
 
 
 def apply_order_versions(spark: SparkSession, root: str, orders: DataFrame) -> bool:
@@ -235,31 +253,51 @@ def apply_order_versions(spark: SparkSession, root: str, orders: DataFrame) -> b
     store = _Store(spark, root, ORDERS_PER_BLOCK)
     rows = _with_versions(orders).drop("customer_id", "line_no")
     rows = rows.groupBy("order_id").agg(F.max(F.struct(*rows.columns[1:])).alias("newest")).select("order_id", "newest.*")
-    found = _look_up(rows, store.read("orders").select("order_id", "order_key"), "order_id", "order_key")
+    found = _look_up(rows, store.read("orders").select("order_id", "order_key"), "order_id", "order_key", among=orders)
     found = stored(found.withColumn("block", store.block_of()), "order-versions")
     blocks = [r["block"] for r in found.select("block").distinct().collect()]  # one number per million orders
     if None in blocks:
         raise ValueError(f"versions of orders that are not stored under {root}; deliver the orders first")
-    known = _newest(store, blocks, broadcast_if_small(found.select("order_key"))).select("order_key", F.col("version").alias("known"))
+    known = store.placed("orders", blocks).select("order_key", "version").unionByName(
+        store.placed("newer_orders", blocks).select("order_key", "version")).join(
+        broadcast_if_small(found.select("order_key")), "order_key", "left_semi").groupBy("order_key").agg(F.max("version").alias("known"))
     store.write("newer_orders", found.join(known, "order_key").where("version > known"), store.block_of())
     newer = store.read("newer_orders", [store.part])
     if newer.isEmpty():
         return False
     _add_members(store, newer)
     # the last part is where rows that wait are looked for, so this one goes first
-    store.commit(fact=_replace_changed_orders(store), parts=[store.part, *store.state["parts"]])
+    store.commit(fact=_replace_versions(store, newer), parts=[store.part, *store.state["parts"]])
     return True
 
 
+def _replace_versions(store: _Store, newer: DataFrame) -> dict[str, str]:
+    """Write the blocks of orders with a ``newer`` version, whose fact rows take what it says; which part holds each block."""
+    blocks = [int(r["block"]) for r in newer.select("block").distinct().collect()]  # one number per million orders
+    fact = store.fact(blocks)
+    said = [c for c in fact.columns if c in ("status", *_TIMES)]
+    news = broadcast_if_small(newer.select(F.col("order_key").alias("newer_key"), *[F.col(c).alias(f"newer_{c}") for c in said]))
+    is_newer = F.col("newer_key").isNotNull()
+    rows = fact.join(news, F.col("order_key") == F.col("newer_key"), "left").select(
+        *[F.when(is_newer, F.col(f"newer_{c}")).otherwise(F.col(c)).alias(c) if c in said else c for c in fact.columns])
+    store.write("fact", rows, store.block_of())
+    return store.state["fact"] | {str(b): store.part for b in blocks}
+
+
 def _replace_changed_orders(store: _Store) -> dict[str, str]:
     """Write the blocks of the orders that got rows, with those orders' fact rows computed anew; which part holds each block."""
-    filed = [store.read(t, [store.part]).where(F.col("block") != WAITING).select("order_key", "block") for t in (*_ORDER_PARTS, "newer_orders")]
-    changed = stored(reduce(DataFrame.union, filed).distinct(), "changed-orders")
-    blocks = [int(r["block"]) for r in changed.select("block").distinct().collect()]  # one number per million orders
-    changed = broadcast_if_small(changed.select("order_key"))
+    if store.state["parts"]:
+        filed = [store.read(t, [store.part]).where(F.col("block") != WAITING).select("order_key") for t in _ORDER_PARTS]
+        changed = stored(reduce(DataFrame.union, filed).distinct(), "changed-orders")
+        touched = changed.select(store.block_of().alias("block"))
+        changed = broadcast_if_small(changed)
+    else:  # nothing was stored before, so every order is new
+        changed, touched = None, store.read("orders").select("block")
+    blocks = [int(r["block"]) for r in touched.distinct().collect()]  # one number per million orders
 
     def of_changed(table: str) -> DataFrame:
-        return store.placed(table, blocks).join(changed, "order_key", "left_semi")
+        rows = store.placed(table, blocks)
+        return rows if changed is None else rows.join(changed, "order_key", "left_semi")
 
     items = of_changed("items").groupBy("order_key", "product_key").agg(
         F.count(F.lit(1)).alias("quantity"), F.min(F.struct("line_no", "price", "freight_value")).alias("first"))
@@ -268,7 +306,10 @@ def _replace_changed_orders(store: _Store) -> dict[str, str]:
             .withColumns({"unit_price": F.col("first.price"), "freight_value": F.col("first.freight_value")}))
     kept = store.fact(blocks)
     names = kept.columns
-    store.write("fact", kept.join(changed, "order_key", "left_anti").select(names).union(rows.select(names)), store.block_of())
+    rows = rows.select(names)
+    if changed is not None:
+        rows = kept.join(changed, "order_key", "left_anti").select(names).union(rows)
+    store.write("fact", rows, store.block_of())
     return store.state["fact"] | {str(b): store.part for b in blocks}
 
 

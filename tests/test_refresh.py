@@ -101,3 +101,12 @@ def test_only_newer_versions_change_an_order_and_its_fact_rows(spark, scratch):
     with pytest.raises(ValueError, match="not stored"):
         refresh.apply_order_versions(spark, scratch, versions(9, "x", [first]).withColumn("order_id", F.lit("unknown")))
     assert seen() == expected
+
+
+def test_many_values_are_looked_up_with_one_join(spark, monkeypatch):
+    monkeypatch.setattr(refresh, "broadcast_if_small", lambda df: df)
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "order_id string, n int")
+    known = spark.createDataFrame([("a", 10), ("c", 30)], "order_id string, order_key long")
+    found = refresh._look_up(rows, known, "order_id", "order_key")
+    assert sorted(map(tuple, found.select("n", "order_key").collect())) == [(1, 10), (2, None), (3, 10)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
