@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from starforge.functions.temporal import days_between
 from starforge.plans.build import ShopBuild
+from starforge.session import stored
 from starforge.sources.raw import read_raw_table
 
 SPLIT_DATE = dt.datetime(2018, 4, 1)   # train before, score from this purchase time on
@@ -45,7 +46,8 @@ def _order_facts(b: ShopBuild, sellers: DataFrame) -> DataFrame:
     facts = (o.join(pay, "order_key", "left").join(items, "order_key", "left").join(sellers, "order_key", "left")
              .join(states, "customer_key", "left"))
     purchase, estimate = F.col("order_purchase_timestamp"), F.col("order_estimated_delivery_date")
-    return facts.select(
+    # fitting and scoring read the facts many times; the joins run once
+    return stored(facts.select(
         "order_key", "order_status", purchase.alias("purchase"), "order_delivered_customer_date",
         F.coalesce(F.upper(F.trim("state")), F.lit("?")).alias("state"),
         days_between(estimate, purchase).alias("promised_days"),
@@ -55,7 +57,7 @@ def _order_facts(b: ShopBuild, sellers: DataFrame) -> DataFrame:
             "n_payments", "max_installments", "paid", "uses_voucher", "uses_boleto", "units", "products",
             "item_value", "freight", "weight", "photos", "description", "sellers")],
         F.when(F.col("order_approved_at").isNull(), 1.0).otherwise(0.0).alias("not_approved"),
-    )
+    ), "order-facts")
 
 
 def _sellers_per_order(b: ShopBuild, raw_items: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def low_review_frame(b: ShopBuild, raw_items: DataFrame, seed: int = 7) -> DataF
     )
     reviews = b.first_reviews.where(F.col("order_key").isNotNull()).select(
         "order_key", F.when(F.col("review_score").isin(1, 2), 1.0).otherwise(0.0).alias("label"))
-    data = facts.join(reviews, "order_key", "inner")
+    data = stored(facts.join(reviews, "order_key", "inner"), "reviewed-orders")
     pipeline = state_pipeline([*PURCHASE_FEATURES, "not_approved", "undelivered", "delivery_days", "days_late",
                                "not_delivered_status"], GBTClassifier(maxIter=30, maxDepth=4, seed=seed))
     train = data.where(F.col("purchase") < F.lit(SPLIT_DATE))

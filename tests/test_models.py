@@ -41,3 +41,10 @@ def test_delivery_regressor_scores_every_open_order(spark):
                                          & ~F.col("order_status").isin("canceled", "unavailable"))
     assert out.count() == open_orders.count()
     assert out.where(F.col("predicted_days") < 0).count() == 0
+
+
+def test_fitting_reads_order_facts_without_joining_them_again(spark):
+    b = ShopBuild.read(spark, data_dir("sf0.001"))
+    facts = models._order_facts(b, b.order_lookup.selectExpr("order_key", "1.0D sellers"))
+    assert facts.count() == b.trusted_orders.count()
+    assert "Join" not in facts._jdf.queryExecution().optimizedPlan().toString()
