@@ -11,6 +11,7 @@ from starforge.plans import models
 from starforge.plans.build import ShopBuild
 
 from conftest import data_dir
+from test_golden import build
 
 
 def test_low_review_classifier_auc(spark):
@@ -43,8 +44,8 @@ def test_delivery_regressor_scores_every_open_order(spark):
     assert out.where(F.col("predicted_days") < 0).count() == 0
 
 
-def test_fitting_reads_order_facts_without_joining_them_again(spark):
-    b = ShopBuild.read(spark, data_dir("sf0.001"))
+def test_fitting_reads_order_facts_without_joining_them_again(build):
+    b = build
     facts = models._order_facts(b, b.order_lookup.selectExpr("order_key", "1.0D sellers"))
     assert facts.count() == b.trusted_orders.count()
     assert "Join" not in facts._jdf.queryExecution().optimizedPlan().toString()
