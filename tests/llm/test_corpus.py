@@ -73,6 +73,11 @@ def test_repeat_removal_equals_brute_force(docs):
     assert sorted(bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()) == sorted(expected)
 
 
+def test_repeats_are_found_before_whole_texts_are_shuffled(docs):
+    plan = repeats.remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # only the step that cuts the texts is left
+
+
 def test_repeated_passages_of_over_50_words_go_whatever_their_bytes(spark):
     draw = random.Random(9)
     word = lambda: "".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(1, 6)))
