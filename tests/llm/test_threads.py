@@ -1,5 +1,7 @@
 """Replies and their quotes; all messages are made up for the test."""
 
+import random
+
 import pytest
 
 pytest.importorskip("starforge.llm")
@@ -33,3 +35,19 @@ def test_partial_quotes_find_what_they_answer(spark):
         (6, "Why?\n> Me.\n>> Who opened it?"), (6, "Another text under the same key")])
     assert found == {(1, "The blue crate came. It is open.\nThanks."): None, (2, "Who opened it?"): 1, (3, "Thanks."): None,
                      (4, "Good.\nWelcome."): 1, (5, "Me."): 2, (6, "Why?"): 5, (6, "Another text under the same key"): None}
+
+
+def test_quoted_text_is_not_shuffled(spark):
+    """Quotes repeat other messages many times over, so only their hashes may reach the shuffle files."""
+    digits = random.Random(5)
+    rows = [(i, f"Answer {i}\n> " + "".join(digits.choices("0123456789abcdef", k=100_000))) for i in range(40)]
+    table = spark.createDataFrame(rows, "message_id long, text string")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = disk.getAllFiles()
+        return {files.apply(i).getPath(): files.apply(i).length() for i in range(files.size())}
+
+    earlier = shuffle_files()
+    assert link_replies(table).count() == 40
+    assert sum(size for path, size in shuffle_files().items() if path not in earlier) < 500_000
