@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import random
 import time
@@ -14,6 +15,7 @@ pytest.importorskip("starforge.llm")
 import corpus_pipeline
 from starforge.llm import (
     bpe, contamination, jaccard, outliers, pagetext, quality, repeats, shards, toxicity, training)
+from starforge.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -129,6 +131,15 @@ def test_pipeline_drops_copies_with_a_sixth_added(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
 
 
+def test_shingles_are_kept_on_storage_only_once(spark, docs):
+    """They take as much room as the texts, so the table they come from goes once the distinct sets are written."""
+    root = checkpoint_root(spark).removeprefix("file:")
+    earlier = set(glob.glob(f"{root}/starforge-*"))
+    jaccard.similarity_classes(docs).count()
+    written = set(glob.glob(f"{root}/starforge-*")) - earlier
+    assert sum("shingles" in spark.read.parquet(path).columns for path in written) == 1
+
+
 def test_one_row_of_each_class_stays(docs):
     kept = jaccard.keep_one_of_each_class(docs)
     assert kept.columns == docs.columns
